@@ -46,6 +46,13 @@ def frames(spark: SparkSession, data_dir: str, by_run: bool = False) -> DataFram
     return clean_frames(raw, by_key=by_run)
 
 
+def broker_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A broker log table (received_at, topic, payload) with ``received_at`` as a
+    session-time-zone timestamp, which event-time operators and watermarks need."""
+    df = read_table(spark, data_dir, name)
+    return df.withColumn("received_at", F.col("received_at").cast("timestamp"))
+
+
 def frame_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """External model scores, one row per (run_id, timestamp, model); NaN read as NULL."""
     return nan_to_null(read_table(spark, data_dir, "frame_scores"))
