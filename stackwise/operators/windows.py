@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stackwise.functions import physics as phys
 from stackwise.operators import frames as frame_ops
+from stackwise.operators import rolling
 from stackwise.schemas import CELLS, RUN_KEY, SENSORS, TIME
 
 DEFAULT_WINDOWS = (10, 30, 60)
@@ -211,11 +212,50 @@ def engineer_features(
     warmup: int | None = None,
     key: str = RUN_KEY,
     time: str = TIME,
+    chunk_rows: int = rolling.CHUNK_ROWS,
 ) -> DataFrame:
-    """Frames plus every derived feature, computed in one select over one window spec.
+    """Frames plus every derived feature (272 with the defaults); each run's first
+    ``max(windows)`` rows are dropped afterwards (``warmup``).
 
-    One hash exchange by run and one sort serve all 272 columns. The first
-    ``max(windows)`` rows of each run are dropped afterwards (``warmup``).
+    The run-window features (rolling statistics, lags, gradients, efficiency
+    deviation) come from the chunked kernels of :mod:`stackwise.operators.rolling`;
+    row-level features are column expressions on the result. The column set and
+    order equal :func:`engineer_features_windowed`.
+    """
+    warm = max(windows) if warmup is None else warmup
+    rolled = rolling.run_window_features(
+        df, sensors, windows, rolling.STATS, lags, ("gradients", "efficiency_deviation"),
+        chunk_rows, key, time, passthrough=df.columns,
+    )
+    starts = df.groupBy(key).agg(F.min(time).alias("_run_start"))
+    staged = frame_ops.with_cell_mean(rolled.join(starts, on=key, how="inner"))
+    names = list(feature_exprs(sensors, windows, lags, key, time).keys())
+    row_level = {
+        **frame_ops.cell_spread_exprs(CELLS),
+        **frame_ops.cell_shape_exprs(CELLS),
+        **frame_ops.cell_deviation_exprs(CELLS),
+        **frame_ops.cyclic_time_exprs(time),
+        **frame_ops.domain_ratio_exprs(),
+        "time_since_start": F.col(time) - F.col("_run_start"),
+    }
+    cols = [row_level[n].alias(n) if n in row_level else F.col(n) for n in names]
+    out = staged.filter(F.col("_pos") > warm) if warm > 0 else staged
+    return out.select(*df.columns, *cols)
+
+
+def engineer_features_windowed(
+    df: DataFrame,
+    sensors: list[str] = SENSORS,
+    windows=DEFAULT_WINDOWS,
+    lags=DEFAULT_LAGS,
+    warmup: int | None = None,
+    key: str = RUN_KEY,
+    time: str = TIME,
+) -> DataFrame:
+    """The same features as :func:`engineer_features` with Spark window functions
+    only: one select over one window spec (one exchange by run, one sort). It is
+    the plain statement of the features, kept as the check for the chunked
+    kernels; its bounded frames re-aggregate every row, so it is the slower form.
     """
     warm = max(windows) if warmup is None else warmup
     staged = frame_ops.with_cell_mean(with_position(df, key, time))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stackwise.operators import frames as fo
 from stackwise.operators import labels as lo
 from stackwise.operators import metrics as mo
+from stackwise.operators import rolling
 from stackwise.operators import windows as wo
 from stackwise.schemas import FRAME_COLUMNS, LABELLED_SCHEMA, MEASURES, SENSORS
 from stackwise.sources import files
@@ -105,22 +106,21 @@ def physics_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.rolling_slope(frames(spark, data_dir, by_run=True), keep=KEY)
+    """Least-squares slope on row position of the 14 sensors over the last 10, 30 and 60 rows."""
+    out = rolling.run_window_features(frames(spark, data_dir), SENSORS, wo.DEFAULT_WINDOWS, ("slope",))
+    return out.drop("_pos")
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing mean, sample std, min and max of the 14 sensors over 10, 30 and 60 rows."""
-    df = frames(spark, data_dir, by_run=True)
-    exprs = {
-        **wo.rolling_mean_exprs(SENSORS, wo.DEFAULT_WINDOWS),
-        **wo.rolling_std_exprs(SENSORS, wo.DEFAULT_WINDOWS),
-        **wo.rolling_extrema_exprs(SENSORS, wo.DEFAULT_WINDOWS),
-    }
-    return df.select(*KEY, *[e.alias(n) for n, e in exprs.items()])
+    out = rolling.run_window_features(frames(spark, data_dir), SENSORS, wo.DEFAULT_WINDOWS, ("mean", "std", "min", "max"))
+    return out.drop("_pos")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.lag_features(frames(spark, data_dir, by_run=True), keep=KEY)
+    """Each sensor's value 1, 5 and 10 rows earlier in its run."""
+    out = rolling.run_window_features(frames(spark, data_dir), SENSORS, (), (), wo.DEFAULT_LAGS)
+    return out.drop("_pos")
 
 
 def gradients(spark: SparkSession, data_dir: str) -> DataFrame:
