@@ -79,8 +79,20 @@ def edt_gates(summary: DataFrame, by: list[str]) -> DataFrame:
     return gates.unionByName(overall)
 
 
+def _keyed(per_run: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
+    """Give an ungrouped table a constant group key so the joins below have one."""
+    if by:
+        return per_run, list(by)
+    return per_run.withColumn("_all", F.lit(0)), ["_all"]
+
+
 def edt_histogram(per_run: DataFrame, by: list[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width EDT bins from min to max per group, the last bin closed; empty bins kept."""
+    per_run, keys = _keyed(per_run, by)
+    return _histogram(per_run, keys, bins).drop("_all")
+
+
+def _histogram(per_run: DataFrame, by: list[str], bins: int) -> DataFrame:
     hits = per_run.filter(F.col("status") != "missed")
     ranges = hits.groupBy(*by).agg(F.min("edt").alias("_lo"), F.max("edt").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
@@ -103,6 +115,11 @@ def edt_histogram(per_run: DataFrame, by: list[str], bins: int = HISTOGRAM_BINS)
 
 def edt_box_stats(per_run: DataFrame, by: list[str]) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 IQR whiskers and outlier count per group."""
+    per_run, keys = _keyed(per_run, by)
+    return _box_stats(per_run, keys).drop("_all")
+
+
+def _box_stats(per_run: DataFrame, by: list[str]) -> DataFrame:
     hits = per_run.filter(F.col("status") != "missed")
     q = hits.groupBy(*by).agg(F.percentile("edt", [0.25, 0.5, 0.75]).alias("_q")).select(
         *by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")

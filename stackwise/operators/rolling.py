@@ -98,7 +98,8 @@ def _kernel(sensors, windows, stats, lags, extras, carried):
         if "efficiency_deviation" in extras:
             e = pdf["efficiency"].to_numpy(dtype="float64", na_value=np.nan)
             out["efficiency_deviation"] = e - trailing_mean(e, 30)
-        result = pd.DataFrame(out, index=pdf.index)
+        # Nullable floats turn "no value" (NaN) into NULL on the way back to Spark.
+        result = pd.DataFrame(out, index=pdf.index).astype("Float64")
         keep = ~pdf["_halo"].to_numpy()
         return pd.concat([pdf[carried], result], axis=1)[keep]
 
@@ -150,6 +151,4 @@ def run_window_features(
     if "efficiency_deviation" in extras:
         names += ["efficiency_deviation"]
     schema = T.StructType(fields + [T.StructField(n, T.DoubleType()) for n in names])
-    out = staged.groupBy(key, "_chunk").applyInPandas(_kernel(sensors, windows, stats, lags, extras, carried), schema)
-    # Kernels return NaN for "no value"; the table convention is NULL.
-    return out.withColumns({n: F.when(~F.isnan(F.col(n)), F.col(n)) for n in names})
+    return staged.groupBy(key, "_chunk").applyInPandas(_kernel(sensors, windows, stats, lags, extras, carried), schema)

@@ -168,6 +168,18 @@ def tank_mass_balance(df: DataFrame, key: str = RUN_KEY, time: str = TIME, keep=
     return out.drop("_h2_step")
 
 
+def feature_names(sensors: list[str] = SENSORS, windows=DEFAULT_WINDOWS, lags=DEFAULT_LAGS) -> list[str]:
+    """Names of the derived features in model order (the keys of :func:`feature_exprs`)."""
+    names = [f"{c}_{s}_{n}s" for c in sensors for n in windows for s in ("mean", "std", "min", "max", "slope")]
+    names += ["cell_voltage_spread", "cell_voltage_std", "cell_voltage_skew", "cell_voltage_kurt"]
+    names += [c.replace("_voltage", "_deviation") for c in CELLS]
+    names += ["time_since_start", "time_sin", "time_cos"]
+    names += ["h2_o2_ratio_deviation", "current_density", "voltage_efficiency", "flow_imbalance"]
+    names += ["efficiency_deviation", "temp_gradient", "pressure_gradient", "power_factor"]
+    names += [f"{c}_lag_{k}" for c in sensors for k in lags]
+    return names
+
+
 def feature_exprs(
     sensors: list[str] = SENSORS,
     windows=DEFAULT_WINDOWS,
@@ -229,7 +241,7 @@ def engineer_features(
     )
     starts = df.groupBy(key).agg(F.min(time).alias("_run_start"))
     staged = frame_ops.with_cell_mean(rolled.join(starts, on=key, how="inner"))
-    names = list(feature_exprs(sensors, windows, lags, key, time).keys())
+    names = feature_names(sensors, windows, lags)
     row_level = {
         **frame_ops.cell_spread_exprs(CELLS),
         **frame_ops.cell_shape_exprs(CELLS),

@@ -37,7 +37,10 @@ def clean_frames(frames: DataFrame, key: str = RUN_KEY, time: str = TIME, by_key
     df = nan_to_null(frames)
     if by_key:
         df = df.repartition(key)
-    return df.dropDuplicates([key, time])
+    # Copies agree in every column, so a distinct on all columns (a hash
+    # aggregate) removes them; on (key, time) alone Spark would need a sort
+    # aggregate to pick the first of each text column.
+    return df.distinct()
 
 
 def frames(spark: SparkSession, data_dir: str, by_run: bool = False) -> DataFrame:

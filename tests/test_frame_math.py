@@ -81,10 +81,12 @@ def test_process_metrics_guards(spark):
     assert rows[0]["efficiency_fraction"] == pytest.approx(3600 * rows[0]["efficiency"])
 
 
-def test_engineer_features_width(spark, small_dir):
+def test_engineer_features_width(spark, data_root):
     from stackwise.sources.tables import frames
 
-    feats = wo.engineer_features(frames(spark, small_dir, by_run=True))
-    derived = [c for c in feats.columns if c not in frames(spark, small_dir).columns]
+    tables = f"{data_root}/sf0.001"
+    feats = wo.engineer_features(frames(spark, tables, by_run=True))
+    base = set(frames(spark, tables).columns)
+    derived = [c for c in feats.columns if c not in base]
     assert len(derived) == 272
     assert feats.filter(F.col("time_since_start") < 60).count() == 0
