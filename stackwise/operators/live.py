@@ -297,3 +297,25 @@ def label_active_faults(tick_rows: DataFrame, intervals: DataFrame) -> DataFrame
     return joined.groupBy("el", "sequence_id", "tick_time").agg(
         F.array_sort(F.array_distinct(F.collect_list("fault"))).alias("active_faults")
     )
+
+
+def ingest_rows(readings_df: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    """Tag readings for the series store: plant, catalog cell and unit, 'LPM' as 'L/min', UTC date.
+
+    Readings of sensors missing from the catalog are not stored.
+    """
+    catalog = F.broadcast(
+        sensor_types.select("sensor", F.col("cell").alias("_cat_cell"), F.col("unit").alias("_cat_unit"))
+    )
+    unit = F.when(F.col("unit") == "LPM", F.lit("L/min")).otherwise(F.coalesce(F.col("unit"), F.col("_cat_unit")))
+    return readings_df.join(catalog, on="sensor", how="inner").select(
+        "el",
+        mo.topic_plant(F.col("topic")).alias("plant"),
+        "sensor",
+        F.coalesce(F.col("cell"), F.col("_cat_cell")).alias("cell"),
+        unit.alias("unit"),
+        "ts",
+        "value",
+        "sequence_id",
+        F.to_date("ts").alias("date"),
+    )

@@ -227,28 +227,9 @@ def signature_scorecard(spark: SparkSession, data_dir: str, within_seconds: int
     ).withColumn("detected", F.col("first_window").isNotNull()).select("el", "fault", "start_time", "detected", "first_window")
 
 
-def ingest_rows(readings_df: DataFrame, sensor_types: DataFrame) -> DataFrame:
-    """Tag readings for the series store: plant, catalog cell and unit, 'LPM' as 'L/min', UTC date."""
-    catalog = F.broadcast(
-        sensor_types.select("sensor", F.col("cell").alias("_cat_cell"), F.col("unit").alias("_cat_unit"))
-    )
-    unit = F.when(F.col("unit") == "LPM", F.lit("L/min")).otherwise(F.coalesce(F.col("unit"), F.col("_cat_unit")))
-    return readings_df.join(catalog, on="sensor", how="inner").select(
-        "el",
-        mo.topic_plant(F.col("topic")).alias("plant"),
-        "sensor",
-        F.coalesce(F.col("cell"), F.col("_cat_cell")).alias("cell"),
-        unit.alias("unit"),
-        "ts",
-        "value",
-        "sequence_id",
-        F.to_date("ts").alias("date"),
-    )
-
-
 def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored points: catalog readings past the arrival watermark, redeliveries once."""
-    return ingest_rows(kept_readings(spark, data_dir), read_table(spark, data_dir, "sensor_types"))
+    return live.ingest_rows(kept_readings(spark, data_dir), read_table(spark, data_dir, "sensor_types"))
 
 
 def sensor_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
