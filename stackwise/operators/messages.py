@@ -37,11 +37,23 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def with_parsed(df: DataFrame, payload: str = "payload", schema: T.StructType = MESSAGE_PAYLOAD_SCHEMA) -> DataFrame:
-    """Add ``_obj`` (string map, NULL unless a JSON object) and ``_msg`` (typed struct)."""
-    return df.withColumns(
-        {"_obj": json_object(F.col(payload)), "_msg": F.from_json(F.col(payload), schema)}
-    )
+def with_parsed(
+    df: DataFrame, payload: str = "payload", schema: T.StructType = MESSAGE_PAYLOAD_SCHEMA, need_object: bool = True
+) -> DataFrame:
+    """Add ``_msg`` (typed struct) and, with ``need_object``, ``_obj`` (string map,
+    NULL unless the payload is a JSON object).
+
+    Jobs that need certain fields present skip the object test: a payload that
+    is not a JSON object parses to a struct of NULLs, so the field checks
+    reject it anyway, and the payload is parsed once instead of twice.
+    """
+    cols = [F.from_json(F.col(payload), schema).alias("_msg")]
+    if need_object:
+        cols.append(json_object(F.col(payload)).alias("_obj"))
+    # Parsing inside a one-row generator keeps it a single evaluation per payload:
+    # filters on the parsed fields cannot be pushed below the generator, where the
+    # optimizer would otherwise re-parse the payload once per referenced field.
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
 
 
 def decode_messages(broker_log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,11 +90,10 @@ def readings(broker_log: DataFrame) -> DataFrame:
     Columns: received_at, topic, el, sensor, cell, unit, timestamp (epoch
     seconds), ts (event time), value, sequence_id.
     """
-    parsed = with_parsed(broker_log)
+    parsed = with_parsed(broker_log, need_object=False)
     m = F.col("_msg")
     ok = (
-        F.col("_obj").isNotNull()
-        & m["el"].isNotNull()
+        m["el"].isNotNull()
         & m["sensor"].isNotNull()
         & m["timestamp"].isNotNull()
         & m["value"].isNotNull()
@@ -103,10 +114,10 @@ def readings(broker_log: DataFrame) -> DataFrame:
 
 
 def status_events(broker_log: DataFrame) -> DataFrame:
-    """Status messages: JSON objects with a status key, text el and numeric timestamp."""
-    parsed = with_parsed(broker_log)
+    """Status messages: JSON objects with a status, text el and numeric timestamp."""
+    parsed = with_parsed(broker_log, need_object=False)
     m = F.col("_msg")
-    ok = F.col("_obj").isNotNull() & F.map_contains_key("_obj", "status") & m["el"].isNotNull() & m["timestamp"].isNotNull()
+    ok = m["status"].isNotNull() & m["el"].isNotNull() & m["timestamp"].isNotNull()
     return parsed.filter(ok).select(
         "received_at",
         "topic",
@@ -220,9 +231,9 @@ def route_topics(readings_df: DataFrame, sensor_types: DataFrame, devices: DataF
 
 def audit_topics(broker_log: DataFrame, sensor_types: DataFrame) -> DataFrame:
     """Readings published on a topic other than the one their device and sensor use."""
-    parsed = with_parsed(broker_log)
+    parsed = with_parsed(broker_log, need_object=False)
     m = F.col("_msg")
-    rows = parsed.filter(F.col("_obj").isNotNull() & m["sensor"].isNotNull()).select(
+    rows = parsed.filter(m["sensor"].isNotNull()).select(
         "received_at", "topic", m["el"].alias("el"), m["sensor"].alias("sensor")
     )
     catalog = F.broadcast(sensor_types.select("sensor", "topic_suffix"))
@@ -357,9 +368,9 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def control_commands(fault_commands: DataFrame) -> DataFrame:
     """Fault on/off commands: JSON objects with text el and fault; active defaults to true."""
-    parsed = with_parsed(fault_commands, schema=CONTROL_PAYLOAD_SCHEMA)
+    parsed = with_parsed(fault_commands, schema=CONTROL_PAYLOAD_SCHEMA, need_object=False)
     m = F.col("_msg")
-    ok = F.col("_obj").isNotNull() & m["el"].isNotNull() & m["fault"].isNotNull()
+    ok = m["el"].isNotNull() & m["fault"].isNotNull()
     return parsed.filter(ok).select(
         F.col("received_at").alias("time"),
         m["el"].alias("el"),
