@@ -321,6 +321,9 @@ def status_messages(frames_with_trips: DataFrame, devices: DataFrame) -> DataFra
     )
 
 
+# An ISO-8601 date and time with optional seconds, fraction and zone offset.
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
 ENVELOPE_FIELDS = [
     "ts", "site_id", "stack_id", "sensor_id", "metrics.value", "metrics.unit",
     "quality.qos", "quality.status", "quality.seq",
@@ -333,7 +336,9 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
     parsed = with_parsed(envelopes, schema=ENVELOPE_PAYLOAD_SCHEMA)
     m = F.col("_msg")
     is_obj = F.col("_obj").isNotNull()
-    ts = F.try_to_timestamp(m["ts"])
+    # ISO-8601 date-time text only: Spark's parser also accepts words such as 'yesterday'.
+    iso = m["ts"].rlike(ISO_DATETIME)
+    ts = F.when(iso, F.try_to_timestamp(m["ts"]))
     fields = {
         "ts": ts,
         "site_id": m["site_id"],

@@ -139,3 +139,21 @@ def test_device_state_and_health(spark):
     assert health["running"] is True and health["fault"] is True and health["tank_fill_pct"] == 100.0
     bands = {r["cell"]: r["band"] for r in live.cell_bands(state).collect()}
     assert bands[1] == "ok" and bands[2] == "error"
+
+
+def test_validate_envelopes_lists_missing_and_mistyped_fields(spark):
+    good = '{"ts": "2026-06-01T10:37:24.115Z", "site_id": "p", "stack_id": "EL1", "sensor_id": " CELL_1 ", "metrics": {"value": 1.95, "unit": "V"}, "quality": {"qos": 1, "status": "OK", "seq": 7}}'
+    # Envelopes below are made up for the test, each broken in one way.
+    rows = [
+        (T0, "gateway/p/telemetry", good),
+        (T0, "gateway/p/telemetry", good.replace('"2026-06-01T10:37:24.115Z"', '"yesterday"')),
+        (T0, "gateway/p/telemetry", good.replace("1.95", '"1.95"')),
+        (T0, "gateway/p/telemetry", good.replace(', "quality": {"qos": 1, "status": "OK", "seq": 7}', "")),
+        (T0, "gateway/p/telemetry", good[:40]),
+    ]
+    out = mo.validate_envelopes(_log(spark, rows)).collect()
+    assert out[0]["valid"] and out[0]["sensor_id"] == " CELL_1 " and out[0]["seq"] == 7
+    assert out[1]["errors"] == ["ts"] and out[1]["ts"] is None
+    assert out[2]["errors"] == ["metrics.value"] and out[2]["value"] is None
+    assert out[3]["errors"] == ["quality.qos", "quality.status", "quality.seq"]
+    assert out[4]["errors"] == ["payload"] and out[4]["site_id"] is None
