@@ -41,6 +41,8 @@ class BoostedParams:
     rate: float = 0.1
     seed: int = 42
     weighted: bool = True
+    # Node-id caching pays off for deep trees; at depth 6 shipping the trees is cheaper.
+    cache_node_ids: bool = False
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def fit_trip_model(
         p = params or BoostedParams()
         clf = GBTClassifier(
             featuresCol=FEATURES_COL, labelCol=LABEL_COL, maxIter=p.trees, maxDepth=p.depth,
-            stepSize=p.rate, seed=p.seed, cacheNodeIds=True, checkpointInterval=10,
+            stepSize=p.rate, seed=p.seed, cacheNodeIds=p.cache_node_ids, checkpointInterval=10,
         )
         mode = "boosting" if p.weighted else None
     elif kind == "logistic":

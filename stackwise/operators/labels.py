@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackwise.operators.windows import run_window, whole_run
+from stackwise.operators import runs
 from stackwise.schemas import (
     CELLS_PER_STACK,
     DEFAULT_HORIZON,
@@ -35,22 +35,37 @@ def trip_reason_expr(voltage: Column | None = None) -> Column:
     )
 
 
-def detect_trips(df: DataFrame, key: str = RUN_KEY, time: str = TIME) -> DataFrame:
+def detect_trips(df: DataFrame, key: str = RUN_KEY, time: str = TIME, chunk_rows: int = runs.rolling.CHUNK_ROWS) -> DataFrame:
     """Latch the safety trip per run: ``tripped`` from the first violation on,
-    ``trip_reason`` = the reason of the latest violating row so far."""
-    running = run_window(key, time).rowsBetween(Window.unboundedPreceding, 0)
-    staged = df.withColumn("_reason", trip_reason_expr())
-    return staged.withColumns(
+    ``trip_reason`` = the reason of the latest violating row so far.
+
+    Runs are scanned in chunks; each chunk starts from the latch and last
+    reason of the earlier chunks of its run.
+    """
+    staged = runs.chunked(df, 0, chunk_rows, key, time).withColumn("_reason", trip_reason_expr())
+    violated = F.when(F.col("_reason").isNotNull(), 1).otherwise(0)
+    carry = runs.chunk_carry(
+        staged,
+        {"_c_trip": F.max(violated), "_c_reason": F.max_by("_reason", F.when(F.col("_reason").isNotNull(), F.col(runs.POS)))},
+        {
+            "_carry_trip": F.max("_c_trip").over(runs.earlier_chunks(key)),
+            "_carry_reason": F.last("_c_reason", ignorenulls=True).over(runs.earlier_chunks(key)),
+        },
+        key,
+    )
+    running = runs.running_in_chunk(key)
+    out = staged.join(carry, on=[key, runs.CHUNK], how="inner").withColumns(
         {
-            "tripped": F.max(F.when(F.col("_reason").isNotNull(), 1).otherwise(0)).over(running),
-            "trip_reason": F.last("_reason", ignorenulls=True).over(running),
+            "tripped": F.greatest(F.max(violated).over(running), F.coalesce(F.col("_carry_trip"), F.lit(0))),
+            "trip_reason": F.coalesce(F.last("_reason", ignorenulls=True).over(running), F.col("_carry_reason")),
         }
-    ).drop("_reason")
+    )
+    return runs.own_rows(out).drop("_reason", "_carry_trip", "_carry_reason")
 
 
 def with_trip_time(df: DataFrame, key: str = RUN_KEY, time: str = TIME, flag: str = "is_tripped") -> DataFrame:
     """Add ``trip_time``: the least time of the run with the trip flag set (NULL if never)."""
-    return df.withColumn("trip_time", F.min(F.when(F.col(flag) == 1, F.col(time))).over(whole_run(key)))
+    return runs.with_run_stats(df, {"trip_time": F.min(F.when(F.col(flag) == 1, F.col(time)))}, key)
 
 
 def label_time_to_failure(df: DataFrame, key: str = RUN_KEY, time: str = TIME) -> DataFrame:
@@ -78,8 +93,8 @@ def build_training_labels(df: DataFrame, key: str = RUN_KEY, time: str = TIME) -
 
 def keep_failed_runs(df: DataFrame, key: str = RUN_KEY, flag: str = "is_tripped") -> DataFrame:
     """Every frame of the runs that trip at some point."""
-    tripping = F.max(F.when(F.col(flag) == 1, 1).otherwise(0)).over(whole_run(key))
-    return df.withColumn("_run_trips", tripping).filter(F.col("_run_trips") == 1).drop("_run_trips")
+    tripping = df.filter(F.col(flag) == 1).select(key).distinct()
+    return df.join(tripping, on=key, how="left_semi")
 
 
 def label_heuristic_ttf(df: DataFrame, key: str = RUN_KEY, time: str = TIME) -> DataFrame:
@@ -88,26 +103,28 @@ def label_heuristic_ttf(df: DataFrame, key: str = RUN_KEY, time: str = TIME) ->
     0 once tripped; while a fault is active, the remaining run time scaled by
     (1 - severity) with run duration = last time + 1; +Infinity otherwise.
     """
-    duration = F.max(time).over(whole_run(key)) + 1
-    heuristic = F.greatest(F.lit(0.0), (duration - F.col(time)) * (1 - F.col("fault_severity")))
+    staged = runs.with_run_stats(df, {"_duration": F.max(time) + 1}, key)
+    heuristic = F.greatest(F.lit(0.0), (F.col("_duration") - F.col(time)) * (1 - F.col("fault_severity")))
     ttf = (
         F.when(F.col("is_tripped") == 1, F.lit(0.0))
         .when(F.col("fault_active") == 1, heuristic)
         .otherwise(F.lit(float("inf")))
     )
-    return df.withColumn("time_to_failure", ttf)
+    return staged.withColumn("time_to_failure", ttf).drop("_duration")
 
 
-def fault_onset(labelled: DataFrame, cap: float = FAILURE_CAP, key: str = RUN_KEY, time: str = TIME, ttf: str = "time_to_failure") -> DataFrame:
+def fault_onset(
+    labelled: DataFrame, cap: float = FAILURE_CAP, key: str = RUN_KEY, time: str = TIME, ttf: str = "time_to_failure",
+    chunk_rows: int = runs.rolling.CHUNK_ROWS,
+) -> DataFrame:
     """Per run, the first time (never the run's first row) where ttf falls below
     the previous row's ttf and below ``cap``; runs without one are dropped."""
-    w = run_window(key, time)
-    staged = labelled.withColumns(
-        {"_prev_ttf": F.lag(ttf, 1).over(w), "_pos": F.row_number().over(w)}
-    )
-    cond = (F.col("_pos") > 1) & (F.col(ttf) < F.col("_prev_ttf")) & (F.col(ttf) < cap)
+    staged = runs.chunked(labelled.select(key, time, ttf), 1, chunk_rows, key=key, time=time)
+    staged = staged.withColumn("_prev_ttf", F.lag(ttf, 1).over(runs.in_chunk(key)))
+    cond = (F.col(runs.POS) > 1) & (F.col(ttf) < F.col("_prev_ttf")) & (F.col(ttf) < cap)
     return (
-        staged.groupBy(key)
+        staged.filter(~F.col(runs.HALO))
+        .groupBy(key)
         .agg(F.min(F.when(cond, F.col(time))).alias("onset_time"))
         .filter(F.col("onset_time").isNotNull())
     )

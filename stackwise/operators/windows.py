@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stackwise.functions import physics as phys
 from stackwise.operators import frames as frame_ops
-from stackwise.operators import rolling
+from stackwise.operators import rolling, runs
+from stackwise.operators.prefix import global_position
 from stackwise.schemas import CELLS, RUN_KEY, SENSORS, TIME
 
 DEFAULT_WINDOWS = (10, 30, 60)
@@ -117,7 +118,9 @@ def time_since_start_expr(key=RUN_KEY, time=TIME) -> Column:
 
 
 def time_since_start(df, key=RUN_KEY, time=TIME, keep=None):
-    return _apply(df, {"time_since_start": time_since_start_expr(key, time)}, keep)
+    """Time since the run's first frame (run start from a per-run aggregate)."""
+    staged = runs.with_run_stats(df, {"_run_start": F.min(time)}, key)
+    return _apply(staged, {"time_since_start": F.col(time) - F.col("_run_start")}, keep).drop("_run_start")
 
 
 def efficiency_deviation_expr(n: int = 30, key=RUN_KEY, time=TIME) -> Column:
@@ -129,8 +132,12 @@ def efficiency_deviation(df, n=30, key=RUN_KEY, time=TIME, keep=None):
 
 
 def drop_warmup(df: DataFrame, n: int = 60, key: str = RUN_KEY, time: str = TIME) -> DataFrame:
-    """Drop the first ``n`` rows of each run (their trailing windows are incomplete)."""
-    return with_position(df, key, time).filter(F.col(POSITION) > n).drop(POSITION)
+    """Drop the first ``n`` rows of each run (their trailing windows are incomplete).
+
+    Positions come from bucketed running counts per run, not a whole-run window.
+    """
+    ranked = global_position(df, order_by=[time], bucket=F.floor(F.col(time) / rolling.TIME_BUCKET), partition_by=[key], name=POSITION)
+    return ranked.filter(F.col(POSITION) > n).drop(POSITION)
 
 
 def moving_average_alarm_expr(col: str = "tank_pressure", n: int = 30, k: float = 2.0, key=RUN_KEY, time=TIME) -> Column:
@@ -141,31 +148,47 @@ def moving_average_alarm_expr(col: str = "tank_pressure", n: int = 30, k: float
     return F.when(full & F.coalesce(above, F.lit(False)), 1).otherwise(0)
 
 
-def moving_average_alarm(df, col="tank_pressure", n=30, k=2.0, key=RUN_KEY, time=TIME, keep=None, name="alarm"):
-    return _apply(df, {name: moving_average_alarm_expr(col, n, k, key, time)}, keep)
+def moving_average_alarm(
+    df, col="tank_pressure", n=30, k=2.0, key=RUN_KEY, time=TIME, keep=None, name="alarm", chunk_rows=rolling.CHUNK_ROWS
+):
+    """The moving-average alarm per run chunk; each chunk borrows the ``n - 1``
+    frames before it, so every window is whole while a long run spreads over tasks."""
+    staged = runs.chunked(df, n - 1, chunk_rows, key=key, time=time)
+    w = runs.in_chunk(key).rowsBetween(-(n - 1), 0)
+    full = F.count(col).over(w) == n
+    above = F.col(col) > F.avg(col).over(w) + F.lit(k) * F.stddev_samp(col).over(w)
+    alarm = F.when(full & F.coalesce(above, F.lit(False)), 1).otherwise(0)
+    out = staged.withColumn(name, alarm)
+    out = runs.own_rows(out)
+    return out.select(*keep, name) if keep is not None else out
 
 
-def tank_mass_balance(df: DataFrame, key: str = RUN_KEY, time: str = TIME, keep=None) -> DataFrame:
+def tank_mass_balance(df: DataFrame, key: str = RUN_KEY, time: str = TIME, keep=None, chunk_rows: int = rolling.CHUNK_ROWS) -> DataFrame:
     """Expected tank pressure from cumulative measured current, and its residual.
 
     Moles start from the run's first tank reading; each step adds the captured
     share of the hydrogen that the current produced over the time since the
     previous frame (a NULL current adds nothing).
     """
-    w = run_window(key, time)
-    first_bar = F.first("tank_pressure").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    dt = F.coalesce(F.col(time) - F.lag(time, 1).over(w), F.lit(0.0))
+    with_first = runs.with_run_stats(df, {"_first_bar": F.min_by("tank_pressure", time)}, key)
+    staged = runs.chunked(with_first, 1, chunk_rows, key=key, time=time)
+    dt = F.coalesce(F.col(time) - F.lag(time, 1).over(runs.in_chunk(key)), F.lit(0.0))
     step = phys.h2_moles_per_second(F.coalesce(F.col("stack_current"), F.lit(0.0))) * dt
-    staged = df.withColumn("_h2_step", step)
-    cumulative = F.sum("_h2_step").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    moles = phys.tank_moles_from_bar(first_bar) + F.lit(phys.TANK_CAPTURE) * cumulative
+    # The halo row only supplies the previous time; its own step belongs to the earlier chunk.
+    staged = staged.withColumn("_h2_step", F.when(~F.col(runs.HALO), step).otherwise(F.lit(0.0)))
+    carry = runs.chunk_carry(
+        staged, {"_c_sum": F.sum("_h2_step")}, {"_carry": F.sum("_c_sum").over(runs.earlier_chunks(key))}, key
+    )
+    cumulative = F.sum("_h2_step").over(runs.running_in_chunk(key)) + F.coalesce(F.col("_carry"), F.lit(0.0))
+    moles = phys.tank_moles_from_bar(F.col("_first_bar")) + F.lit(phys.TANK_CAPTURE) * cumulative
     expected = phys.tank_bar_from_moles(moles)
-    out = staged.withColumn("expected_tank_bar", expected).withColumn(
+    out = staged.join(carry, on=[key, runs.CHUNK], how="inner").withColumn("expected_tank_bar", expected).withColumn(
         "tank_residual", F.col("tank_pressure") - F.col("expected_tank_bar")
     )
+    out = runs.own_rows(out).drop("_h2_step", "_carry", "_first_bar")
     if keep is not None:
         return out.select(*keep, "expected_tank_bar", "tank_residual")
-    return out.drop("_h2_step")
+    return out
 
 
 def feature_names(sensors: list[str] = SENSORS, windows=DEFAULT_WINDOWS, lags=DEFAULT_LAGS) -> list[str]:

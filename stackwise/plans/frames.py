@@ -124,7 +124,9 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.gradients(frames(spark, data_dir, by_run=True), keep=KEY)
+    """First differences of stack temperature and tank pressure (run-chunk kernel)."""
+    out = rolling.run_window_features(frames(spark, data_dir), (), (), (), (), ("gradients",))
+    return out.drop("_pos")
 
 
 def time_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +134,9 @@ def time_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def efficiency_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.efficiency_deviation(frames(spark, data_dir, by_run=True), keep=KEY)
+    """Efficiency minus its trailing 30-row mean (run-chunk kernel)."""
+    out = rolling.run_window_features(frames(spark, data_dir), (), (), (), (), ("efficiency_deviation",))
+    return out.drop("_pos")
 
 
 def drop_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
