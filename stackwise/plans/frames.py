@@ -26,7 +26,7 @@ LABELLED_COLUMNS = [f.name for f in LABELLED_SCHEMA.fields]
 
 def labelled_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-trip frames of tripping runs with time to trip and will-fail flags."""
-    return lo.build_training_labels(frames(spark, data_dir, by_run=True)).select(*LABELLED_COLUMNS)
+    return lo.build_training_labels(frames(spark, data_dir)).select(*LABELLED_COLUMNS)
 
 
 def build_training_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,25 +46,25 @@ def build_training_labels(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def keep_failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lo.keep_failed_runs(frames(spark, data_dir, by_run=True)).select(*FRAME_COLUMNS)
+    return lo.keep_failed_runs(frames(spark, data_dir)).select(*FRAME_COLUMNS)
 
 
 def detect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lo.detect_trips(frames(spark, data_dir, by_run=True)).select(*KEY, "tripped", "trip_reason")
+    return lo.detect_trips(frames(spark, data_dir)).select(*KEY, "tripped", "trip_reason")
 
 
 def label_time_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lo.label_time_to_failure(frames(spark, data_dir, by_run=True)).select(
+    return lo.label_time_to_failure(frames(spark, data_dir)).select(
         *KEY, "trip_time", "time_to_failure"
     )
 
 
 def label_heuristic_ttf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lo.label_heuristic_ttf(frames(spark, data_dir, by_run=True)).select(*KEY, "time_to_failure")
+    return lo.label_heuristic_ttf(frames(spark, data_dir)).select(*KEY, "time_to_failure")
 
 
 def fault_onset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lo.fault_onset(lo.label_time_to_failure(frames(spark, data_dir, by_run=True)))
+    return lo.fault_onset(lo.label_time_to_failure(frames(spark, data_dir)))
 
 
 def process_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.time_since_start(frames(spark, data_dir, by_run=True), keep=KEY)
+    return wo.time_since_start(frames(spark, data_dir), keep=KEY)
 
 
 def efficiency_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,20 +140,20 @@ def efficiency_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.drop_warmup(frames(spark, data_dir, by_run=True), 60).select(*FRAME_COLUMNS)
+    return wo.drop_warmup(frames(spark, data_dir), 60).select(*FRAME_COLUMNS)
 
 
 def moving_average_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.moving_average_alarm(frames(spark, data_dir, by_run=True), keep=KEY)
+    return wo.moving_average_alarm(frames(spark, data_dir), keep=KEY)
 
 
 def tank_mass_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wo.tank_mass_balance(frames(spark, data_dir, by_run=True), keep=KEY)
+    return wo.tank_mass_balance(frames(spark, data_dir), keep=KEY)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames plus the 272 derived features, each run's 60-row warm-up dropped."""
-    return wo.engineer_features(frames(spark, data_dir, by_run=True))
+    return wo.engineer_features(frames(spark, data_dir))
 
 
 def fault_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,15 +161,15 @@ def fault_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ttf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mo.ttf_profile(lo.label_time_to_failure(frames(spark, data_dir, by_run=True)))
+    return mo.ttf_profile(lo.label_time_to_failure(frames(spark, data_dir)))
 
 
 def approx_ttf_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mo.approx_ttf_quantiles(lo.label_time_to_failure(frames(spark, data_dir, by_run=True)))
+    return mo.approx_ttf_quantiles(lo.label_time_to_failure(frames(spark, data_dir)))
 
 
 def ttf_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mo.ttf_integrity(lo.label_heuristic_ttf(frames(spark, data_dir, by_run=True)))
+    return mo.ttf_integrity(lo.label_heuristic_ttf(frames(spark, data_dir)))
 
 
 def run_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def frames_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    with_trips = lo.detect_trips(frames(spark, data_dir, by_run=True))
+    with_trips = lo.detect_trips(frames(spark, data_dir))
     return mo.status_messages(with_trips, read_table(spark, data_dir, "electrolysers"))
 
 

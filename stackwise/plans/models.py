@@ -232,7 +232,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table joined to the labels, stored once as Parquet (the lineage is wide)."""
 
     def build() -> str:
-        feats = wo.engineer_features(frames(spark, data_dir, by_run=True))
+        feats = wo.engineer_features(frames(spark, data_dir))
         labels = fp.labelled_frames(spark, data_dir).select(
             *KEY, "trip_time", "time_to_failure", "will_fail", *[f"will_fail_{h}s" for h in HORIZONS]
         )
@@ -278,7 +278,7 @@ def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
         return _empty(spark, "method string, n_rows bigint, precision double, recall double, f1 double, f1_gain_vs_rule double")
     test = _test_rows(spark, data_dir)
     scored = model.score(test).select(*KEY, "y", F.col("predicted").alias("model"))
-    all_frames = frames(spark, data_dir, by_run=True)
+    all_frames = frames(spark, data_dir)
     alarms = wo.moving_average_alarm(all_frames, keep=KEY, name="moving_average")
     quant = fp.quantile_alarm_rows(frames(spark, data_dir)).select(*KEY, F.col("alarm").alias("quantile"))
     rule = frames(spark, data_dir).select(*KEY, fo.rule_alarm_expr().alias("rule"))

@@ -53,7 +53,7 @@ def run_anchors(pre_trip: DataFrame) -> DataFrame:
 
 def edt_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (run, model, anchor) with the first alarm, EDT and status."""
-    pre_trip = lo.label_time_to_failure(frames(spark, data_dir, by_run=True))
+    pre_trip = lo.label_time_to_failure(frames(spark, data_dir))
     scored = pre_trip.select(*KEY).join(frame_scores(spark, data_dir), on=KEY, how="inner")
     alarms = lt.first_alarms(scored, ["run_id", "model"], _alarm())
     return lt.edt_rows(alarms, run_anchors(pre_trip), on=["run_id"]).select(*PER_RUN_COLUMNS)
@@ -92,7 +92,7 @@ def edt_timeline(spark: SparkSession, data_dir: str, model: str = "boosted", anc
 
 def rule_baseline_edt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead time of the rule baseline alarm before each trip (failure anchor)."""
-    pre_trip = lo.label_time_to_failure(frames(spark, data_dir, by_run=True))
+    pre_trip = lo.label_time_to_failure(frames(spark, data_dir))
     per_run = pre_trip.groupBy("run_id").agg(
         F.min("trip_time").alias("trip_time"),
         F.min(F.when(fo.rule_alarm_expr() == 1, F.col("timestamp"))).alias("first_alarm"),
@@ -155,7 +155,7 @@ def metrics_by_fault(spark: SparkSession, data_dir: str, min_rows: int = 10) ->
 
 def credibility_report(spark: SparkSession, data_dir: str, model: str = "boosted", auc_limit: float = 0.95) -> DataFrame:
     """Pass/fail data checks: future leakage, class balance, leaking features, suspicious AUC."""
-    heuristic = lo.label_heuristic_ttf(frames(spark, data_dir, by_run=True))
+    heuristic = lo.label_heuristic_ttf(frames(spark, data_dir))
     leakage = mo.ttf_integrity(heuristic).select(
         F.lit("no_future_leakage").alias("check"),
         (F.col("n_negative") == 0).alias("passed"),
