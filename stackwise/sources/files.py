@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV options that make a write/read round trip lossless: infinities and NaN
-# spelled out, no whitespace trimming, NULL as an unquoted empty field and the
-# empty string as a quoted one.
+# spelled out, no whitespace trimming, NULL written as \N (the usual bulk-load
+# marker) so that it stays apart from the empty string.
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
     "nanValue": "NaN",

@@ -61,6 +61,23 @@ def test_dedupe_stream_equals_batch_and_survives_restart(spark, work):
     assert sorted(map(tuple, got.select(*jobs.READING_KEY).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_window_history_stream_emits_closed_windows_like_batch(spark, work):
+    src, sink, ckpt = f"{work}/log", f"{work}/out", f"{work}/ckpt"
+    rows = _rows(range(0, 40)) + _rows(range(700, 703))  # the late ticks push the watermark past the first 40 s
+    _drop_file(spark, src, rows[: len(rows) // 2])
+    jobs.window_history(jobs.read_broker_stream(spark, src), sink, ckpt, NOW).awaitTermination()
+    _drop_file(spark, src, rows[len(rows) // 2 :])
+    jobs.window_history(jobs.read_broker_stream(spark, src), sink, ckpt, NOW).awaitTermination()
+    jobs.window_history(jobs.read_broker_stream(spark, src), sink, ckpt, NOW).awaitTermination()
+    got = spark.read.parquet(sink)
+    log = spark.createDataFrame(rows, "received_at timestamp, topic string, payload string")
+    batch = live.window_history(mo.dedupe_readings(live.arrival_watermark(mo.readings(log))))
+    closed = batch.filter(F.col("window_end") <= F.lit(T0 + dt.timedelta(seconds=600)))
+    cols = ["el", "sensor", "window_start", "latest", "max_value", "n"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, closed.select(*cols).collect()))
+    assert closed.count() == 10 * 3
+
+
 def test_latest_and_trip_state_tables_merge_across_batches(spark, work):
     src = f"{work}/log"
     _drop_file(spark, src, _rows(range(0, 12)))
