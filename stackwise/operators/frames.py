@@ -147,6 +147,21 @@ def physics_residuals(df: DataFrame) -> DataFrame:
     )
 
 
+def order_frames(df: DataFrame, key: str = "run_id", time: str = "timestamp", partitions: int | None = None) -> DataFrame:
+    """Frames in (run, time) order for output: a range partitioning on (run, time)
+    sorted within partitions, so no single task sorts the whole table."""
+    ranged = df.repartitionByRange(partitions, key, time) if partitions else df.repartitionByRange(key, time)
+    return ranged.sortWithinPartitions(key, time)
+
+
+def union_runs(*dfs: DataFrame) -> DataFrame:
+    """Append frame tables, keeping repeated rows (columns matched by name)."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def threshold_scores(df: DataFrame, threshold: float = 0.5, score: str = "score") -> DataFrame:
     """``predicted`` = 1 when the score is strictly above the threshold (NULL gives 0)."""
     return df.withColumn("predicted", F.when(F.col(score) > threshold, 1).otherwise(0))

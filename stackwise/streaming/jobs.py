@@ -134,6 +134,22 @@ def live_fault_detection(log: DataFrame, sink: str, checkpoint: str, trigger=Non
     return _start(fired, "live_fault_detection", checkpoint, "append", sink, None, trigger)
 
 
+def telemetry_silences(log: DataFrame, sink: str, checkpoint: str, gap: str = "4 seconds", trigger=None, delay: str = WATERMARK) -> StreamingQuery:
+    """Activity sessions per device: a session closes after ``gap`` without any
+    message, and its ``last_message`` is where a silence began. Sessions are
+    appended once the watermark passes their end (the gap's own end is the next
+    session's start, joined later in batch by :func:`stackwise.plans.live.telemetry_gaps`)."""
+    rows = mo.readings(log).select("el", "ts").unionByName(mo.status_events(log).select("el", "ts"))
+    sessions = (
+        rows.filter(F.col("el") != PLANT_DEVICE)
+        .withWatermark("ts", delay)
+        .groupBy("el", F.session_window("ts", gap).alias("s"))
+        .agg(F.min("ts").alias("first_message"), F.max("ts").alias("last_message"), F.count(F.lit(1)).alias("n"))
+        .select("el", "first_message", "last_message", "n")
+    )
+    return _start(sessions, "telemetry_silences", checkpoint, "append", sink, None, trigger)
+
+
 # ---------------------------------------------------------------- keyed state tables
 
 

@@ -78,6 +78,15 @@ def test_window_history_stream_emits_closed_windows_like_batch(spark, work):
     assert closed.count() == 10 * 3
 
 
+def test_silence_sessions_close_after_the_gap(spark, work):
+    src, sink, ckpt = f"{work}/log", f"{work}/out", f"{work}/ckpt"
+    _drop_file(spark, src, _rows(range(0, 10)) + _rows(range(20, 25)) + _rows(range(900, 901)))
+    jobs.telemetry_silences(jobs.read_broker_stream(spark, src), sink, ckpt, trigger=NOW).awaitTermination()
+    jobs.telemetry_silences(jobs.read_broker_stream(spark, src), sink, ckpt, trigger=NOW).awaitTermination()
+    got = sorted((r["first_message"], r["last_message"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(T0, T0 + dt.timedelta(seconds=9)), (T0 + dt.timedelta(seconds=20), T0 + dt.timedelta(seconds=24))]
+
+
 def test_latest_and_trip_state_tables_merge_across_batches(spark, work):
     src = f"{work}/log"
     _drop_file(spark, src, _rows(range(0, 12)))
