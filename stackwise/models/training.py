@@ -165,7 +165,8 @@ def fit_trip_model(
 def save_model(model: TripModel, path: str) -> None:
     """Persist the pipeline (with its fitted scaler) plus a one-row metadata table."""
     model.pipeline.write().save(f"{path}/pipeline")
-    spark = SparkSession.getActiveSession()
+    # The active session is per thread; fall back to the application's session.
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     meta = spark.createDataFrame(
         [(model.kind, model.features, model.horizon)],
         T.StructType(

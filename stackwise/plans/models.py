@@ -14,6 +14,7 @@ jobs return empty tables; training rows of one class only fail with
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,14 +69,18 @@ def trained_models(spark: SparkSession, data_dir: str) -> dict[str, tuple[tr.Tri
     def build():
         rows = training_rows(spark, data_dir)
         train = rows.filter(F.col("split") == "train")
-        out = {}
         base = work_path(spark, "models")
-        for kind in ("logistic", "boosted"):
+
+        def fit(kind: str):
             model = tr.fit_trip_model(train, MEASURES, kind=kind)
             path = f"{base}/{kind}"
             tr.save_model(model, path)
-            out[kind] = (model, path)
-        return out
+            return kind, (model, path)
+
+        # The two fits are independent Spark jobs; submitting them together lets
+        # the small logistic fit use the cores the tree jobs leave idle.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            return dict(pool.map(fit, ("logistic", "boosted")))
 
     return _memo(spark, data_dir, "trained_models", build)
 
