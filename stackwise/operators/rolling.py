@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stackwise.operators.prefix import global_position
-from stackwise.schemas import RUN_KEY, SENSORS, TIME
+from stackwise.schemas import RUN_KEY, RUN_TIME_BUCKET_SECONDS, SENSORS, TIME, TIME_BUCKET_COL
 
 DEFAULT_WINDOWS = (10, 30, 60)
 DEFAULT_LAGS = (1, 5, 10)
 CHUNK_ROWS = 20_000
-TIME_BUCKET = 3600.0
+TIME_BUCKET = RUN_TIME_BUCKET_SECONDS
 STATS = ("mean", "std", "min", "max", "slope")
 
 # Ship the kernels by value, so Python workers need only NumPy and pandas,
@@ -108,7 +108,10 @@ def _kernel(sensors, windows, stats, lags, extras, carried):
 
 def chunked(df: DataFrame, halo: int, chunk_rows: int = CHUNK_ROWS, key: str = RUN_KEY, time: str = TIME) -> DataFrame:
     """Rows with run position ``_pos``, ``_chunk`` and ``_halo`` (a copy lent to the next chunk)."""
-    ranked = global_position(df, order_by=[time], bucket=F.floor(F.col(time) / TIME_BUCKET), partition_by=[key], name="_pos")
+    # Reuse the hour bucket the frames were partitioned by, if present, so the
+    # position scan needs no shuffle of its own.
+    bucket = F.col(TIME_BUCKET_COL) if TIME_BUCKET_COL in df.columns else F.floor(F.col(time) / TIME_BUCKET)
+    ranked = global_position(df, order_by=[time], bucket=bucket, partition_by=[key], name="_pos")
     chunk = F.floor((F.col("_pos") - 1) / chunk_rows)
     lend = ((F.col("_pos") - 1) % chunk_rows) >= (chunk_rows - halo)
     copies = F.when(
@@ -141,7 +144,8 @@ def run_window_features(
     inputs = list(dict.fromkeys([*sensors, *(["stack_temperature", "tank_pressure"] if "gradients" in extras else []),
                                  *(["efficiency"] if "efficiency_deviation" in extras else [])]))
     carried = list(dict.fromkeys([key, time, *passthrough]))
-    staged = chunked(df.select(*dict.fromkeys([*carried, *inputs])), halo, chunk_rows, key, time)
+    bucket = [TIME_BUCKET_COL] if TIME_BUCKET_COL in df.columns else []
+    staged = chunked(df.select(*dict.fromkeys([*carried, *inputs, *bucket])), halo, chunk_rows, key, time)
     fields = [df.schema[c] for c in carried] + [T.StructField("_pos", T.LongType())]
     carried = [*carried, "_pos"]
     names = [f"{c}_{s}_{n}s" for c in sensors for n in windows for s in stats]

@@ -14,7 +14,7 @@ from stackwise.functions import physics as phys
 from stackwise.operators import frames as frame_ops
 from stackwise.operators import rolling, runs
 from stackwise.operators.prefix import global_position
-from stackwise.schemas import CELLS, RUN_KEY, SENSORS, TIME
+from stackwise.schemas import CELLS, RUN_KEY, SENSORS, TIME, TIME_BUCKET_COL
 
 DEFAULT_WINDOWS = (10, 30, 60)
 DEFAULT_LAGS = (1, 5, 10)
@@ -136,7 +136,8 @@ def drop_warmup(df: DataFrame, n: int = 60, key: str = RUN_KEY, time: str = TIME
 
     Positions come from bucketed running counts per run, not a whole-run window.
     """
-    ranked = global_position(df, order_by=[time], bucket=F.floor(F.col(time) / rolling.TIME_BUCKET), partition_by=[key], name=POSITION)
+    bucket = F.col(TIME_BUCKET_COL) if TIME_BUCKET_COL in df.columns else F.floor(F.col(time) / rolling.TIME_BUCKET)
+    ranked = global_position(df, order_by=[time], bucket=bucket, partition_by=[key], name=POSITION)
     return ranked.filter(F.col(POSITION) > n).drop(POSITION)
 
 
@@ -258,9 +259,10 @@ def engineer_features(
     order equal :func:`engineer_features_windowed`.
     """
     warm = max(windows) if warmup is None else warmup
+    base_cols = [c for c in df.columns if c != TIME_BUCKET_COL]
     rolled = rolling.run_window_features(
         df, sensors, windows, rolling.STATS, lags, ("gradients", "efficiency_deviation"),
-        chunk_rows, key, time, passthrough=df.columns,
+        chunk_rows, key, time, passthrough=base_cols,
     )
     starts = df.groupBy(key).agg(F.min(time).alias("_run_start"))
     staged = frame_ops.with_cell_mean(rolled.join(starts, on=key, how="inner"))
@@ -275,7 +277,7 @@ def engineer_features(
     }
     cols = [row_level[n].alias(n) if n in row_level else F.col(n) for n in names]
     out = staged.filter(F.col("_pos") > warm) if warm > 0 else staged
-    return out.select(*df.columns, *cols)
+    return out.select(*base_cols, *cols)
 
 
 def engineer_features_windowed(
@@ -298,5 +300,5 @@ def engineer_features_windowed(
     out = staged.select("*", *[e.alias(n) for n, e in exprs.items()])
     if warm > 0:
         out = out.filter(F.col(POSITION) > warm)
-    return out.drop(POSITION, frame_ops.CELL_MEAN)
+    return out.drop(POSITION, frame_ops.CELL_MEAN, TIME_BUCKET_COL)
 

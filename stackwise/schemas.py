@@ -7,6 +7,10 @@ from pyspark.sql import types as T
 RUN_KEY = "run_id"
 TIME = "timestamp"
 
+# Runs are split into hours of run time for partitioning and ordered scans.
+RUN_TIME_BUCKET_SECONDS = 3600.0
+TIME_BUCKET_COL = "_time_bucket"
+
 # The 17 measures of a run frame, in table order.
 MEASURES = [
     "cell_1_voltage",

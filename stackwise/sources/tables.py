@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stackwise.schemas import FRAME_COLUMNS, RUN_KEY, TIME
+from stackwise.schemas import FRAME_COLUMNS, RUN_KEY, RUN_TIME_BUCKET_SECONDS, TIME, TIME_BUCKET_COL
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,21 +30,23 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def clean_frames(frames: DataFrame, key: str = RUN_KEY, time: str = TIME, by_key: bool = False) -> DataFrame:
     """Count repeated frames once and read NaN as NULL.
 
-    Copies share (key, time), so deduplication is on those two columns. With
-    ``by_key`` the table is first hash-partitioned by the run key: the
-    deduplication and every later window by run then reuse that one shuffle.
+    With ``by_key`` the table is hash-partitioned by run and hour of run time
+    (column ``_time_bucket``): the deduplication and the run-position scans of
+    :mod:`stackwise.operators.runs` then share that one shuffle, while no
+    partition holds more than an hour of one run.
     """
     df = nan_to_null(frames)
     if by_key:
-        df = df.repartition(key)
+        df = df.withColumn(TIME_BUCKET_COL, F.floor(F.col(time) / RUN_TIME_BUCKET_SECONDS)).repartition(key, TIME_BUCKET_COL)
     # Copies agree in every column, so a distinct on all columns (a hash
     # aggregate) removes them; on (key, time) alone Spark would need a sort
     # aggregate to pick the first of each text column.
     return df.distinct()
 
 
-def frames(spark: SparkSession, data_dir: str, by_run: bool = False) -> DataFrame:
-    """Clean run frames of ``stack_frames`` (see :func:`clean_frames`)."""
+def frames(spark: SparkSession, data_dir: str, by_run: bool = True) -> DataFrame:
+    """Clean run frames of ``stack_frames`` (see :func:`clean_frames`), by default
+    partitioned by run and hour with the ``_time_bucket`` column kept."""
     raw = read_table(spark, data_dir, "stack_frames").select(*FRAME_COLUMNS)
     return clean_frames(raw, by_key=by_run)
 
