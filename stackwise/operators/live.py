@@ -36,9 +36,11 @@ def arrival_watermark(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECOND
     per-bucket table, so no single task sees the whole log.
     """
     arrival = _epoch(F.col("received_at"))
+    # One exchange by arrival bucket feeds the bucket maxima, the join back and
+    # the in-bucket scan, so the rows (and their parsed payloads) move once.
     staged = rows.withColumns(
         {"_arr": arrival, "_bucket": F.floor(arrival / (bucket_seconds * 1_000_000)), "_evt": _epoch(F.col("ts"))}
-    )
+    ).repartition("_bucket")
     per_bucket = staged.groupBy("_bucket").agg(F.max("_evt").alias("_bmax"))
     # One row per arrival bucket (minutes of log), so this ordered window is over a small table.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
