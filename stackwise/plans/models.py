@@ -51,6 +51,13 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
+def _fit_many(jobs: list[tuple[tuple, dict]], workers: int = 4) -> list[tr.TripModel]:
+    """Fit independent models together: their Spark jobs run side by side, which
+    keeps the cluster busy while each small tree job waits on its stage barrier."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+        return list(pool.map(lambda job: tr.fit_trip_model(*job[0], **job[1]), jobs))
+
+
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled frames with ``y`` and the ordered 80/20 ``split``, stored once as Parquet."""
 
@@ -199,9 +206,9 @@ def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = training_rows(spark, data_dir)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     params = tr.BoostedParams(rate=0.3, weighted=False)
+    fitted = _fit_many([((train, feats, "boosted", params), {}) for feats in variants.values()])
     out = None
-    for name, feats in variants.items():
-        model = tr.fit_trip_model(train, feats, "boosted", params)
+    for (name, feats), model in zip(variants.items(), fitted):
         f1 = tr.f1_by(model.score(test), []).select(
             F.lit(name).alias("variant"), F.lit(len(feats)).alias("n_features"), "f1"
         )
@@ -260,14 +267,15 @@ def multi_horizon(spark: SparkSession, data_dir: str, horizons=HORIZONS) -> Data
     """One weighted boosted model per horizon on a seeded 70/15/15 stratified split of the feature table."""
     rows = feature_rows(spark, data_dir)
     inputs = model_inputs(rows)
+    splits = {h: so.stratified_split(rows.withColumn("y", F.col(f"will_fail_{h}s")), "y") for h in horizons}
+    try:
+        fitted = _fit_many(
+            [((s.filter(F.col("split") == "train"), inputs, "boosted"), {"horizon": h}) for h, s in splits.items()]
+        )
+    except tr.NoTrainingData:
+        return _empty(spark, "horizon int, split string, n_rows bigint, precision double, recall double, f1 double, auc double")
     out = None
-    for h in horizons:
-        labelled = rows.withColumn("y", F.col(f"will_fail_{h}s"))
-        split = so.stratified_split(labelled, "y")
-        try:
-            model = tr.fit_trip_model(split.filter(F.col("split") == "train"), inputs, "boosted", horizon=h)
-        except tr.NoTrainingData:
-            return _empty(spark, "horizon int, split string, n_rows bigint, precision double, recall double, f1 double, auc double")
+    for (h, split), model in zip(splits.items(), fitted):
         m = tr.evaluate(model.score(split), ["split"]).select(
             F.lit(h).cast("int").alias("horizon"), "split", "n_rows", "precision", "recall", "f1", "auc"
         )
@@ -301,20 +309,37 @@ def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Refit preparation, weights and both models on each expanding fold; per-fold F1 plus mean and population std."""
     rows = training_rows(spark, data_dir)
-    folds = so.expanding_folds(rows.drop("split"), k)
+    stored_folds = work_path(spark, "cv_rows")
+    so.expanding_folds(rows.drop("split"), k).write.parquet(stored_folds)
+    folds = spark.read.parquet(stored_folds)
+    parts = {
+        fold: (folds.filter((F.col("fold") == fold) & (F.col("role") == "train")), folds.filter((F.col("fold") == fold) & (F.col("role") == "test")))
+        for fold in range(1, k + 1)
+    }
+    classes = {
+        r["fold"]: (r["neg"], r["pos"])
+        for r in folds.filter(F.col("role") == "train").groupBy("fold").agg(
+            F.count_if(F.col("y") == 0).alias("neg"), F.count_if(F.col("y") == 1).alias("pos")
+        ).collect()
+    }
+    if not classes:
+        return _empty(spark, "model string, fold int, n_test bigint, f1 double, std_f1 double")
+    plan = [(fold, kind) for fold in range(1, k + 1) for kind in ("logistic", "boosted")]
+    # A fold whose training rows hold one class gets no fit: its only possible
+    # model predicts that class for every test row, and is scored as such.
+    fittable = [(fold, kind) for fold, kind in plan if min(classes.get(fold, (0, 0))) > 0]
+    fitted = dict(zip(fittable, _fit_many([((parts[fold][0], MEASURES, kind), {}) for fold, kind in fittable])))
     per_fold = None
-    for fold in range(1, k + 1):
-        f = folds.filter(F.col("fold") == fold)
-        train, test = f.filter(F.col("role") == "train"), f.filter(F.col("role") == "test")
-        for kind in ("logistic", "boosted"):
-            try:
-                model = tr.fit_trip_model(train, MEASURES, kind)
-            except tr.NoTrainingData:
-                return _empty(spark, "model string, fold int, n_test bigint, f1 double, std_f1 double")
-            m = tr.f1_by(model.score(test), []).select(
-                F.lit(kind).alias("model"), F.lit(fold).cast("int").alias("fold"), F.col("n_rows").alias("n_test"), "f1"
-            )
-            per_fold = m if per_fold is None else per_fold.unionByName(m)
+    for fold, kind in plan:
+        if (fold, kind) in fitted:
+            scored = fitted[(fold, kind)].score(parts[fold][1])
+        else:
+            only = 1 if classes.get(fold, (0, 0))[1] > 0 else 0
+            scored = parts[fold][1].withColumn("predicted", F.lit(only))
+        m = tr.f1_by(scored, []).select(
+            F.lit(kind).alias("model"), F.lit(fold).cast("int").alias("fold"), F.col("n_rows").alias("n_test"), "f1"
+        )
+        per_fold = m if per_fold is None else per_fold.unionByName(m)
     stored = work_path(spark, "cv_folds")
     per_fold.write.parquet(stored)
     per_fold = spark.read.parquet(stored)
