@@ -34,6 +34,8 @@ def _duck(data_dir):
 
 
 def _norm(value):
+    if isinstance(value, (list, tuple)) or (hasattr(value, "ndim") and getattr(value, "ndim", 0) == 1):
+        return tuple(_norm(v) for v in list(value))
     if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
