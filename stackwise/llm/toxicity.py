@@ -44,7 +44,7 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 class Ftrl:
     """Follow-the-regularised-leader with per-coordinate rates and elastic-net penalties."""
 
-    def __init__(self, alpha: float = 0.1, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0):
+    def __init__(self, alpha: float = 0.5, beta: float = 1.0, l1: float = 3.0, l2: float = 0.1):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z = np.zeros((1 << FEATURE_BITS) + 1)  # the last coordinate is the constant term
         self.n = np.zeros_like(self.z)
@@ -68,12 +68,12 @@ class Ftrl:
         return float(self.weights(np.array([len(self.z) - 1]))[0]), at, self.weights(at).astype(np.float32)
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 12_000, passes: int = 3) -> tuple[float, np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 12_000, passes: int = 5, min_texts: int = 3) -> tuple[float, np.ndarray, np.ndarray]:
     """Fit the classifier on at most ``max_rows`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` holds the ids and 0/1 labels to learn from; rows with a null id or
     label are left out. The bound keeps the one learning task small whatever
-    the number of labels.
+    the number of labels. Features of fewer than ``min_texts`` texts are ignored.
     """
     chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).dropna().dropDuplicates(["_id"])
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
@@ -89,6 +89,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             parts = np.split(numbers[order], np.cumsum(np.bincount(of_text, minlength=len(texts)))[:-1])
             for part, label in zip(parts, batch.column("label").to_pylist()):
                 seen.append((np.concatenate((np.unique(part), constant)).astype(np.int32), label))
+        texts_with = np.zeros(len(ftrl.z), np.int64)
+        for at, _ in seen:
+            texts_with[at] += 1
+        texts_with[constant] = min_texts
+        seen = [(at[texts_with[at] >= min_texts], label) for at, label in seen]
         for _ in range(passes):
             for at, label in seen:
                 ftrl.learn(at, label)
