@@ -123,10 +123,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     parts = saved(texts_by_id.filter("id IS NOT NULL").mapInArrow(mark, marked), "stretches")
 
     place = F.struct("id", "first")
-    kinds = saved(parts.groupBy("marker", "stretch").agg(F.count("*").alias("n_equal"), F.min(place).alias("keeper")), "stretch-kinds")
-    repeated = kinds.groupBy("marker").agg(F.sum("n_equal").alias("n_rows"), F.count("*").alias("n_kinds")).filter("n_rows > 1")
-    facts = saved(join_facts(kinds, saved(repeated, "repeated-markers"), "marker", "n_kinds").drop("marker", "n_rows"), "stretch-facts")
-    shared = saved(join_facts(parts.drop("marker"), facts, "stretch", "n_equal").withColumn("place", place), "shared-stretches")
+    repeated = saved(parts.groupBy("marker").agg(F.count("*").alias("n_rows")).filter("n_rows > 1"), "repeated-markers")
+    candidates = saved(join_facts(parts, repeated, "marker", "n_rows").drop("n_rows"), "marked-alike")
+    kinds = saved(candidates.groupBy("marker", "stretch").agg(F.count("*").alias("n_equal"), F.min(place).alias("keeper")), "stretch-kinds")
+    numbers = saved(kinds.groupBy("marker").agg(F.count("*").alias("n_kinds")), "marker-kinds")
+    facts = saved(join_facts(kinds, numbers, "marker", "n_kinds").drop("marker"), "stretch-facts")
+    shared = saved(join_facts(candidates.drop("marker"), facts, "stretch", "n_equal").withColumn("place", place), "shared-stretches")
 
     to_split = shared.filter("n_kinds > 1 AND (n_equal = 1 OR place = keeper)")
     by_text = to_split.groupBy("id").agg(F.collect_list(F.struct("first", "last", (F.col("n_equal") == 1).alias("is_open"))).alias("parts"))
