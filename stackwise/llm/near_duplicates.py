@@ -4,9 +4,9 @@ A document is the set of its runs of five words, each weighted by how often it
 stands there and how rare it is in the corpus. Improved consistent weighted
 sampling draws shingles so that two documents draw the same one with a chance
 equal to their weighted Jaccard similarity. Documents that agree in all draws
-of a band share a bucket. In each bucket one document leads; the others are
-compared with it on their whole texts, and those that differ choose a new
-leader, until none is left. So every member of a bucket is settled by real
+of a band share a bucket. In each bucket a few documents lead; the others are
+compared with them on their whole texts, and those that differ from all choose
+new leaders, until none is left. So every member of a bucket is settled by real
 comparisons, without forming all pairs.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ from stackwise.llm.shared import join_facts, merged, saved
 from stackwise.llm.texts import IS_WORD, Texts, blocks, mix, signed
 
 SHINGLE = 5
+#: Documents of a bucket that all others are compared with at a time; smaller buckets compare every pair.
+LEADERS = 8
 BANDS, DRAWS = 16, 4
 #: A shingle is known by this many bits; its place in the table of frequencies by the upper ones.
 ID_BITS, CLASS_BITS = 44, 18
@@ -148,16 +150,23 @@ def _alike(pairs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
 
 def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame | None:
     """Pairs (id, leader) of similar texts that connect every bucket's similar members."""
-    # leaders are drawn by bucket, so that one document is compared with several
-    turn = F.struct(F.xxhash64("bucket", "id").alias("turn"), "id")
-    leaders = lambda rows: saved(rows.groupBy("bucket").agg(F.min(turn).alias("leader"), F.count("*").alias("n")).filter("n > 1"), "bucket-leaders")
+    # leaders are drawn by bucket, so that a document meets others in each
+    in_turn = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "id"), "id")
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        first = rows.withColumn("turn", F.row_number().over(in_turn)).filter(F.col("turn") <= LEADERS)
+        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+        return saved(first.groupBy("bucket").agg(F.collect_list("id").alias("leaders")).join(sizes, "bucket"), "bucket-leaders")
+
     chosen = leaders(buckets)
     still_open = saved(join_facts(buckets, chosen, "bucket", "n").select("bucket", "id"), "shared-buckets")
     texts = saved(docs.select("id", "text").join(still_open.select("id").distinct(), "id", "left_semi"), "bucket-texts")
     links = None
     while not chosen.isEmpty():
-        members = join_facts(still_open, chosen, "bucket", "n").select("bucket", "id", F.col("leader.id").alias("leader")).filter("id != leader")
-        members = saved(members, "bucket-members")
+        members = join_facts(still_open, chosen, "bucket", "n").withColumn("leads", F.array_contains("leaders", F.col("id")))
+        members = members.select("bucket", "id", "leads", F.explode("leaders").alias("leader"))
+        # two leaders meet once
+        members = saved(members.filter("id > leader OR (id < leader AND NOT leads)"), "bucket-members")
         pairs = members.select("id", "leader").distinct()
         # a leader of many documents is copied, so that no task compares more than a few thousand with it
         copies = members.groupBy("leader").agg(F.ceil(F.count("*") / 2000).alias("copies"))
@@ -168,7 +177,9 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
         compared = counted.join(texts, "id").join(leading, ["leader", "copy"]).select("id", "leader", "text", "leader_text")
         found = saved(_alike(compared, rarity, similarity), "similar-pairs")
         links = found if links is None else links.unionByName(found)
-        still_open = saved(members.join(found, ["id", "leader"], "left_anti").select("bucket", "id"), "open-buckets")
+        settled = members.join(found, ["id", "leader"], "left_semi").select("bucket", "id")
+        waiting = members.filter("NOT leads").select("bucket", "id").distinct()
+        still_open = saved(waiting.join(settled, ["bucket", "id"], "left_anti"), "open-buckets")
         chosen = leaders(still_open)
     return links
 
