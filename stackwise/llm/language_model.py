@@ -226,7 +226,8 @@ def train(texts: DataFrame, words: Words) -> Markov:
             yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(counts.tobytes(), 1)], pa.binary())], ["part"])
 
         part = texts.filter((portion >= low) & (portion < high)).select("text")
-        sums = np.frombuffer(zlib.decompress(merged(part.mapInArrow(expect, "part binary"), add)))
+        counts = merged(part.mapInArrow(expect, "part binary"), add)
+        sums = np.frombuffer(zlib.decompress(counts)) if counts else np.zeros(0)
         if sums.any():
             model = Markov.learned(sums[: STATES**2].reshape(STATES, STATES), sums[STATES**2 :].reshape(-1, STATES), words.class_mass)
     return model

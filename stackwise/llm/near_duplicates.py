@@ -105,7 +105,8 @@ def _rarity(docs: DataFrame) -> Broadcast:
         sums = np.frombuffer(zlib.decompress(left), np.int64) + np.frombuffer(zlib.decompress(right), np.int64)
         return zlib.compress(sums.tobytes(), 1)
 
-    total = np.frombuffer(zlib.decompress(merged(docs.select("text").mapInArrow(count, "part binary"), add)), np.int64)
+    part = merged(docs.select("text").mapInArrow(count, "part binary"), add)
+    total = np.frombuffer(zlib.decompress(part), np.int64) if part else np.zeros((1 << CLASS_BITS) + 1, np.int64)
     return docs.sparkSession.sparkContext.broadcast(np.log(1.5 + total[-1] / (1.0 + total[:-1])).astype(np.float32))
 
 
