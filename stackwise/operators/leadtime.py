@@ -97,9 +97,10 @@ def _histogram(per_run: DataFrame, by: list[str], bins: int) -> DataFrame:
     ranges = hits.groupBy(*by).agg(F.min("edt").alias("_lo"), F.max("edt").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / bins
     with_range = hits.join(ranges, on=by, how="inner")
-    bin_of = F.when(
-        F.col("_hi") == F.col("_lo"), F.lit(1)
-    ).otherwise(F.least(F.floor((F.col("edt") - F.col("_lo")) / width) + 1, F.lit(bins)).cast("int"))
+    near = F.floor((F.col("edt") - F.col("_lo")) / width) + 1
+    # division may round a value on an edge to the wrong side; the edges below decide
+    near = near + F.when(F.col("edt") >= F.col("_lo") + near * width, 1).when(F.col("edt") < F.col("_lo") + (near - 1) * width, -1).otherwise(0)
+    bin_of = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(near, F.lit(bins)).cast("int"))
     counts = with_range.groupBy(*by, bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = ranges.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     lo = F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(F.col("_lo") + (F.col("bin") - 1) * width)

@@ -254,8 +254,12 @@ def asof_latest(
     prior = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = all_buckets.select(*by, "_bucket", F.max("_bmax").over(prior).alias("_carry"))
     inside = Window.partitionBy(*by, "_bucket").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    scanned = both.join(carry, on=[*by, "_bucket"], how="inner").withColumn(
-        name, F.greatest(F.col("_carry"), F.max("_v").over(inside))
+    # a left row without a key stays and has no match
+    keyed = F.lit(True)
+    for c in by:
+        keyed = keyed & F.col(c).isNotNull()
+    scanned = both.join(carry, on=[*by, "_bucket"], how="left").withColumn(
+        name, F.when(keyed, F.greatest(F.col("_carry"), F.max("_v").over(inside)))
     )
     return scanned.filter(F.col("_side") == 1).drop("_t", "_side", "_v", "_bucket", "_carry")
 

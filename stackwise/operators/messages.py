@@ -211,11 +211,15 @@ def cell_number(sensor: Column) -> Column:
 
 
 def round_half_up(value: Column, decimals: Column, max_decimals: int = 10) -> Column:
-    """Round to a per-row number of decimals (HALF_UP on the decimal form)."""
+    """Round to a per-row number of decimals (HALF_UP on the decimal form).
+
+    No number of decimals leaves the value as it is; more than ``max_decimals`` is an error.
+    """
     out = None
     for d in range(max_decimals + 1):
         out = F.when(decimals == d, F.round(value, d)) if out is None else out.when(decimals == d, F.round(value, d))
-    return out.otherwise(value)
+    unknown = F.raise_error(F.concat(F.lit("cannot round to this many decimals: "), decimals.cast("string"))).cast("double")
+    return out.when(decimals.isNull(), value).otherwise(unknown)
 
 
 def route_topics(readings_df: DataFrame, sensor_types: DataFrame, devices: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ def roc_auc(scored: DataFrame, by: list[str], label: str = "y", score: str = "sc
     per_score = ranked.withColumn("_wins", F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg")))
     return per_score.groupBy(*by).agg(
         F.sum("_wins").alias("_wins"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")
-    ).select(*by, F.try_divide(F.col("_wins"), F.col("_p") * F.col("_n")).alias("auc"))
+    ).select(*by, F.try_divide(F.col("_wins"), F.col("_p").cast("double") * F.col("_n")).alias("auc"))
 
 
 def roc_curve(scored: DataFrame, by: list[str], label: str = "y", score: str = "score") -> DataFrame:

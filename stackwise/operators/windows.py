@@ -145,7 +145,9 @@ def moving_average_alarm_expr(col: str = "tank_pressure", n: int = 30, k: float
     """1 when a full window of ``n`` values has the row above mean + k * sample std."""
     w = trailing(n, key, time)
     full = F.count(col).over(w) == n
-    above = F.col(col) > F.avg(col).over(w) + F.lit(k) * F.stddev_samp(col).over(w)
+    # in a constant window rounding of the mean must not raise an alarm
+    varies = F.min(col).over(w) < F.max(col).over(w)
+    above = varies & (F.col(col) > F.avg(col).over(w) + F.lit(k) * F.stddev_samp(col).over(w))
     return F.when(full & F.coalesce(above, F.lit(False)), 1).otherwise(0)
 
 
@@ -157,7 +159,9 @@ def moving_average_alarm(
     staged = runs.chunked(df, n - 1, chunk_rows, key=key, time=time)
     w = runs.in_chunk(key).rowsBetween(-(n - 1), 0)
     full = F.count(col).over(w) == n
-    above = F.col(col) > F.avg(col).over(w) + F.lit(k) * F.stddev_samp(col).over(w)
+    # in a constant window rounding of the mean must not raise an alarm
+    varies = F.min(col).over(w) < F.max(col).over(w)
+    above = varies & (F.col(col) > F.avg(col).over(w) + F.lit(k) * F.stddev_samp(col).over(w))
     alarm = F.when(full & F.coalesce(above, F.lit(False)), 1).otherwise(0)
     out = staged.withColumn(name, alarm)
     out = runs.own_rows(out)

@@ -28,7 +28,7 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def clean_frames(frames: DataFrame, key: str = RUN_KEY, time: str = TIME, by_key: bool = False) -> DataFrame:
-    """Count repeated frames once and read NaN as NULL.
+    """Count repeated frames once and read NaN as NULL; rows of one run and time are copies.
 
     With ``by_key`` the table is hash-partitioned by run and hour of run time
     (column ``_time_bucket``): the deduplication and the run-position scans of
@@ -38,10 +38,12 @@ def clean_frames(frames: DataFrame, key: str = RUN_KEY, time: str = TIME, by_key
     df = nan_to_null(frames)
     if by_key:
         df = df.withColumn(TIME_BUCKET_COL, F.floor(F.col(time) / RUN_TIME_BUCKET_SECONDS)).repartition(key, TIME_BUCKET_COL)
-    # Copies agree in every column, so a distinct on all columns (a hash
-    # aggregate) removes them; on (key, time) alone Spark would need a sort
-    # aggregate to pick the first of each text column.
-    return df.distinct()
+    # Copies agree in every column. Grouping by the key and the text columns keeps
+    # this a hash aggregate, and measures that a job doesn't use are never read.
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    keys = [c for c in df.columns if c in (key, time, TIME_BUCKET_COL, *texts)]
+    measures = [F.max(c).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*measures).select(*df.columns) if measures else df.distinct()
 
 
 def frames(spark: SparkSession, data_dir: str, by_run: bool = True) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lead time (EDT) on a three-run example worked out by hand, plus trip labels."""
+"""Lead time (EDT) on four made-up runs that warn early, late, on time and never, plus trip labels."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,14 +7,18 @@ from stackwise.operators import labels as lo
 from stackwise.operators import leadtime as lt
 
 
+# run, seconds, start of the countdown, trip, first alarm
+RUNS = [(11, 120, 40, 90, 70), (12, 130, 60, 100, 50), (13, 90, 30, 80, None), (14, 70, 20, 50, 20)]
+
+
 @pytest.fixture(scope="module")
-def three_runs(spark):
-    rows = []
-    for t in range(200):
-        rows.append(("run_001", float(t), 9999.0 if t < 105 else float(max(0, 150 - t)), 0.8 if t >= 105 else 0.0))
-        rows.append(("run_002", float(t + 200), 9999.0 if t < 150 else float(max(0, 180 - t)), 0.7 if t + 200 >= 350 else 0.0))
-        rows.append(("run_003", float(t + 400), 9999.0 if t < 100 else 0.0, 0.0))
-    return spark.createDataFrame(rows, "run_id string, timestamp double, time_to_failure double, score double")
+def runs(spark):
+    rows = [
+        (run, float(t), 9999.0 if t < onset else float(max(0, trip - t)), 0.9 if alarm is not None and t >= alarm else 0.1)
+        for run, seconds, onset, trip, alarm in RUNS
+        for t in range(seconds)
+    ]
+    return spark.createDataFrame(rows, "run_id long, timestamp double, time_to_failure double, score double")
 
 
 def _anchors(df, anchor):
@@ -33,44 +37,36 @@ def _per_run(df, anchor):
     return lt.edt_rows(alarms, _anchors(df, anchor), on=["run_id"])
 
 
-def test_onset_anchor(three_runs):
-    rows = {r["run_id"]: r for r in _per_run(three_runs, "onset").collect()}
-    assert (rows["run_001"]["anchor_time"], rows["run_001"]["edt"], rows["run_001"]["status"]) == (105.0, 0.0, "exact")
-    assert (rows["run_002"]["anchor_time"], rows["run_002"]["edt"], rows["run_002"]["status"]) == (350.0, 0.0, "exact")
-    assert (rows["run_003"]["anchor_time"], rows["run_003"]["status"]) == (500.0, "missed")
-    summary = lt.edt_summary(_per_run(three_runs, "onset"), []).first()
-    assert (summary["n_early"], summary["n_missed"], summary["n_late"], summary["total_runs"]) == (0, 1, 0, 3)
-    assert summary["mean_edt"] == 0.0 and summary["early_rate"] == 0.0
-
-
-def test_failure_anchor_and_gates(three_runs):
-    per_run = _per_run(three_runs, "failure")
-    rows = {r["run_id"]: r for r in per_run.collect()}
-    assert (rows["run_001"]["anchor_time"], rows["run_001"]["edt"], rows["run_001"]["status"]) == (150.0, 45.0, "early")
-    assert (rows["run_002"]["anchor_time"], rows["run_002"]["edt"], rows["run_002"]["status"]) == (380.0, 30.0, "early")
-    assert rows["run_003"]["status"] == "missed" and rows["run_003"]["edt"] is None
-    s = lt.edt_summary(per_run, []).first()
-    assert (s["mean_edt"], s["median_edt"], s["std_edt"]) == (37.5, 37.5, 7.5)
-    assert (s["n_early"], s["n_missed"], s["total_runs"]) == (2, 1, 3)
-    assert s["early_rate"] == pytest.approx(2 / 3)
+def test_onset_anchor(runs):
+    per_run = _per_run(runs, "onset")
+    got = {r["run_id"]: (r["anchor_time"], r["edt"], r["status"]) for r in per_run.collect()}
+    assert got == {11: (40.0, -30.0, "late"), 12: (60.0, 10.0, "early"), 13: (30.0, None, "missed"), 14: (20.0, 0.0, "exact")}
+    summary = lt.edt_summary(per_run, []).first()
+    assert (summary["n_early"], summary["n_missed"], summary["n_late"], summary["total_runs"]) == (1, 1, 1, 4)
+    assert summary["mean_edt"] == pytest.approx(-20 / 3) and summary["early_rate"] == 0.25
     gates = {r["gate"]: r["passed"] for r in lt.edt_gates(lt.edt_summary(per_run, []), []).collect()}
-    assert gates == {
-        "mean_edt_positive": True,
-        "early_rate_sufficient": False,
-        "no_negative_edt": True,
-        "meaningful_warning": True,
-        "all": False,
-    }
-
-
-def test_histogram_and_box_stats(three_runs):
-    per_run = _per_run(three_runs, "failure")
-    hist = lt.edt_histogram(per_run, []).orderBy("bin").collect()
-    assert len(hist) == 20 and sum(r["count"] for r in hist) == 2
-    assert hist[0]["lo"] == 30.0 and hist[-1]["hi"] == 45.0 and hist[-1]["count"] == 1
+    assert not any(gates.values()) and len(gates) == 5
+
+
+def test_failure_anchor(runs):
+    per_run = _per_run(runs, "failure")
+    got = {r["run_id"]: (r["anchor_time"], r["edt"], r["status"]) for r in per_run.collect()}
+    assert got == {11: (90.0, 20.0, "early"), 12: (100.0, 50.0, "early"), 13: (80.0, None, "missed"), 14: (50.0, 30.0, "early")}
+    summary = lt.edt_summary(per_run, []).first()
+    assert summary["median_edt"] == 30.0 and summary["std_edt"] == pytest.approx((1400 / 9) ** 0.5)
     box = lt.edt_box_stats(per_run, []).first()
-    assert (box["q1"], box["median"], box["q3"]) == (33.75, 37.5, 41.25)
-    assert box["n_outliers"] == 0
+    assert (box["q1"], box["median"], box["q3"], box["n_outliers"]) == (25.0, 30.0, 40.0, 0)
+
+
+@pytest.mark.parametrize("values", [[20.0, 50.0, 30.0], [0.0, 33.0, 44.0], [0.0, 0.7, 2.1, 6.3, 7.0], [5.0, 5.0]])
+def test_histogram_counts_each_value_between_its_edges(spark, values):
+    per_run = spark.createDataFrame([(v, "early") for v in values], "edt double, status string")
+    bins = lt.edt_histogram(per_run, []).orderBy("bin").collect()
+    assert len(bins) == 20 and sum(r["count"] for r in bins) == len(values)
+    if len(set(values)) > 1:
+        for r in bins:
+            closed = r["bin"] == 20
+            assert r["count"] == sum(r["lo"] <= v < r["hi"] or (closed and v == r["hi"]) for v in values), r
 
 
 def test_detect_trips_latches_and_names_latest_reason(spark):
