@@ -29,7 +29,7 @@ def n_words(text: Column) -> Column:
 def word_length_quality(text: Column, size: Column) -> Column:
     """A weight from 0.5 to 1: lower for texts whose words are unusually short or long."""
     per_word = F.length(text) / F.greatest(size, F.lit(1))
-    return F.coalesce(0.5 + 0.5 * F.least(per_word / 6.5, 6.5 / per_word), F.lit(0.5))
+    return F.coalesce(0.5 + 0.5 * F.least(per_word / 6.5, F.try_divide(F.lit(6.5), per_word)), F.lit(0.5))
 
 
 def source_targets(sizes: DataFrame, total_ratio: float, max_repeats: float) -> DataFrame:

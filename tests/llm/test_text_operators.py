@@ -142,6 +142,7 @@ def test_search_equals_all_products(spark):
 
 def test_mix_reaches_its_targets(spark):
     rows = [(i, _text(i, 5 + i % 20), [None, "a", "b"][min(i % 7, 2)]) for i in range(1500)]
+    rows += [(1500, "", "a"), (1501, None, None), (1502, "   ", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     weights = spark.createDataFrame([(None, 5.0), ("a", 2.0), ("b", 1.0)], "source string, weight double")
     got = mix_sources(docs, weights, few=50).toPandas()
