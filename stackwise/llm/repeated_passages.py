@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stackwise.llm.shared import join_facts, saved
+from stackwise.llm.shared import Steps, join_facts
 from stackwise.llm.texts import Texts, blocks, signed
 
 
@@ -83,7 +83,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _open_places(rows: pa.RecordBatch, matches: np.ndarray) -> pa.RecordBatch:
     wanted = rows.filter(pa.array(matches & rows.column("is_open").to_numpy(zero_copy_only=False)))
-    return wanted.select(["id", "first", "last"])
+    return wanted.select(["id", "first"])
 
 
 def _cut(text: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int]:
@@ -108,6 +108,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     everything and are compared with none.
     """
     kind = docs.schema[id_col].dataType
+    steps = Steps(docs.sparkSession)
     texts_by_id = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     span = [T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())]
 
@@ -120,15 +121,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays(columns, ["id", "first", "last", "marker", "stretch"])
 
     marked = T.StructType([T.StructField("id", kind), *span, T.StructField("marker", T.LongType()), T.StructField("stretch", T.LongType())])
-    parts = saved(texts_by_id.filter("id IS NOT NULL").mapInArrow(mark, marked), "stretches")
+    parts = steps.save(texts_by_id.filter("id IS NOT NULL").mapInArrow(mark, marked), "stretches")
 
     place = F.struct("id", "first")
-    repeated = saved(parts.groupBy("marker").agg(F.count("*").alias("n_rows")).filter("n_rows > 1"), "repeated-markers")
-    candidates = saved(join_facts(parts, repeated, "marker", "n_rows").drop("n_rows"), "marked-alike")
-    kinds = saved(candidates.groupBy("marker", "stretch").agg(F.count("*").alias("n_equal"), F.min(place).alias("keeper")), "stretch-kinds")
-    numbers = saved(kinds.groupBy("marker").agg(F.count("*").alias("n_kinds")), "marker-kinds")
-    facts = saved(join_facts(kinds, numbers, "marker", "n_kinds").drop("marker"), "stretch-facts")
-    shared = saved(join_facts(candidates.drop("marker"), facts, "stretch", "n_equal").withColumn("place", place), "shared-stretches")
+    repeated = steps.save(parts.groupBy("marker").agg(F.count("*").alias("n_rows")).filter("n_rows > 1"), "repeated-markers")
+    candidates = steps.save(join_facts(parts, repeated, "marker", "n_rows").drop("n_rows"), "marked-alike")
+    steps.drop("stretches", "repeated-markers")
+    kinds = steps.save(candidates.groupBy("marker", "stretch").agg(F.count("*").alias("n_equal"), F.min(place).alias("keeper")), "stretch-kinds")
+    numbers = steps.save(kinds.groupBy("marker").agg(F.count("*").alias("n_kinds")), "marker-kinds")
+    facts = steps.save(join_facts(kinds, numbers, "marker", "n_kinds").drop("marker"), "stretch-facts")
+    steps.drop("stretch-kinds", "marker-kinds")
+    shared = steps.save(join_facts(candidates.drop("marker"), facts, "stretch", "n_equal").withColumn("place", place), "shared-stretches")
+    steps.drop("marked-alike", "stretch-facts")
 
     to_split = shared.filter("n_kinds > 1 AND (n_equal = 1 OR place = keeper)")
     by_text = to_split.groupBy("id").agg(F.collect_list(F.struct("first", "last", (F.col("n_equal") == 1).alias("is_open"))).alias("parts"))
@@ -143,14 +147,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             start = first[row] + within
             at = start + texts.starts[of_text[row]]
-            columns = [signed(texts.fingerprints(at, at + length)), batch.column("id").take(pa.array(of_text[row])), pa.array(start.astype(np.int32)), pa.array((start + length).astype(np.int32)), flat.field("is_open").take(pa.array(row))]
-            yield pa.RecordBatch.from_arrays(columns, ["window", "id", "first", "last", "is_open"])
+            columns = [signed(texts.fingerprints(at, at + length)), batch.column("id").take(pa.array(of_text[row])), pa.array(start.astype(np.int32)), flat.field("is_open").take(pa.array(row))]
+            yield pa.RecordBatch.from_arrays(columns, ["window", "id", "first", "is_open"])
 
-    windows = T.StructType([T.StructField("window", T.LongType()), T.StructField("id", kind), *span, T.StructField("is_open", T.BooleanType())])
+    windows = T.StructType([T.StructField("window", T.LongType()), T.StructField("id", kind), span[0], T.StructField("is_open", T.BooleanType())])
     split_texts = texts_by_id.join(by_text, "id").mapInArrow(split, windows)
-    single = split_texts.repartition("window").sortWithinPartitions("window").mapInArrow(_repeated, T.StructType([T.StructField("id", kind), *span]))
+    single = split_texts.repartition("window").sortWithinPartitions("window").mapInArrow(_repeated, T.StructType([T.StructField("id", kind), span[0]]))
     whole = shared.filter("n_equal > 1").select("id", "first", (F.col("last") + length).alias("last"))
-    spans = whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = whole.unionByName(single.withColumn("last", F.col("first") + length)).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ import functools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackwise.session import work_path
@@ -19,6 +19,32 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Saved tables of one run that go again once the tables built from them are written.
+
+    Only folders that this object made are removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: dict[str, str] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`saved`; ``name`` must be new or dropped."""
+        if name in self._made:
+            raise ValueError(f"{name} is saved already")
+        path = work_path(self._spark, name)
+        df.write.parquet(path)
+        self._made[name] = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that nothing reads any more."""
+        for name in names:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def merged(parts: DataFrame, merge: Callable[[bytes, bytes], bytes], fan_in: int = 32) -> bytes | None:
     """Merge the one binary value of each task in a tree of tasks.
 
