@@ -14,12 +14,13 @@ from stackwise.functions.hashing import hash_uniform
 from stackwise.operators.prefix import global_position
 from stackwise.schemas import RUN_KEY, TIME
 
-RANDOM_BUCKETS = 1024
+#: Hash ranges of a random split. Only those that hold rows cost anything, so there may be many.
+RANDOM_BUCKETS = 1 << 20
 
 
 def with_run_order_position(df: DataFrame, key: str = RUN_KEY, time: str = TIME) -> DataFrame:
     """Add ``position`` (1-based, in (key, time) order) and ``position_total`` (n)."""
-    return global_position(df, order_by=[key, time], bucket=key, with_totals=True)
+    return global_position(df, order_by=[key, time], bucket=key, with_totals=True, many_buckets=True)
 
 
 def ordered_split(df: DataFrame, fraction: float = 0.8, key: str = RUN_KEY, time: str = TIME) -> DataFrame:

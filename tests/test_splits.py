@@ -56,3 +56,11 @@ def test_group_holdout_orders_by_first_appearance(spark):
     out = so.group_holdout(df, "fault_type", 0.7).orderBy("order").collect()
     assert [r["fault_type"] for r in out] == ["f0", "f1", "f2"]
     assert [r["split"] for r in out] == ["train", "train", "test"]
+
+
+def test_positions_over_more_runs_than_ranges(spark, monkeypatch):
+    monkeypatch.setattr(prefix, "RANGES", 5)
+    df = _rows(spark, runs=40, per_run=3)
+    odd = df.withColumn("run_id", F.when(F.col("run_id") != 7, F.col("run_id")))
+    ranked = so.with_run_order_position(odd).orderBy("position").collect()
+    assert [r["position"] for r in ranked] == list(range(4, 121)) and {r["position_total"] for r in ranked} == {120}
