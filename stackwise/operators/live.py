@@ -26,14 +26,15 @@ def _epoch(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def arrival_watermark(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def arrival_watermark(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS, bucket_seconds: int = 1) -> DataFrame:
     """Drop rows whose event time ``ts`` is more than ``delay_seconds`` behind the
     greatest event time of the rows that arrived strictly before them.
 
     This is the per-row statement of a streaming watermark over rows read in
     ``received_at`` order. The running maximum is computed per arrival-time
     bucket, with the maxima of earlier buckets carried in from a small
-    per-bucket table, so no single task sees the whole log.
+    per-bucket table, so no task scans more than one second of the log. Carried
+    maxima are found in two levels: over days, then inside each day.
     """
     arrival = _epoch(F.col("received_at"))
     # One exchange by arrival bucket feeds the bucket maxima, the join back and
@@ -42,9 +43,14 @@ def arrival_watermark(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECOND
         {"_arr": arrival, "_bucket": F.floor(arrival / (bucket_seconds * 1_000_000)), "_evt": _epoch(F.col("ts"))}
     ).repartition("_bucket")
     per_bucket = staged.groupBy("_bucket").agg(F.max("_evt").alias("_bmax"))
-    # One row per arrival bucket (minutes of log), so this ordered window is over a small table.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_bucket", F.max("_bmax").over(before).alias("_carry"))
+    per_bucket = per_bucket.withColumn("_day", F.floor(F.col("_bucket") * bucket_seconds / 86_400))
+    # One row per day of log, so this ordered window is over a small table.
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = per_bucket.groupBy("_day").agg(F.max("_bmax").alias("_dmax")).select("_day", F.max("_dmax").over(earlier_days).alias("_before"))
+    same_day = Window.partitionBy("_day").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.join(days, on="_day", how="inner").select(
+        "_bucket", F.greatest("_before", F.max("_bmax").over(same_day)).alias("_carry")
+    )
     inside = Window.partitionBy("_bucket").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
     joined = staged.join(carried, on="_bucket", how="inner")
     seen = F.greatest(F.col("_carry"), F.max("_evt").over(inside))

@@ -24,8 +24,13 @@ TOPIC_ROOT = "electrolyser"
 
 
 def json_object(payload: Column) -> Column:
-    """The payload as a string map when it is a JSON object, else NULL."""
-    return F.from_json(payload, _OBJECT)
+    """The payload as a string map when it is one JSON object and nothing more, else NULL.
+
+    The parser stops at the end of the first value. Read as the only element of
+    an array, a payload with more text behind its object does not parse.
+    """
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(_OBJECT))
+    return F.when(payload.rlike(r"\}\s*$") & (F.size(elements) == 1), F.get(elements, 0))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -334,6 +339,16 @@ ENVELOPE_FIELDS = [
 ]
 
 
+def _of_kind(path: str, text: bool) -> Column:
+    """A parsed field if the payload holds JSON text there (or, without ``text``, anything else), else NULL.
+
+    The typed parse alone reads numbers and objects as text, and the text "NaN" as a number.
+    """
+    field = F.try_variant_get(F.try_parse_json(F.col("payload")), f"$.{path}", "variant")
+    is_text = F.schema_of_variant(field) == "STRING"
+    return F.when(F.coalesce(is_text if text else ~is_text, F.lit(True)), F.col(f"_msg.{path}"))
+
+
 def validate_envelopes(envelopes: DataFrame) -> DataFrame:
     """Flatten nested envelopes and list each required field that is missing,
     NULL or of the wrong JSON type; a non-object payload gives ['payload']."""
@@ -345,13 +360,13 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
     ts = F.when(iso, F.try_to_timestamp(m["ts"]))
     fields = {
         "ts": ts,
-        "site_id": m["site_id"],
-        "stack_id": m["stack_id"],
-        "sensor_id": m["sensor_id"],
-        "metrics.value": m["metrics"]["value"],
-        "metrics.unit": m["metrics"]["unit"],
+        "site_id": _of_kind("site_id", text=True),
+        "stack_id": _of_kind("stack_id", text=True),
+        "sensor_id": _of_kind("sensor_id", text=True),
+        "metrics.value": _of_kind("metrics.value", text=False),
+        "metrics.unit": _of_kind("metrics.unit", text=True),
         "quality.qos": m["quality"]["qos"],
-        "quality.status": m["quality"]["status"],
+        "quality.status": _of_kind("quality.status", text=True),
         "quality.seq": m["quality"]["seq"],
     }
     missing = F.array_compact(F.array(*[F.when(fields[f].isNull(), F.lit(f)) for f in ENVELOPE_FIELDS]))

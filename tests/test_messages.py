@@ -1,6 +1,7 @@
 """Message decoding, topic matching, fault intervals and the live-state operators."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,17 @@ def test_arrival_watermark_drops_only_rows_behind_it(spark):
     assert kept == [T0, T0 + dt.timedelta(minutes=25), T0 + dt.timedelta(minutes=30)]
 
 
+def test_arrival_watermark_equals_a_plain_running_maximum(spark):
+    """Made-up arrivals over three days, with ties in arrival and rows hours late."""
+    rng = random.Random(3)
+    arrivals = sorted(rng.choice(range(0, 3 * 86_400, 40)) + rng.choice([0, 0.25, 0.5]) for _ in range(600))
+    rows = [(i, at, at - rng.choice([0, 5, 599, 601, 9000])) for i, at in enumerate(arrivals)]
+    want = {i for i, at, event in rows if event >= max((e for _, a, e in rows if a < at), default=event) - 600}
+    log = [(i, T0 + dt.timedelta(seconds=at), T0 + dt.timedelta(seconds=event)) for i, at, event in rows]
+    kept = live.arrival_watermark(spark.createDataFrame(log, "id int, received_at timestamp, ts timestamp"))
+    assert {r["id"] for r in kept.collect()} == want and len(want) < len(rows)
+
+
 def test_gaps_match_a_plain_lead(spark):
     times = [0, 1, 2, 9, 10, 59, 61, 70, 125, 126, 300]
     df = spark.createDataFrame([("EL1", T0 + dt.timedelta(seconds=s)) for s in times], "el string, ts timestamp")
@@ -150,6 +162,8 @@ def test_validate_envelopes_lists_missing_and_mistyped_fields(spark):
         (T0, "gateway/p/telemetry", good.replace("1.95", '"1.95"')),
         (T0, "gateway/p/telemetry", good.replace(', "quality": {"qos": 1, "status": "OK", "seq": 7}', "")),
         (T0, "gateway/p/telemetry", good[:40]),
+        (T0, "gateway/p/telemetry", good.replace('"site_id": "p"', '"site_id": 7').replace('"V"', '{"a": 1}').replace("1.95", '"NaN"')),
+        (T0, "gateway/p/telemetry", good + " and more"),
     ]
     out = mo.validate_envelopes(_log(spark, rows)).collect()
     assert out[0]["valid"] and out[0]["sensor_id"] == " CELL_1 " and out[0]["seq"] == 7
@@ -157,3 +171,5 @@ def test_validate_envelopes_lists_missing_and_mistyped_fields(spark):
     assert out[2]["errors"] == ["metrics.value"] and out[2]["value"] is None
     assert out[3]["errors"] == ["quality.qos", "quality.status", "quality.seq"]
     assert out[4]["errors"] == ["payload"] and out[4]["site_id"] is None
+    assert out[5]["errors"] == ["site_id", "metrics.value", "metrics.unit"] and out[5]["site_id"] is None
+    assert out[6]["errors"] == ["payload"]
