@@ -26,8 +26,9 @@ from stackwise.llm.shared import join_facts, merged, saved
 from stackwise.llm.texts import IS_WORD, Texts, blocks, mix, signed
 
 SHINGLE = 5
-#: Documents of a bucket that all others are compared with at a time; smaller buckets compare every pair.
-LEADERS = 8
+#: Documents of a bucket that all others are compared with at first; smaller buckets compare every pair.
+#: Each round doubles them up to the larger number, so that buckets of unlike texts take few rounds.
+LEADERS, MOST_LEADERS = 8, 256
 BANDS, DRAWS = 16, 4
 #: A shingle is known by this many bits; its place in the table of frequencies by the upper ones.
 ID_BITS, CLASS_BITS = 44, 18
@@ -154,12 +155,13 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
     # leaders are drawn by bucket, so that a document meets others in each
     in_turn = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "id"), "id")
 
-    def leaders(rows: DataFrame) -> DataFrame:
-        first = rows.withColumn("turn", F.row_number().over(in_turn)).filter(F.col("turn") <= LEADERS)
+    def leaders(rows: DataFrame, most: int) -> DataFrame:
+        first = rows.withColumn("turn", F.row_number().over(in_turn)).filter(F.col("turn") <= most)
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
         return saved(first.groupBy("bucket").agg(F.collect_list("id").alias("leaders")).join(sizes, "bucket"), "bucket-leaders")
 
-    chosen = leaders(buckets)
+    most = LEADERS
+    chosen = leaders(buckets, most)
     still_open = saved(join_facts(buckets, chosen, "bucket", "n").select("bucket", "id"), "shared-buckets")
     texts = saved(docs.select("id", "text").join(still_open.select("id").distinct(), "id", "left_semi"), "bucket-texts")
     links = None
@@ -181,7 +183,8 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
         settled = members.join(found, ["id", "leader"], "left_semi").select("bucket", "id")
         waiting = members.filter("NOT leads").select("bucket", "id").distinct()
         still_open = saved(waiting.join(settled, ["bucket", "id"], "left_anti"), "open-buckets")
-        chosen = leaders(still_open)
+        most = min(2 * most, MOST_LEADERS)
+        chosen = leaders(still_open, most)
     return links
 
 
