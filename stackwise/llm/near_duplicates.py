@@ -33,6 +33,9 @@ BANDS, DRAWS = 16, 4
 #: A shingle is known by this many bits; its place in the table of frequencies by the upper ones.
 ID_BITS, CLASS_BITS = 44, 18
 _ID_MASK = np.uint64((1 << ID_BITS) - 1)
+#: A shingle of one document weighs at most this much more than one of all documents. The texts of a large
+#: group share what the group makes common and differ in what is rare: a steeper scale would dissolve it.
+RARITY = 0.25
 
 _random = np.random.default_rng(41)
 _ROWS = 4096
@@ -93,7 +96,7 @@ def draws(keys: np.ndarray, weights: np.ndarray, n_texts: int, rows: int = 4096)
 
 
 def _rarity(docs: DataFrame) -> Broadcast:
-    """Weights by shingle class: the logarithm of all documents to those that have the class."""
+    """Weights by shingle class: 1 for a class that all documents have, up to 1 + ``RARITY`` for one that none has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 << CLASS_BITS) + 1, np.int64)
@@ -108,7 +111,9 @@ def _rarity(docs: DataFrame) -> Broadcast:
 
     part = merged(docs.select("text").mapInArrow(count, "part binary"), add)
     total = np.frombuffer(zlib.decompress(part), np.int64) if part else np.zeros((1 << CLASS_BITS) + 1, np.int64)
-    return docs.sparkSession.sparkContext.broadcast(np.log(1.5 + total[-1] / (1.0 + total[:-1])).astype(np.float32))
+    # several shingles of a text may fall into one class
+    rarity = np.maximum(0, np.log((1 + total[-1]) / (1 + total[:-1]))) / np.log(2 + total[-1])
+    return docs.sparkSession.sparkContext.broadcast((1 + RARITY * rarity).astype(np.float32))
 
 
 def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
