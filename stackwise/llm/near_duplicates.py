@@ -6,8 +6,9 @@ sampling draws shingles so that two documents draw the same one with a chance
 equal to their weighted Jaccard similarity. Documents that agree in all draws
 of a band share a bucket. In each bucket a few documents lead; the others are
 compared with them on their whole texts, and those that differ from all choose
-new leaders, until none is left. So every member of a bucket is settled by real
-comparisons, without forming all pairs.
+new leaders, until none is left. A text too much of which stands in no other
+text still waiting can have no partner among them and is not compared further.
+So every member of a bucket is settled without forming all pairs.
 """
 
 from __future__ import annotations
@@ -155,10 +156,39 @@ def _alike(pairs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
     return pairs.mapInArrow(verify, T.StructType([pairs.schema["id"], pairs.schema["leader"]]))
 
 
+def _hopeful(waiting: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """Members of buckets that may have a partner there, with the weight of their shingles that no other waiting text has.
+
+    If two texts of weights a and b, u and v of them unshared, have something of
+    weight c in common, then c <= a - u and b >= c + v. A similarity c / (a + b - c)
+    of s or more thus needs u + s * v <= (1 - s) * a. Here v is the least of the bucket.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in blocks(batches, "text"):
+            keys, counts = shingles(texts)
+            weights = counts * rarity.value[_class(keys)].astype(np.float64)
+            of_text = (keys >> np.uint64(ID_BITS)).astype(np.int64)
+            total = np.bincount(of_text, weights, len(texts))[of_text]
+            columns = [batch.column("id").take(pa.array(of_text)), signed(keys & _ID_MASK), pa.array(weights), pa.array(total)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "shingle", "weight", "total"])
+
+    schema = T.StructType([texts.schema["id"], T.StructField("shingle", T.LongType()), T.StructField("weight", T.DoubleType()), T.StructField("total", T.DoubleType())])
+    weighed = texts.join(waiting.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(weigh, schema)
+    # one row per text and shingle, so a count of 1 means that one text has it
+    alone = weighed.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("id", "weight", "total"))).filter("n = 1")
+    unshared = alone.groupBy("id").agg(F.sum("weight").alias("unshared"), F.min("total").alias("total"))
+    members = saved(waiting.join(unshared, "id", "left").fillna(0.0, ["unshared"]), "waiting-members")
+    least = saved(members.groupBy("bucket").agg(F.min("unshared").alias("least"), F.count("*").alias("n")).filter("n > 1"), "least-unshared")
+    hopeless = F.col("unshared") + similarity * F.col("least") > (1 - similarity) * F.col("total") + 1e-6
+    return join_facts(members, least, "bucket", "n").filter(~F.coalesce(hopeless, F.lit(False))).select("bucket", "id", "unshared")
+
+
 def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame | None:
     """Pairs (id, leader) of similar texts that connect every bucket's similar members."""
-    # leaders are drawn by bucket, so that a document meets others in each
-    in_turn = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "id"), "id")
+    # Texts with little of their own lead first, as they are like the most others. At first that is not known:
+    # then leaders are drawn by bucket, so that a document meets others in each.
+    in_turn = Window.partitionBy("bucket").orderBy("unshared", F.xxhash64("bucket", "id"), "id")
 
     def leaders(rows: DataFrame, most: int) -> DataFrame:
         first = rows.withColumn("turn", F.row_number().over(in_turn)).filter(F.col("turn") <= most)
@@ -166,12 +196,12 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
         return saved(first.groupBy("bucket").agg(F.collect_list("id").alias("leaders")).join(sizes, "bucket"), "bucket-leaders")
 
     most = LEADERS
-    chosen = leaders(buckets, most)
+    chosen = leaders(buckets.withColumn("unshared", F.lit(0.0)), most)
     still_open = saved(join_facts(buckets, chosen, "bucket", "n").select("bucket", "id"), "shared-buckets")
     texts = saved(docs.select("id", "text").join(still_open.select("id").distinct(), "id", "left_semi"), "bucket-texts")
     links = None
     while not chosen.isEmpty():
-        members = join_facts(still_open, chosen, "bucket", "n").withColumn("leads", F.array_contains("leaders", F.col("id")))
+        members = join_facts(still_open.select("bucket", "id"), chosen, "bucket", "n").withColumn("leads", F.array_contains("leaders", F.col("id")))
         members = members.select("bucket", "id", "leads", F.explode("leaders").alias("leader"))
         # two leaders meet once
         members = saved(members.filter("id > leader OR (id < leader AND NOT leads)"), "bucket-members")
@@ -187,7 +217,8 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
         links = found if links is None else links.unionByName(found)
         settled = members.join(found, ["id", "leader"], "left_semi").select("bucket", "id")
         waiting = members.filter("NOT leads").select("bucket", "id").distinct()
-        still_open = saved(waiting.join(settled, ["bucket", "id"], "left_anti"), "open-buckets")
+        waiting = saved(waiting.join(settled, ["bucket", "id"], "left_anti"), "waiting")
+        still_open = saved(_hopeful(waiting, texts, rarity, similarity), "open-buckets")
         most = min(2 * most, MOST_LEADERS)
         chosen = leaders(still_open, most)
     return links

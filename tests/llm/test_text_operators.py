@@ -155,3 +155,21 @@ def test_mix_reaches_its_targets(spark):
 @pytest.mark.parametrize("job", [drop_repeated_lines, remove_repeated_passages, group_near_duplicates, scan_licenses])
 def test_empty_tables_give_empty_results(docs, job):
     assert job(docs.filter("false")).count() == 0
+
+
+def test_near_copies_of_one_text_are_linked_as_all_pairs_are(spark):
+    """Copies of one made-up text with from none to many words changed; some are alike, most are not."""
+    base, rows = _text("origin", 150).split(), []
+    for i in range(120):
+        rng, words = random.Random(i), list(base)
+        for k in rng.sample(range(150), i % 24):
+            words[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(text.split()[k : k + 5]) for k in range(146)} for i, text in rows}
+    alike = lambda a, b, s: len(a & b) >= s * len(a | b)
+    got = {r["doc_id"]: r["class_id"] for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    # the weights move a similarity a little, so texts near the threshold may fall on either side
+    sure = {i for i in sets if alike(sets[i], sets[0], 0.84)}
+    never = {i for i in sets if not any(alike(sets[i], sets[j], 0.76) for j in sets if j != i)}
+    assert len(sure) > 10 and len(never) > 30
+    assert {got.get(i) for i in sure} == {0} and not never & set(got)
