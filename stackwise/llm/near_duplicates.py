@@ -199,6 +199,13 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
     chosen = leaders(buckets.withColumn("unshared", F.lit(0.0)), most)
     still_open = saved(join_facts(buckets, chosen, "bucket", "n").select("bucket", "id"), "shared-buckets")
     texts = saved(docs.select("id", "text").join(still_open.select("id").distinct(), "id", "left_semi"), "bucket-texts")
+    large = join_facts(still_open, chosen.select("bucket", "n"), "bucket", "n").filter(F.col("n") > LEADERS).drop("n")
+    large = saved(large, "large-buckets")
+    if not large.isEmpty():
+        small = still_open.join(chosen.filter(F.col("n") <= LEADERS), "bucket", "left_semi")
+        hopeful = _hopeful(large, texts, rarity, similarity).select("bucket", "id")
+        still_open = saved(small.unionByName(hopeful), "open-buckets")
+        chosen = leaders(still_open.withColumn("unshared", F.lit(0.0)), most)
     links = None
     while not chosen.isEmpty():
         members = join_facts(still_open.select("bucket", "id"), chosen, "bucket", "n").withColumn("leads", F.array_contains("leaders", F.col("id")))
