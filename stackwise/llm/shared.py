@@ -82,12 +82,12 @@ def join_facts(rows: DataFrame, facts: DataFrame, key: str, count: str, hot_shar
     columns = [c for c in facts.columns if c != key]
     is_hot = F.col(count) >= max(1.0, total * hot_share)
     hot = facts.filter(is_hot).select(F.col(key).alias("_hot_key"), F.struct(*columns).alias("_hot"))
-    rest = facts.filter(~is_hot).select(F.col(key).alias("_rest_key"), F.struct(*columns).alias("_rest"))
+    rest = facts.filter(~is_hot).select(F.xxhash64(key).alias("_rest_hash"), F.col(key).alias("_rest_key"), F.struct(*columns).alias("_rest"))
     joined = (
         rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-        # rows already answered are spread over all tasks; what they may meet there is ignored
-        .withColumn("_meet", F.when(F.col("_hot").isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns)))
-        .join(rest, F.col("_meet") == F.col("_rest_key"), "left")
+        # by a hash, since keys may be of any type; rows already answered are spread over all tasks and meet nothing there
+        .withColumn("_meet", F.when(F.col("_hot").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(*rows.columns)))
+        .join(rest, (F.col("_meet") == F.col("_rest_hash")) & (F.col(key) == F.col("_rest_key")), "left")
         .withColumn("_fact", F.coalesce("_hot", "_rest"))
         .filter(F.col("_fact").isNotNull())
     )

@@ -152,6 +152,14 @@ def test_mix_reaches_its_targets(spark):
     assert (got.taken <= 2 * got["size"]).all()
 
 
+def test_mix_takes_a_source_of_one_document_among_many(spark):
+    """Made-up sources: one holds a single document of 2,000."""
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'one two three' AS text", "IF(id = 77, 'rare', 'common') AS source")
+    weights = spark.createDataFrame([("common", 1.0), ("rare", 1.0)], "source string, weight double")
+    got = {r["source"]: (r["n"], r["source_size"]) for r in mix_sources(docs, weights).groupBy("source", "source_size").agg(F.count("*").alias("n")).collect()}
+    assert got == {"common": (1999, 5997), "rare": (1, 3)}
+
+
 @pytest.mark.parametrize("job", [drop_repeated_lines, remove_repeated_passages, group_near_duplicates, scan_licenses])
 def test_empty_tables_give_empty_results(docs, job):
     assert job(docs.filter("false")).count() == 0
