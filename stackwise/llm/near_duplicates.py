@@ -4,11 +4,12 @@ A document is the set of its runs of five words, each weighted by how often it
 stands there and how rare it is in the corpus. Improved consistent weighted
 sampling draws shingles so that two documents draw the same one with a chance
 equal to their weighted Jaccard similarity. Documents that agree in all draws
-of a band share a bucket. In each bucket a few documents lead; the others are
-compared with them on their whole texts, and those that differ from all choose
-new leaders, until none is left. A text too much of which stands in no other
-text still waiting can have no partner among them and is not compared further.
-So every member of a bucket is settled without forming all pairs.
+of a band share a bucket, and its members are compared on their whole texts. A
+small bucket forms its pairs. A larger one is cut into blocks, and a task finds all
+similarities of a block by products of matrices, but returns only links that
+connect its similar texts. Two blocks meet where texts of different groups are
+left in them. So no two similar texts of a bucket stay apart, and rows are made for
+texts and blocks, not for pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +28,10 @@ from stackwise.llm.shared import join_facts, merged, saved
 from stackwise.llm.texts import IS_WORD, Texts, blocks, mix, signed
 
 SHINGLE = 5
-#: Documents of a bucket that all others are compared with at first; smaller buckets compare every pair.
-#: Each round doubles them up to the larger number, so that buckets of unlike texts take few rounds.
-LEADERS, MOST_LEADERS = 8, 256
+#: Buckets of up to so many texts form their pairs.
+FEW = 8
+#: Texts and bytes of text of a block, about.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 8 << 20
 BANDS, DRAWS = 16, 4
 #: A shingle is known by this many bits; its place in the table of frequencies by the upper ones.
 ID_BITS, CLASS_BITS = 44, 18
@@ -129,11 +131,11 @@ def _signatures(docs: DataFrame, rarity: Broadcast) -> DataFrame:
                 bands = mix(bands * np.uint64(3) + drawn[:, :, i])
             bands += np.arange(BANDS, dtype=np.uint64)
             some = np.bincount((keys >> np.uint64(ID_BITS)).astype(np.int64), minlength=len(texts)) > 0
-            columns = [*batch.select(["id", "digest"]).columns, *(signed(bands[:, i]) for i in range(BANDS))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", *(f"band{i}" for i in range(BANDS))]).filter(pa.array(some))
+            columns = [*batch.select(["id", "digest", "n_bytes"]).columns, *(signed(bands[:, i]) for i in range(BANDS))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "n_bytes", *(f"band{i}" for i in range(BANDS))]).filter(pa.array(some))
 
-    schema = [docs.schema["id"], T.StructField("digest", T.StringType()), *(T.StructField(f"band{i}", T.LongType()) for i in range(BANDS))]
-    return docs.select("id", F.md5("text").alias("digest"), "text").mapInArrow(sign, T.StructType(schema))
+    schema = [docs.schema["id"], T.StructField("digest", T.StringType()), T.StructField("n_bytes", T.LongType()), *(T.StructField(f"band{i}", T.LongType()) for i in range(BANDS))]
+    return docs.select("id", F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("n_bytes"), "text").mapInArrow(sign, T.StructType(schema))
 
 
 def _alike(pairs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
@@ -156,78 +158,125 @@ def _alike(pairs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
     return pairs.mapInArrow(verify, T.StructType([pairs.schema["id"], pairs.schema["leader"]]))
 
 
-def _hopeful(waiting: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
-    """Members of buckets that may have a partner there, with the weight of their shingles that no other waiting text has.
-
-    If two texts of weights a and b, u and v of them unshared, have something of
-    weight c in common, then c <= a - u and b >= c + v. A similarity c / (a + b - c)
-    of s or more thus needs u + s * v <= (1 - s) * a. Here v is the least of the bucket.
+def common_weights(of_text: np.ndarray, items: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
+    """For every two texts, the weight of the items that both have; no text has an item twice."""
+    _, column, holders = np.unique(items, return_inverse=True, return_counts=True)
+    common = np.zeros((n_texts, n_texts))
+    # items of few texts are added pair by pair
+    rare = np.flatnonzero((holders[column] > 1) & (holders[column] < 32))
+    rare = rare[np.argsort(column[rare], kind="stable")]
+    for apart in range(1, 31):
+        left, right = rare[:-apart], rare[apart:]
+        same = column[left] == column[right]
+        if not same.any():
+            break
+        at = of_text[left[same]] * n_texts + of_text[right[same]]
+        common += np.bincount(at, weights[left[same]], n_texts**2).reshape(n_texts, n_texts)
+    common += common.T
+    often = np.flatnonzero(holders[column] >= 32)
+    often = often[np.argsort(column[often], kind="stable")]
+    place = np.cumsum(np.diff(column[often], prepend=-1) != 0) - 1
+    for start in range(0, place[-1] + 1 if len(place) else 0, 2048):
+        part = slice(*np.searchsorted(place, (start, start + 2048)))
+        has, weighs = np.zeros((2, n_texts, 2048))
+        has[of_text[often[part]], place[part] - start] = 1
+        weighs[of_text[often[part]], place[part] - start] = weights[often[part]]
+        common += weighs @ has.T
+    return common
+
+
+def first_connected(alike: np.ndarray) -> np.ndarray:
+    """For each text the first one that it is connected with, itself if there is none before it."""
+    first = np.full(len(alike), -1)
+    for i in range(len(alike)):
+        if first[i] < 0:
+            reached = np.arange(len(alike)) == i
+            new = reached
+            while new.any():
+                new = alike[new].any(axis=0) & ~reached
+                reached = reached | new
+            first[reached] = i
+    return first
+
+
+def _connecting(blocks_of: DataFrame, texts: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """Links (id, leader) that connect all similar texts of each block; ``blocks_of`` has bucket, block and id."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        parts, n = [], 0
+        for _, some in blocks(table.combine_chunks().to_batches(), "text"):
+            keys, counts = shingles(some)
+            # the k-th occurrence of a shingle is an item of its own, so that what two texts share is a plain sum
+            turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            keys = np.repeat(keys, counts)
+            items = mix((keys & _ID_MASK) + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            parts.append(((keys >> np.uint64(ID_BITS)).astype(np.int64) + n, items, rarity.value[_class(keys)].astype(np.float64)))
+            n += len(some)
+        of_text, items, weights = (np.concatenate(x) for x in zip(*parts))
+        total = np.bincount(of_text, weights, n)
+        common = common_weights(of_text, items, weights, n)
+        alike = common >= similarity * (total[:, None] + total - common) - 1e-9
+        first = first_connected(alike | alike.T)
+        linked = np.flatnonzero(first != np.arange(n))
+        ids = table.column("id")
+        return pa.table({"id": ids.take(pa.array(linked)), "leader": ids.take(pa.array(first[linked]))})
+
+    kind = texts.schema["id"].dataType
+    schema = T.StructType([T.StructField("id", kind), T.StructField("leader", kind)])
+    return blocks_of.join(texts, "id").groupBy("bucket", "block").applyInArrow(compare, schema)
+
+
+def _n_blocks(n: Column, n_bytes: Column) -> Column:
+    return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(n_bytes / BLOCK_BYTES))
+
+
+def _across(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks in which all members of a bucket meet that ``links`` do not connect yet.
+
+    In a bucket only texts outside its largest class need to meet the others.
+    Buckets with the same largest class mostly hold the same texts and are taken together.
     """
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in blocks(batches, "text"):
-            keys, counts = shingles(texts)
-            weights = counts * rarity.value[_class(keys)].astype(np.float64)
-            of_text = (keys >> np.uint64(ID_BITS)).astype(np.int64)
-            total = np.bincount(of_text, weights, len(texts))[of_text]
-            columns = [batch.column("id").take(pa.array(of_text)), signed(keys & _ID_MASK), pa.array(weights), pa.array(total)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "shingle", "weight", "total"])
-
-    schema = T.StructType([texts.schema["id"], T.StructField("shingle", T.LongType()), T.StructField("weight", T.DoubleType()), T.StructField("total", T.DoubleType())])
-    weighed = texts.join(waiting.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(weigh, schema)
-    # one row per text and shingle, so a count of 1 means that one text has it
-    alone = weighed.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("id", "weight", "total"))).filter("n = 1")
-    unshared = alone.groupBy("id").agg(F.sum("weight").alias("unshared"), F.min("total").alias("total"))
-    members = saved(waiting.join(unshared, "id", "left").fillna(0.0, ["unshared"]), "waiting-members")
-    least = saved(members.groupBy("bucket").agg(F.min("unshared").alias("least"), F.count("*").alias("n")).filter("n > 1"), "least-unshared")
-    hopeless = F.col("unshared") + similarity * F.col("least") > (1 - similarity) * F.col("total") + 1e-6
-    return join_facts(members, least, "bucket", "n").filter(~F.coalesce(hopeless, F.lit(False))).select("bucket", "id", "unshared")
-
-
-def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame | None:
-    """Pairs (id, leader) of similar texts that connect every bucket's similar members."""
-    # Texts with little of their own lead first, as they are like the most others. At first that is not known:
-    # then leaders are drawn by bucket, so that a document meets others in each.
-    in_turn = Window.partitionBy("bucket").orderBy("unshared", F.xxhash64("bucket", "id"), "id")
-
-    def leaders(rows: DataFrame, most: int) -> DataFrame:
-        first = rows.withColumn("turn", F.row_number().over(in_turn)).filter(F.col("turn") <= most)
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-        return saved(first.groupBy("bucket").agg(F.collect_list("id").alias("leaders")).join(sizes, "bucket"), "bucket-leaders")
-
-    most = LEADERS
-    chosen = leaders(buckets.withColumn("unshared", F.lit(0.0)), most)
-    still_open = saved(join_facts(buckets, chosen, "bucket", "n").select("bucket", "id"), "shared-buckets")
-    texts = saved(docs.select("id", "text").join(still_open.select("id").distinct(), "id", "left_semi"), "bucket-texts")
-    large = join_facts(still_open, chosen.select("bucket", "n"), "bucket", "n").filter(F.col("n") > LEADERS).drop("n")
-    large = saved(large, "large-buckets")
+    classes = connected(links)
+    named = members.join(classes, "id", "left").select("bucket", "id", "n_bytes", F.coalesce("class_id", "id").alias("class_id"))
+    named = saved(named, "bucket-classes")
+    sizes = named.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+    largest = saved(sizes.groupBy("bucket").agg(F.max_by("class_id", "n").alias("largest"), F.sum("n").alias("n")), "largest-classes")
+    pooled = join_facts(named, largest, "bucket", "n").select("largest", "id", "class_id", "n_bytes").distinct()
+    pooled = saved(pooled.withColumn("outside", F.col("class_id") != F.col("largest")), "pooled-buckets")
+    outside = F.when(F.col("outside"), F.col("n_bytes"))
+    pools = pooled.groupBy("largest").agg(
+        F.count("*").alias("n"), _n_blocks(F.count("*"), F.sum("n_bytes")).alias("rows"), _n_blocks(F.count(outside), F.sum(outside)).alias("columns")
+    )
+    pools = saved(pools.filter("columns > 0"), "pools")
+    dealt = join_facts(pooled, pools, "largest", "n")
+    dealt = dealt.withColumn("row", F.pmod(F.xxhash64("id"), "rows")).withColumn("column", F.pmod(F.xxhash64("id", F.lit("column")), "columns"))
+    every = dealt.withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda row: row != F.col("row"))
+    visiting = dealt.filter("outside").withColumn("row", F.explode(others))
+    return every.unionByName(visiting).select(F.col("largest").alias("bucket"), (F.col("row") * F.col("columns") + F.col("column")).alias("block"), "id")
+
+
+def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: float) -> DataFrame:
+    """Pairs (id, leader) that connect all similar texts of every bucket."""
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("all_bytes")).filter("n > 1")
+    members = saved(join_facts(buckets, saved(sizes, "bucket-sizes"), "bucket", "n"), "bucket-members")
+    texts = saved(docs.select("id", "text").join(members.select("id").distinct(), "id", "left_semi"), "bucket-texts")
+
+    together = members.filter(F.col("n") <= FEW).groupBy("bucket").agg(F.collect_set("id").alias("ids"))
+    pairs = together.select("ids", F.explode("ids").alias("leader"))
+    pairs = pairs.select(F.explode(F.filter("ids", lambda other: other > F.col("leader"))).alias("id"), "leader").distinct()
+    leading = texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
+    compared = pairs.join(texts, "id").join(leading, "leader").select("id", "leader", "text", "leader_text")
+    links = saved(_alike(compared, rarity, similarity), "similar-pairs")
+
+    large = members.filter(F.col("n") > FEW).withColumn("n_blocks", _n_blocks(F.col("n"), F.col("all_bytes")))
+    # dealt anew in each bucket, so that a text meets others each time
+    large = saved(large.withColumn("block", F.pmod(F.xxhash64("bucket", "id"), "n_blocks")), "large-buckets")
     if not large.isEmpty():
-        small = still_open.join(chosen.filter(F.col("n") <= LEADERS), "bucket", "left_semi")
-        hopeful = _hopeful(large, texts, rarity, similarity).select("bucket", "id")
-        still_open = saved(small.unionByName(hopeful), "open-buckets")
-        chosen = leaders(still_open.withColumn("unshared", F.lit(0.0)), most)
-    links = None
-    while not chosen.isEmpty():
-        members = join_facts(still_open.select("bucket", "id"), chosen, "bucket", "n").withColumn("leads", F.array_contains("leaders", F.col("id")))
-        members = members.select("bucket", "id", "leads", F.explode("leaders").alias("leader"))
-        # two leaders meet once
-        members = saved(members.filter("id > leader OR (id < leader AND NOT leads)"), "bucket-members")
-        pairs = members.select("id", "leader").distinct()
-        # a leader of many documents is copied, so that no task compares more than a few thousand with it
-        copies = members.groupBy("leader").agg(F.ceil(F.count("*") / 2000).alias("copies"))
-        copies = saved(copies, "leader-copies")
-        leading = texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text")).join(copies, "leader")
-        leading = leading.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
-        counted = join_facts(pairs, copies, "leader", "copies").withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
-        compared = counted.join(texts, "id").join(leading, ["leader", "copy"]).select("id", "leader", "text", "leader_text")
-        found = saved(_alike(compared, rarity, similarity), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        settled = members.join(found, ["id", "leader"], "left_semi").select("bucket", "id")
-        waiting = members.filter("NOT leads").select("bucket", "id").distinct()
-        waiting = saved(waiting.join(settled, ["bucket", "id"], "left_anti"), "waiting")
-        still_open = saved(_hopeful(waiting, texts, rarity, similarity), "open-buckets")
-        most = min(2 * most, MOST_LEADERS)
-        chosen = leaders(still_open, most)
+        links = links.unionByName(saved(_connecting(large.select("bucket", "block", "id"), texts, rarity, similarity), "block-links"))
+    cut = large.filter("n_blocks > 1")
+    if not cut.isEmpty():
+        links = links.unionByName(saved(_connecting(_across(cut, links), texts, rarity, similarity), "links-across"))
     return links
 
 
@@ -264,15 +313,11 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rarity = _rarity(texts)
     signatures = saved(_signatures(texts, rarity), "signatures")
     bands = [F.max(f"band{i}").alias(f"band{i}") for i in range(BANDS)]
-    distinct = saved(signatures.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n_equal"), *bands), "distinct-texts")
-    buckets = distinct.select(F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("bucket"), F.col("first").alias("id"))
-    links = _links(buckets, texts, rarity, similarity)
-    named = distinct.select("digest", "first", "n_equal")
-    if links is None:
-        facts = named.filter("n_equal > 1").withColumn("class_id", F.col("first"))
-    else:
-        classes = connected(links).withColumnRenamed("id", "first")
-        facts = named.join(classes, "first", "left").filter("n_equal > 1 OR class_id IS NOT NULL").withColumn("class_id", F.coalesce("class_id", "first"))
+    distinct = saved(signatures.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n_equal"), F.max("n_bytes").alias("n_bytes"), *bands), "distinct-texts")
+    buckets = distinct.select(F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("bucket"), F.col("first").alias("id"), "n_bytes")
+    classes = connected(_links(buckets, texts, rarity, similarity)).withColumnRenamed("id", "first")
+    facts = distinct.select("digest", "first", "n_equal").join(classes, "first", "left").filter("n_equal > 1 OR class_id IS NOT NULL")
+    facts = facts.withColumn("class_id", F.coalesce("class_id", "first"))
     facts = saved(facts.drop("first"), "text-classes")
     members = join_facts(signatures.select("id", "digest").withColumn("key", F.xxhash64("digest")), facts.withColumn("key", F.xxhash64("digest")).withColumnRenamed("digest", "of"), "key", "n_equal")
     return members.filter("digest = of").groupBy("id").agg(F.min("class_id").alias("class_id")).withColumnRenamed("id", id_col)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stackwise.llm import near_duplicates
 from stackwise.llm import toxicity as tox
 from stackwise.llm.decontaminate import decontaminate
 from stackwise.llm.language_model import score_texts
@@ -181,3 +182,19 @@ def test_near_copies_of_one_text_are_linked_as_all_pairs_are(spark):
     never = {i for i in sets if not any(alike(sets[i], sets[j], 0.76) for j in sets if j != i)}
     assert len(sure) > 10 and len(never) > 30
     assert {got.get(i) for i in sure} == {0} and not never & set(got)
+
+
+@pytest.mark.parametrize("block_texts", [1024, 64])
+def test_copies_that_are_only_like_their_original_join_it(spark, monkeypatch, block_texts):
+    """1,000 made-up copies of one text, each with five other words changed: like the original, not like each other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
+    base, rows = _text("original", 300).split(), []
+    for i in range(1001):
+        words = list(base)
+        for k in random.Random(i).sample(range(300), 5) if i else ():
+            words[k] = f"new{i}x{k}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(text.split()[k : k + 5]) for k in range(296)} for _, text in rows]
+    assert all(len(s & sets[0]) >= 0.8 * len(s | sets[0]) for s in sets)
+    got = {r["doc_id"]: r["class_id"] for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict.fromkeys(range(1001), 0)
