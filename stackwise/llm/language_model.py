@@ -3,8 +3,9 @@
 A latent state (in practice a language or a register) moves from token to token
 and emits word classes: each frequent word is a class of its own, all others
 share classes by their last letters. Within its class a word is as likely as
-its count says. Baum-Welch training runs over all training texts once, in
-growing portions with an update after each; every task returns expected counts
+its count says. Baum-Welch training runs over the training texts in growing
+portions with an update after each, and at last over all of them, so that every
+text counts in the final model; every task returns expected counts
 of a fixed size, which are added up in a tree. The likelihood of a text is
 exact: the forward recursion runs over all its tokens, in stretches whose
 transition products are then chained.
@@ -34,7 +35,7 @@ STRETCH = 128
 #: The end of a text counts as a token.
 END = np.uint64(0x5EED0E0D5EED0E0D)
 #: Sixteenths of the training texts for each update.
-PORTIONS = ((0, 1), (1, 2), (2, 4), (4, 8), (8, 16))
+PORTIONS = ((0, 1), (1, 2), (2, 4), (4, 8), (8, 16), (0, 16))
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,7 +204,7 @@ def log_likelihoods(model: Markov, classes: np.ndarray, lengths: np.ndarray) ->
 
 
 def train(texts: DataFrame, words: Words) -> Markov:
-    """Baum-Welch training over ``texts`` (columns id, text), each text once."""
+    """Baum-Welch training over ``texts`` (columns id, text): once in portions, then once over all."""
     context = texts.sparkSession.sparkContext
     known = context.broadcast(words)
     model = Markov.first(words.class_mass)
