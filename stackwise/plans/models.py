@@ -153,6 +153,16 @@ def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(spark, data_dir).filter(F.col("split") == "test")
 
 
+def metrics_by_fault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the boosted model on its test rows per fault type."""
+    try:
+        model, _ = trained_models(spark, data_dir)["boosted"]
+    except tr.NoTrainingData:
+        return _empty(spark, "model string, fault_type string, n_rows bigint, precision double, recall double, f1 double")
+    scored = model.score(_test_rows(spark, data_dir))
+    return sp.by_fault(scored.withColumns({"model": F.lit("boosted"), "pred": F.col("predicted")}))
+
+
 def noise_robustness(spark: SparkSession, data_dir: str, levels=NOISE_LEVELS) -> DataFrame:
     """F1 of the fixed boosted model on test rows with seeded additive noise per level
     (level 0 = clean rows); all levels are scored in one pass."""

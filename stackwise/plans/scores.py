@@ -140,10 +140,9 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.roc_curve(scored_rows(spark, data_dir), ["model"])
 
 
-def metrics_by_fault(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
-    """Precision, recall and F1 per (model, fault type), skipping 'none' and small groups."""
-    scored = scored_rows(spark, data_dir).filter(F.col("fault_type") != "none")
-    counts = scored.groupBy("model", "fault_type").agg(
+def by_fault(scored: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Precision, recall and F1 of ``pred`` per (model, fault type), skipping 'none' and small groups."""
+    counts = scored.filter(F.col("fault_type") != "none").groupBy("model", "fault_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if((F.col("y") == 0) & (F.col("pred") == 0)).alias("tn"),
         F.count_if((F.col("y") == 0) & (F.col("pred") == 1)).alias("fp"),
@@ -153,6 +152,11 @@ def metrics_by_fault(spark: SparkSession, data_dir: str, min_rows: int = 10) ->
     return mo.with_prf(counts).select("model", "fault_type", "n_rows", "precision", "recall", "f1")
 
 
+def metrics_by_fault(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
+    """Metrics of the external scores per (model, fault type)."""
+    return by_fault(scored_rows(spark, data_dir), min_rows)
+
+
 def credibility_report(spark: SparkSession, data_dir: str, model: str = "boosted", auc_limit: float = 0.95) -> DataFrame:
     """Pass/fail data checks: future leakage, class balance, leaking features, suspicious AUC."""
     heuristic = lo.label_heuristic_ttf(frames(spark, data_dir))

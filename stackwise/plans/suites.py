@@ -49,12 +49,12 @@ def validate_fault_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def run_experiment_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features once, then multi-horizon training, baseline comparison, feature
-    importance and per-fault metrics of the external scores."""
+    importance and per-fault metrics of the trained model."""
     jobs = {
         "class_balance": fp.class_balance,
         "multi_horizon": mp.multi_horizon,
         "compare_baselines": mp.compare_baselines,
         "top_features": mp.top_features,
-        "metrics_by_fault": sp.metrics_by_fault,
+        "metrics_by_fault": mp.metrics_by_fault,
     }
     return _run_all(spark, data_dir, jobs, out_dir or work_path(spark, "experiments"))
