@@ -17,36 +17,48 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = "size int, ids binary, vectors binary"
+BLOCK = "group int, size int, ids binary, vectors binary"
 
 
 def _pack(block_rows: int):
-    """Turn rows of ids and whole-number vectors into blocks, one vector length in each."""
+    """Turn rows of groups, ids and whole-number vectors into blocks, one group and vector length in each."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        held: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray]]] = {}
 
-        def block(size: int) -> pa.RecordBatch:
-            ids, vectors = (np.concatenate(x) for x in zip(*held.pop(size)))
-            columns = [pa.array([size], pa.int32()), pa.array([ids.tobytes()], pa.binary()), pa.array([vectors.tobytes()], pa.binary())]
-            return pa.RecordBatch.from_arrays(columns, ["size", "ids", "vectors"])
+        def block(key: tuple[int, int]) -> pa.RecordBatch:
+            ids, vectors = (np.concatenate(x) for x in zip(*held.pop(key)))
+            columns = [*(pa.array([x], pa.int32()) for x in key), pa.array([ids.tobytes()], pa.binary()), pa.array([vectors.tobytes()], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["group", "size", "ids", "vectors"])
 
         for batch in batches:
-            sizes = batch.column("vector").value_lengths().to_numpy()
-            for size in np.unique(sizes).tolist():
-                rows = batch.filter(pa.array(sizes == size))
+            groups, sizes = batch.column("group").to_numpy(), batch.column("vector").value_lengths().to_numpy()
+            for key in np.unique(np.stack((groups, sizes), axis=1), axis=0).tolist():
+                group, size = key = tuple(key)
+                rows = batch.filter(pa.array((groups == group) & (sizes == size)))
                 vectors = rows.column("vector").flatten().to_numpy().reshape(-1, size)
                 for start in range(0, len(vectors), block_rows):
                     part = slice(start, start + block_rows)
-                    held.setdefault(size, []).append((rows.column("id").to_numpy()[part], vectors[part]))
-                    if sum(len(ids) for ids, _ in held[size]) >= block_rows:
-                        yield block(size)
-        for size in list(held):
-            yield block(size)
+                    held.setdefault(key, []).append((rows.column("id").to_numpy()[part], vectors[part]))
+                    if sum(len(ids) for ids, _ in held[key]) >= block_rows:
+                        yield block(key)
+        for key in list(held):
+            yield block(key)
 
     return pack
 
 
+def query_blocks(queries: DataFrame, n_groups: int) -> DataFrame:
+    """Blocks of queries (id, vector), one query for each id.
+
+    The id alone decides the group, so a task that runs again, with its rows in
+    another order, sends every query to the same group as before.
+    """
+    single = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    grouped = single.select(F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int").alias("group"), "id", "vector")
+    return grouped.repartition(n_groups, "group").mapInArrow(_pack(1024), BLOCK)
+
+
 def _unpacked(table: pa.Table, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Ids and vectors (as doubles, which hold the products exactly up to 2**53) of each block."""
     return [
@@ -97,14 +109,13 @@ def search(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_
     rows = vectors.filter(F.col(id_col).isNotNull() & finite & (F.size(vector_col) > 0))
     rows = rows.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"), is_query.alias("asks"))
     n_queries = rows.filter("asks").count()
-    asking = rows.filter("asks").dropDuplicates(["id"]).select("id", "vector").repartition(max(1, n_queries // 1024), "id")
     n_ranges = max(1, rows.count() // (block_rows * range_blocks))
     n_groups = max(1, n_queries // 1024)
 
     number = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n))
-    questions = asking.mapInArrow(_pack(1024), BLOCK).withColumn("group", number(n_groups))
-    questions = questions.withColumn("range", F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1)))).withColumn("group", F.col("group"))
-    answers = rows.select("id", "vector").mapInArrow(_pack(block_rows), BLOCK).withColumn("range", number(n_ranges))
+    questions = query_blocks(rows.filter("asks").select("id", "vector"), n_groups)
+    questions = questions.withColumn("range", F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1))))
+    answers = rows.select(F.lit(0).alias("group"), "id", "vector").mapInArrow(_pack(block_rows), BLOCK).withColumn("range", number(n_ranges))
     answers = answers.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
 
     def compare(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
