@@ -65,10 +65,10 @@ def judge_urls(
     ``rules`` are (verdict, host, path): a rule covers its host and all hosts
     below it where the path starts with the rule's path; the longest decides.
     Other addresses are blocked by one strict term or by more than ``max_soft``
-    different soft terms. Returns the id with ``host`` (A-Z in lower case),
+    different soft terms, wherever these stand in the address. Returns the id with ``host`` (A-Z in lower case),
     ``path``, ``rule`` (null where none fits), ``verdict``, ``n_strict`` and
-    ``n_soft``. A null address, or one without "://", has an empty host and
-    path and is allowed. Repeated rows are judged one by one.
+    ``n_soft``. A null address has an empty host and path and is
+    allowed; one without "://" has them empty too and is judged by its terms. Repeated rows are judged one by one.
     """
     by_host: dict[str, dict[str, str]] = {}
     for verdict, host, path in rules:
@@ -79,9 +79,9 @@ def judge_urls(
         terms = term_automaton(strict, soft)
         for batch in batches:
             rows = []
-            for host, path in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist()):
+            for host, path, url in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "url"))):
                 rule, verdict = matching_rule(by_host, host, path)
-                n_strict, n_soft = map(len, term_hits(terms, host + path.lower()))
+                n_strict, n_soft = map(len, term_hits(terms, url.lower()))
                 verdict = verdict or ("block" if n_strict or n_soft > max_soft else "allow")
                 rows.append((host, path, rule, verdict, n_strict, n_soft))
             columns = list(zip(*rows)) or [()] * len(added)
@@ -91,6 +91,6 @@ def judge_urls(
     after = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"(?s)^.*?://([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"(?s)^.*?://([^/?#]*)([^?#]*)", 2)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    parts = pages.select(F.col(id_col).alias("id"), F.translate(after, upper, lower).alias("host"), path.alias("path"))
+    parts = pages.select(F.col(id_col).alias("id"), F.translate(after, upper, lower).alias("host"), path.alias("path"), F.coalesce(F.col(url_col), F.lit("")).alias("url"))
     kind = pages.schema[id_col].dataType.simpleString()
     return parts.mapInArrow(judge, f"`{id_col}` {kind}, host string, path string, rule string, verdict string, n_strict long, n_soft long")
