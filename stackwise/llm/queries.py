@@ -6,6 +6,8 @@ what a reader needs to follow the outcome; the operators return the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from stackwise.llm.language_model import score_texts
 from stackwise.llm.license_scan import scan_licenses
 from stackwise.llm.mixing import mix_sources
 from stackwise.llm.near_duplicates import group_near_duplicates
+from stackwise.llm.packing import pack_texts
 from stackwise.llm.repeated_passages import remove_repeated_passages
+from stackwise.llm.target_resampling import resample
 from stackwise.llm.url_filter import judge_urls
 from stackwise.llm.vector_search import search
 
@@ -105,3 +109,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's text is, by models that learned from six sevenths of the documents."""
     scores = score_texts(table(spark, data_dir, "documents", "doc_id", "text"), ~held_out("doc_id", 7))
     return scores.withColumn("held_out", held_out("doc_id", 7)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2,048 tokens."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        packed = pack_texts(table(spark, data_dir, "documents", "doc_id", "text"), ranks.read())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for their likeness to the benchmark texts."""
+    return resample(table(spark, data_dir, "documents", "doc_id", "text"), table(spark, data_dir, "benchmark"))
