@@ -17,20 +17,27 @@ from stackwise.schemas import (
     ENVELOPE_PAYLOAD_SCHEMA,
     MESSAGE_PAYLOAD_SCHEMA,
     PLANT_DEVICE,
+    TYPED_MESSAGE_SCHEMA,
 )
 
 _OBJECT = T.MapType(T.StringType(), T.StringType())
 TOPIC_ROOT = "electrolyser"
 
 
-def json_object(payload: Column) -> Column:
-    """The payload as a string map when it is one JSON object and nothing more, else NULL.
+def sole_value(payload: Column, kind: T.DataType) -> Column:
+    """The payload as ``kind`` when it is one JSON value and nothing more, else NULL.
 
     The parser stops at the end of the first value. Read as the only element of
-    an array, a payload with more text behind its object does not parse.
+    a list that another list follows, a payload with more text around its value
+    does not parse, or gives more elements.
     """
-    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(_OBJECT))
-    return F.when(payload.rlike(r"\}\s*$") & (F.size(elements) == 1), F.get(elements, 0))
+    lists = F.from_json(F.concat(F.lit("[["), payload, F.lit("],[]]")), T.ArrayType(T.ArrayType(kind)))
+    return F.when((F.size(lists) == 2) & (F.size(F.get(lists, 0)) == 1), F.get(F.get(lists, 0), 0))
+
+
+def json_object(payload: Column) -> Column:
+    """The payload as a string map when it is one JSON object and nothing more, else NULL."""
+    return sole_value(payload, _OBJECT)
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -88,50 +95,56 @@ def decode_messages(broker_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded, rejects
 
 
+def _text(name: str) -> Column:
+    """A field of the parsed message if it holds JSON text, else NULL."""
+    return F.when(F.schema_of_variant(f"_typed.{name}") == "STRING", F.try_variant_get(f"_typed.{name}", "$", "string"))
+
+
+def device_messages(broker_log: DataFrame) -> DataFrame:
+    """Readings and status messages, with one parse of each payload.
+
+    Both are JSON objects with text el and numeric timestamp. A reading
+    (``is_reading``) also has text sensor and numeric value and sequence_id; a
+    status message has text status. A value NaN counts as a number, and reads as
+    NULL; text such as "NaN" or "5" does not.
+
+    Columns: received_at, topic, el, sensor, cell, unit, timestamp (epoch
+    seconds), ts (event time), value, sequence_id, status, reason, is_reading.
+    """
+    parsed = sole_value(F.col("payload"), TYPED_MESSAGE_SCHEMA)
+    # the one-row generators keep filters from being pushed below the parse, which would repeat it
+    typed = broker_log.select("*", F.inline(F.array(F.struct(parsed.alias("_typed")))))
+    number = F.schema_of_variant("_typed.value") != "STRING"
+    fields = F.struct(
+        _text("el").alias("el"), _text("sensor").alias("sensor"), "_typed.cell", "_typed.unit", "_typed.timestamp",
+        F.when(number, F.try_variant_get("_typed.value", "$", "double")).alias("_number"), "_typed.sequence_id",
+        _text("status").alias("status"), "_typed.reason",
+    )
+    is_reading = F.col("sensor").isNotNull() & F.col("_number").isNotNull() & F.col("sequence_id").isNotNull()
+    rows = typed.select("received_at", "topic", F.inline(F.array(fields))).withColumn("is_reading", is_reading)
+    # the text "NaN" is read as a number too, and no time is infinite
+    timed = F.abs("timestamp") < float("inf")
+    return rows.filter(F.col("el").isNotNull() & timed & (F.col("is_reading") | F.col("status").isNotNull())).select(
+        "received_at", "topic", "el", "sensor", "cell", "unit", "timestamp", epoch_to_timestamp(F.col("timestamp")).alias("ts"),
+        nan_to_null(F.col("_number")).alias("value"), "sequence_id", "status", "reason", "is_reading",
+    )
+
+
 def readings(broker_log: DataFrame) -> DataFrame:
-    """Sensor readings: JSON objects with text el and sensor and numeric
-    timestamp, value and sequence_id (a NaN value counts, and reads as NULL).
+    """Sensor readings of :func:`device_messages`.
 
     Columns: received_at, topic, el, sensor, cell, unit, timestamp (epoch
     seconds), ts (event time), value, sequence_id.
     """
-    parsed = with_parsed(broker_log, need_object=False)
-    m = F.col("_msg")
-    ok = (
-        m["el"].isNotNull()
-        & m["sensor"].isNotNull()
-        & m["timestamp"].isNotNull()
-        & m["value"].isNotNull()
-        & m["sequence_id"].isNotNull()
-    )
-    return parsed.filter(ok).select(
-        "received_at",
-        "topic",
-        m["el"].alias("el"),
-        m["sensor"].alias("sensor"),
-        m["cell"].alias("cell"),
-        m["unit"].alias("unit"),
-        m["timestamp"].alias("timestamp"),
-        epoch_to_timestamp(m["timestamp"]).alias("ts"),
-        nan_to_null(m["value"]).alias("value"),
-        m["sequence_id"].alias("sequence_id"),
+    return device_messages(broker_log).filter("is_reading").select(
+        "received_at", "topic", "el", "sensor", "cell", "unit", "timestamp", "ts", "value", "sequence_id"
     )
 
 
 def status_events(broker_log: DataFrame) -> DataFrame:
-    """Status messages: JSON objects with a status, text el and numeric timestamp."""
-    parsed = with_parsed(broker_log, need_object=False)
-    m = F.col("_msg")
-    ok = m["status"].isNotNull() & m["el"].isNotNull() & m["timestamp"].isNotNull()
-    return parsed.filter(ok).select(
-        "received_at",
-        "topic",
-        m["el"].alias("el"),
-        m["timestamp"].alias("timestamp"),
-        epoch_to_timestamp(m["timestamp"]).alias("ts"),
-        m["status"].alias("status"),
-        m["reason"].alias("reason"),
-        m["sequence_id"].alias("sequence_id"),
+    """Status messages of :func:`device_messages`."""
+    return device_messages(broker_log).filter("status IS NOT NULL").select(
+        "received_at", "topic", "el", "timestamp", "ts", "status", "reason", "sequence_id"
     )
 
 

@@ -183,10 +183,8 @@ def window_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and status messages of devices (not the plant), with plant and event time."""
-    log = telemetry(spark, data_dir)
-    r = mo.readings(log).select("el", "ts", "topic")
-    s = mo.status_events(log).select("el", "ts", "topic")
-    return r.unionByName(s).filter(F.col("el") != PLANT_DEVICE).withColumn("plant", mo.topic_plant(F.col("topic")))
+    events = mo.device_messages(telemetry(spark, data_dir)).filter(F.col("el") != PLANT_DEVICE)
+    return events.select("el", "ts", "topic", mo.topic_plant(F.col("topic")).alias("plant"))
 
 
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

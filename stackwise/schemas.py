@@ -85,6 +85,14 @@ MESSAGE_PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
+# The same message where the JSON type of a field decides whether it counts.
+TYPED_MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField(f.name, T.VariantType() if f.name in ("el", "sensor", "value", "status") else f.dataType)
+        for f in MESSAGE_PAYLOAD_SCHEMA
+    ]
+)
+
 BROKER_LOG_SCHEMA = T.StructType(
     [
         T.StructField("received_at", T.TimestampType()),

@@ -173,3 +173,24 @@ def test_validate_envelopes_lists_missing_and_mistyped_fields(spark):
     assert out[4]["errors"] == ["payload"] and out[4]["site_id"] is None
     assert out[5]["errors"] == ["site_id", "metrics.value", "metrics.unit"] and out[5]["site_id"] is None
     assert out[6]["errors"] == ["payload"]
+
+
+def test_readings_need_the_right_json_types(spark):
+    """Messages made up for the test; only the first two are readings."""
+    message = '{"el": %s, "sensor": %s, "timestamp": %s, "value": %s, "sequence_id": %s}'
+    payloads = [
+        message % ('"a"', '"s"', 1.5, 2.1, 3),
+        " " + message % ('"a"', '"s"', 1.5, "NaN", 3) + "\n",
+        message % (5, '"s"', 1.5, 2, 3),
+        message % ('"a"', '{"x": 1}', 1.5, 2, 3),
+        message % ('"a"', '"s"', 1.5, '"NaN"', 3),
+        message % ('"a"', '"s"', '"NaN"', 2, 3),
+        message % ('"a"', '"s"', 1.5, 2, '"3"'),
+        message % ('"a"', '"s"', 1.5, 2, 3) + " more",
+        message % ('"a"', '"s"', 1.5, 2, 3) + "] }",
+        message % ('"a"', '"s"', 1.5, 2, 3) + "," + message % ('"a"', '"s"', 1.5, 2, 3),
+        (message % ('"a"', '"s"', 1.5, 2, 3))[:-1],
+        None,
+    ]
+    log = spark.createDataFrame([(p,) for p in payloads], "payload string").selectExpr("current_timestamp() AS received_at", "'t' AS topic", "payload")
+    assert sorted(((r["value"], r["ts"].timestamp()) for r in mo.readings(log).collect()), key=str) == [(2.1, 1.5), (None, 1.5)]
