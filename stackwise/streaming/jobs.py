@@ -9,18 +9,16 @@ duplicates.
 Sinks:
 
 * append-only tables (stored points, window history, fault firings, deduped
-  readings) are Parquet file sinks, exactly-once through the checkpoint;
-* keyed state tables (latest value per topic, device snapshot, trip latch,
-  active faults) are rewritten per micro-batch into a new
-  ``epoch=<n>`` folder with ``foreachBatch``; a replayed epoch finds its folder
-  complete and skips it, and :func:`read_state` reads the newest complete one.
-  These tables hold one row per key (topic, device, device and fault), so
-  their size follows the number of sensors, not time.
+  readings, silences) are Parquet file sinks, exactly-once through the checkpoint;
+* keyed tables (latest value per topic, device snapshot, trip latch, active
+  faults, trip forecasts) keep their running state in Spark's state store. Each
+  micro-batch writes only the keys that it changed
+  (:class:`stackwise.streaming.keyed.KeyedTable`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,9 +27,13 @@ from stackwise.operators import live
 from stackwise.operators import messages as mo
 from stackwise.operators import signatures as sig
 from stackwise.schemas import PLANT_DEVICE
+from stackwise.streaming.keyed import KeyedTable
+from stackwise.streaming.state import FAULT_SCHEMA, SILENCE_SCHEMA, FaultSwitch, Silences
 
 WATERMARK = "10 minutes"
 READING_KEY = ["el", "sensor", "timestamp", "sequence_id"]
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 BROKER_LOG_FILE_SCHEMA = T.StructType(
     [
@@ -124,216 +126,140 @@ def window_history(log: DataFrame, sink: str, checkpoint: str, trigger=None, del
     return _start(live.window_history(kept_readings(log, delay)), "window_history", checkpoint, "append", sink, None, trigger)
 
 
-def live_fault_detection(log: DataFrame, sink: str, checkpoint: str, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
-    """Signature rules per device window, appended as firings when a window closes.
+def silences(log: DataFrame, gap_seconds: float = live.GAP_SECONDS, delay: str = WATERMARK) -> DataFrame:
+    """Gaps between neighbouring messages of a device, each once the watermark has passed its end."""
+    events = mo.device_messages(log).filter(F.col("el") != PLANT_DEVICE).withWatermark("ts", delay)
+    rows = events.select("el", mo.topic_plant(F.col("topic")).alias("plant"), F.unix_micros("ts").alias("time"), "ts")
+    found = rows.groupBy("el").transformWithStateInPandas(Silences(int(gap_seconds * 1_000_000)), SILENCE_SCHEMA, "append", "eventTime")
+    return found.select("el", "plant", F.timestamp_micros("gap_start").alias("gap_start"), F.timestamp_micros("gap_end").alias("gap_end"))
 
-    The silence rule needs the next message after a gap and is left to the
-    batch form (:func:`stackwise.plans.live.telemetry_gaps`).
-    """
-    fired = sig.fire_rules(sig.window_inputs(kept_readings(log, delay)))
-    return _start(fired, "live_fault_detection", checkpoint, "append", sink, None, trigger)
-
-
-def telemetry_silences(log: DataFrame, sink: str, checkpoint: str, gap: str = "4 seconds", trigger=None, delay: str = WATERMARK) -> StreamingQuery:
-    """Activity sessions per device: a session closes after ``gap`` without any
-    message, and its ``last_message`` is where a silence began. Sessions are
-    appended once the watermark passes their end (the gap's own end is the next
-    session's start, joined later in batch by :func:`stackwise.plans.live.telemetry_gaps`)."""
-    rows = mo.readings(log).select("el", "ts").unionByName(mo.status_events(log).select("el", "ts"))
-    sessions = (
-        rows.filter(F.col("el") != PLANT_DEVICE)
-        .withWatermark("ts", delay)
-        .groupBy("el", F.session_window("ts", gap).alias("s"))
-        .agg(F.min("ts").alias("first_message"), F.max("ts").alias("last_message"), F.count(F.lit(1)).alias("n"))
-        .select("el", "first_message", "last_message", "n")
-    )
-    return _start(sessions, "telemetry_silences", checkpoint, "append", sink, None, trigger)
 
+def _start_with_state(df: DataFrame, *args, **kwargs) -> StreamingQuery:
+    """Start a query whose state needs the RocksDB store; other queries keep the session's setting."""
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _start(df, *args, **kwargs)
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
-# ---------------------------------------------------------------- keyed state tables
 
+def live_fault_detection(log: DataFrame, sink: str, checkpoint: str, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
+    """Signature rules per device window, appended as firings when a window closes.
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    ``telemetry_dropout`` fires in the window of the first message after a silence.
+    """
+    fired = sig.fire_rules(sig.window_inputs(kept_readings(log, delay)))
+    dropout = sig.dropout_windows(silences(log, delay=delay))
+    return _start_with_state(fired.unionByName(dropout), "live_fault_detection", checkpoint, "append", sink, None, trigger)
 
 
-def _epoch_path(base: str, epoch: int) -> str:
-    return f"{base.rstrip('/')}/epoch={epoch:012d}"
+def telemetry_gaps(log: DataFrame, sink: str, checkpoint: str, gap_seconds: float = live.GAP_SECONDS, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
+    """Device silences with start, end and length, appended as they are settled."""
+    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1_000_000
+    found = silences(log, gap_seconds, delay).select("el", "gap_start", "gap_end", seconds.alias("seconds"))
+    return _start_with_state(found, "telemetry_gaps", checkpoint, "append", sink, None, trigger)
 
 
-def write_state(df: DataFrame, base: str, epoch: int) -> None:
-    """Write one complete version of a keyed table; a replayed epoch is skipped."""
-    spark = df.sparkSession
-    target = _epoch_path(base, epoch)
-    fs, p = _fs(spark, f"{target}/_SUCCESS")
-    if fs.exists(p):
-        return
-    df.write.mode("overwrite").parquet(target)
+# ---------------------------------------------------------------- keyed tables
 
 
-def latest_epoch(spark: SparkSession, base: str) -> str | None:
-    fs, root = _fs(spark, base)
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name)
-    return f"{base.rstrip('/')}/{max(done)}" if done else None
+def _greatest(key: list[str], order: list[str], others: list[str]):
+    """Merge to the row of each key that is greatest by ``order``."""
 
+    def merge(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct(*order, *others)).alias("_last")
+        return rows.groupBy(*key).agg(last).select(*key, "_last.*").select(*rows.columns)
 
-def read_state(spark: SparkSession, base: str, schema: T.StructType | str) -> DataFrame:
-    """The newest complete version of a keyed state table (empty when none yet)."""
-    path = latest_epoch(spark, base)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return merge
 
 
-LATEST_SCHEMA = "topic string, el string, sensor string, timestamp double, sequence_id bigint, ts timestamp, value double"
+def latest_table(path: str) -> KeyedTable:
+    schema = "topic string, timestamp double, sequence_id bigint, value double, el string, sensor string, ts timestamp"
+    return KeyedTable(path, schema, _greatest(["topic"], ["timestamp", "sequence_id", "value"], ["el", "sensor", "ts"]))
 
 
 def latest_readings(log: DataFrame, table: str, checkpoint: str, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
-    """Upsert the latest reading per topic: each micro-batch's changed topics are
-    merged with the previous version by (timestamp, sequence_id, value)."""
-    changed = kept_readings(log, delay).groupBy("topic").agg(
-        F.max(F.struct("timestamp", "sequence_id", "value", "el", "sensor", "ts")).alias("_l")
-    )
+    """Keep the latest reading of each topic by (timestamp, sequence_id, value)."""
+    latest = latest_table(table)
+    changed = latest.merge(kept_readings(log, delay).select("topic", "timestamp", "sequence_id", "value", "el", "sensor", "ts"))
+    return _start(changed, "latest_readings", checkpoint, "update", None, None, trigger, latest.write)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        prev = read_state(spark, table, LATEST_SCHEMA).select(
-            "topic", F.struct("timestamp", "sequence_id", "value", "el", "sensor", "ts").alias("_l")
-        )
-        merged = prev.unionByName(batch.select("topic", "_l")).groupBy("topic").agg(F.max("_l").alias("_l"))
-        write_state(merged.select("topic", "_l.*").select(*[c.split()[0] for c in LATEST_SCHEMA.split(", ")]), table, epoch)
 
-    return _start(changed, "latest_readings", checkpoint, "update", None, None, trigger, upsert)
+def read_latest_readings(spark: SparkSession, table: str) -> DataFrame:
+    return latest_table(table).read(spark).select("topic", "el", "sensor", "ts", "value")
 
 
-def read_latest_readings(spark: SparkSession, table: str) -> DataFrame:
-    return read_state(spark, table, LATEST_SCHEMA).select("topic", "el", "sensor", "ts", "value")
+def sensor_table(path: str) -> KeyedTable:
+    """Latest reading of each sensor of each device; plant sensors by topic, since all plants share one device name."""
+    schema = "el string, sensor string, topic string, timestamp double, sequence_id bigint, value double"
+    return KeyedTable(path, schema, _greatest(["el", "sensor", "topic"], ["timestamp", "sequence_id", "value"], []))
 
 
-SENSOR_STATE_SCHEMA = "el string, sensor string, topic string, timestamp double, sequence_id bigint, value double"
+def device_snapshot(log: DataFrame, table: str, checkpoint: str, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
+    """Keep the latest value of each sensor, from which :func:`read_device_snapshot` builds device states."""
+    sensors = sensor_table(table)
+    changed = sensors.merge(kept_readings(log, delay).select("el", "sensor", "topic", "timestamp", "sequence_id", "value"))
+    return _start(changed, "device_snapshot", checkpoint, "update", None, None, trigger, sensors.write)
 
 
-def device_snapshot(log: DataFrame, devices: DataFrame, table: str, checkpoint: str, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
-    """Upsert per (device, sensor) latest values and publish the device snapshot
-    (cell map, stack voltage, plant irradiance) of the merged state each batch."""
-    changed = kept_readings(log, delay).groupBy("el", "sensor").agg(
-        F.max(F.struct("timestamp", "sequence_id", "value", "topic")).alias("_l")
-    )
+def read_device_snapshot(spark: SparkSession, table: str, devices: DataFrame) -> DataFrame:
+    """Cell map, stack voltage, plant irradiance and sensor values of each device."""
+    return live.device_snapshot(sensor_table(table).read(spark), devices)
 
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        state_table = f"{table.rstrip('/')}/sensors"
-        prev = read_state(spark, state_table, SENSOR_STATE_SCHEMA).select(
-            "el", "sensor", F.struct("timestamp", "sequence_id", "value", "topic").alias("_l")
-        )
-        merged = prev.unionByName(batch.select("el", "sensor", "_l")).groupBy("el", "sensor").agg(F.max("_l").alias("_l"))
-        flat = merged.select("el", "sensor", "_l.topic", "_l.timestamp", "_l.sequence_id", "_l.value")
-        write_state(flat, state_table, epoch)
-        stored = spark.read.parquet(_epoch_path(state_table, epoch))
-        write_state(live.device_snapshot(stored, devices), f"{table.rstrip('/')}/snapshot", epoch)
-
-    return _start(changed, "device_snapshot", checkpoint, "update", None, None, trigger, upsert)
-
-
-def read_device_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    return read_state(
-        spark,
-        f"{table.rstrip('/')}/snapshot",
-        "el string, cells map<int,double>, stack_voltage double, irradiance double, stack_current double, "
-        "stack_temperature double, stack_pressure double, h2_flow_rate double, o2_flow_rate double, water_flow double, "
-        "tank_pressure double",
-    )
+
+def _merge_trips(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_timestamp", "last_sequence_id", "reason")).alias("_last")
+    return rows.groupBy("el").agg(F.min("first_violation").alias("first_violation"), last).select("el", "first_violation", "_last.*")
 
 
-LATCH_SCHEMA = "el string, first_violation double, last_timestamp double, last_sequence_id bigint, reason string"
+def trip_table(path: str) -> KeyedTable:
+    return KeyedTable(path, "el string, first_violation double, last_timestamp double, last_sequence_id bigint, reason string", _merge_trips)
 
 
 def stream_trips(log: DataFrame, table: str, checkpoint: str, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
-    """Latch each device's first safety trip. Ticks are assembled per (device,
-    sequence, event time) and emitted when the watermark closes them; each batch
-    of violating ticks is merged into the latch table, which survives restarts."""
+    """Latch each device's first safety trip, with the reason of its latest one.
+
+    Ticks are assembled per (device, sequence, event time) and checked when the
+    watermark closes them. A micro-batch adds the devices that broke a rule in it.
+    """
+    trips = trip_table(table)
     rows = kept_readings(log, delay).filter(F.col("el") != PLANT_DEVICE)
+    sensors = ["cell_1_voltage", "cell_2_voltage", "cell_3_voltage", "cell_4_voltage", "cell_5_voltage", "water_flow", "tank_pressure"]
     tick_rows = rows.groupBy("el", "sequence_id", "ts").agg(
-        F.min("timestamp").alias("timestamp"),
-        *[F.max(F.when(F.col("sensor") == s, F.col("value"))).alias(s) for s in ("cell_1_voltage", "cell_2_voltage", "cell_3_voltage", "cell_4_voltage", "cell_5_voltage", "water_flow", "tank_pressure")],
+        F.min("timestamp").alias("timestamp"), *[F.max(F.when(F.col("sensor") == s, F.col("value"))).alias(s) for s in sensors]
     )
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        violating = batch.withColumn("_reason", live.tick_trip_reason()).filter(F.col("_reason").isNotNull())
-        fresh = violating.groupBy("el").agg(
-            F.min("timestamp").alias("first_violation"),
-            F.max(F.struct("timestamp", "sequence_id", "_reason")).alias("_last"),
-        ).select(
-            "el", "first_violation", F.col("_last.timestamp").alias("last_timestamp"),
-            F.col("_last.sequence_id").alias("last_sequence_id"), F.col("_last._reason").alias("reason"),
-        )
-        prev = read_state(spark, table, LATCH_SCHEMA)
-        both = prev.unionByName(fresh)
-        merged = both.groupBy("el").agg(
-            F.min("first_violation").alias("first_violation"),
-            F.max(F.struct("last_timestamp", "last_sequence_id", "reason")).alias("_l"),
-        ).select("el", "first_violation", "_l.last_timestamp", "_l.last_sequence_id", "_l.reason")
-        write_state(merged, table, epoch)
-
-    return _start(tick_rows, "stream_trips", checkpoint, "append", None, None, trigger, merge)
+    violations = tick_rows.withColumn("reason", live.tick_trip_reason()).filter("reason IS NOT NULL").select(
+        "el", F.col("timestamp").alias("first_violation"), F.col("timestamp").alias("last_timestamp"), F.col("sequence_id").alias("last_sequence_id"), "reason"
+    )
+    return _start(violations, "stream_trips", checkpoint, "append", None, None, trigger, lambda batch, epoch: trips.write(trips.merge(batch), epoch))
 
 
 def read_trips(spark: SparkSession, table: str) -> DataFrame:
-    state = read_state(spark, table, LATCH_SCHEMA)
-    return state.select("el", mo.epoch_to_timestamp(F.col("first_violation")).alias("tripped_at"), "reason")
+    return trip_table(table).read(spark).select("el", mo.epoch_to_timestamp(F.col("first_violation")).alias("tripped_at"), "reason")
 
 
-FAULT_STATE_SCHEMA = "el string, fault string, active boolean, since timestamp, last_time timestamp"
+def fault_table(path: str) -> KeyedTable:
+    return KeyedTable(path, f"{FAULT_SCHEMA}, epoch bigint", _greatest(["el", "fault"], ["epoch"], ["active", "since"]))
 
 
 def active_faults(commands_log: DataFrame, devices: DataFrame, fault_types: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Current active faults per device from the control stream.
+    """Switch faults on and off per device from the control stream; 'PLANT' means every device.
 
-    Each batch's commands are folded into the stored state in time order (at
-    equal times an inactive command wins); a command repeating the current
-    state changes nothing, so ``since`` stays the start of the active spell.
+    At equal times a command that switches off wins, and repeating the current
+    state leaves ``since`` at the start of the active spell.
     """
-    commands = mo.control_commands(commands_log)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        prev = read_state(spark, table, FAULT_STATE_SCHEMA)
-        # The stored state acts as the command that set it, placed before this batch.
-        carried = prev.select("el", "fault", F.col("last_time").alias("time"), "active", "since", F.lit(0).alias("_stage"))
-        targets = devices.select(
-            F.col("electrolyser_id").alias("device"), F.explode(F.array(F.col("electrolyser_id"), F.lit(PLANT_DEVICE))).alias("el")
-        )
-        known = F.broadcast(fault_types.select(F.col("fault_name").alias("fault")))
-        fresh = (
-            batch.join(targets, on="el").join(known, on="fault", how="left_semi")
-            .select(F.col("device").alias("el"), "fault", "time", "active", F.lit(None).cast("timestamp").alias("since"), F.lit(1).alias("_stage"))
-        )
-        both = carried.unionByName(fresh)
-        w = Window.partitionBy("el", "fault").orderBy("_stage", "time", F.col("active").desc())
-        prev_active = F.coalesce(F.lag("active").over(w), F.lit(False))
-        began = F.when(F.col("_stage") == 0, F.col("since")).when(F.col("active") & ~prev_active, F.col("time"))
-        changed = both.withColumn("_changed_on", began)
-        spell = changed.withColumn(
-            "_since", F.coalesce(F.last("_changed_on", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.col("since"))
-        )
-        last = spell.groupBy("el", "fault").agg(F.max_by(F.struct("active", "_since", "time"), F.struct("_stage", "time", ~F.col("active"))).alias("_s"))
-        state = last.select(
-            "el", "fault", F.col("_s.active").alias("active"),
-            F.when(F.col("_s.active"), F.col("_s._since")).alias("since"), F.col("_s.time").alias("last_time"),
-        )
-        write_state(state, table, epoch)
-
-    return _start(commands, "active_faults", checkpoint, "append", None, None, trigger, merge)
+    faults = fault_table(table)
+    targets = devices.select(F.col("electrolyser_id").alias("device"), F.explode(F.array("electrolyser_id", F.lit(PLANT_DEVICE))).alias("el"))
+    known = F.broadcast(fault_types.select(F.col("fault_name").alias("fault")))
+    commands = mo.control_commands(commands_log).join(targets, "el").join(known, "fault", "left_semi")
+    rows = commands.select(F.col("device").alias("el"), "fault", "active", F.unix_micros("time").alias("time"))
+    changed = rows.groupBy("el", "fault").transformWithStateInPandas(FaultSwitch(), FAULT_SCHEMA, "update", "none")
+    return _start_with_state(
+        changed, "active_faults", checkpoint, "update", None, None, trigger, lambda batch, epoch: faults.write(batch.withColumn("epoch", F.lit(epoch).cast("long")), epoch)
+    )
 
 
 def read_active_faults(spark: SparkSession, table: str) -> DataFrame:
-    return read_state(spark, table, FAULT_STATE_SCHEMA).filter(F.col("active")).select("el", "fault", "since")
+    return fault_table(table).read(spark).filter("active").select("el", "fault", F.timestamp_micros("since").alias("since"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stackwise.operators import live
 from stackwise.operators import messages as mo
+from stackwise.operators import signatures as sig
 from stackwise.streaming import jobs
 
 T0 = dt.datetime(2026, 6, 1, 8, 0, 0)
@@ -78,13 +79,52 @@ def test_window_history_stream_emits_closed_windows_like_batch(spark, work):
     assert closed.count() == 10 * 3
 
 
-def test_silence_sessions_close_after_the_gap(spark, work):
-    src, sink, ckpt = f"{work}/log", f"{work}/out", f"{work}/ckpt"
-    _drop_file(spark, src, _rows(range(0, 10)) + _rows(range(20, 25)) + _rows(range(900, 901)))
-    jobs.telemetry_silences(jobs.read_broker_stream(spark, src), sink, ckpt, trigger=NOW).awaitTermination()
-    jobs.telemetry_silences(jobs.read_broker_stream(spark, src), sink, ckpt, trigger=NOW).awaitTermination()
-    got = sorted((r["first_message"], r["last_message"]) for r in spark.read.parquet(sink).collect())
-    assert got == [(T0, T0 + dt.timedelta(seconds=9)), (T0 + dt.timedelta(seconds=20), T0 + dt.timedelta(seconds=24))]
+def test_silences_and_dropouts_equal_the_batch_form(spark, work):
+    """Two devices fall silent; a late message shortens a silence before it is settled."""
+    src = f"{work}/log"
+    first = _rows(range(0, 10)) + _rows(range(0, 3), "EL2") + _rows(range(30, 35))
+    second = _rows(range(12, 14), offset=30) + _rows(range(90, 92), "EL2") + _rows(range(900, 901))
+    third = _rows(range(1800, 1801)) + _rows(range(1800, 1801), "EL2")
+    for rows in (first + second, third):
+        _drop_file(spark, src, rows)
+        jobs.telemetry_gaps(jobs.read_broker_stream(spark, src), f"{work}/gaps", f"{work}/c1", trigger=NOW).awaitTermination()
+        jobs.live_fault_detection(jobs.read_broker_stream(spark, src), f"{work}/fired", f"{work}/c2", NOW).awaitTermination()
+    log = spark.createDataFrame(first + second + third, "received_at timestamp, topic string, payload string")
+    events = mo.device_messages(log).select("el", "ts", mo.topic_plant(F.col("topic")).alias("plant"))
+    settled = F.lit(T0 + dt.timedelta(seconds=1200))  # ten minutes behind the last message
+    gaps = live.consecutive_gaps(events, "el", "ts").filter(F.col("gap_end") < settled)
+    got = sorted(map(tuple, spark.read.parquet(f"{work}/gaps").select(*gaps.columns).collect()))
+    assert got == sorted(map(tuple, gaps.collect()))
+    assert len(got) == 3 and got[0][1:3] == (T0 + dt.timedelta(seconds=13), T0 + dt.timedelta(seconds=30))
+    dropouts = sig.dropout_firings(events).filter(F.col("window_start") < settled)
+    fired = spark.read.parquet(f"{work}/fired").filter("fault = 'telemetry_dropout'")
+    assert sorted(map(tuple, fired.collect())) == sorted(map(tuple, dropouts.select(*fired.columns).collect()))
+
+
+def test_a_keyed_table_holds_changes_until_they_are_merged(spark, work):
+    table = jobs.KeyedTable(f"{work}/t", "k int, v int", lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), merge_every=2)
+    assert table.read(spark).collect() == []
+    for epoch, rows in enumerate([[(1, 1), (2, 1)], [(1, 2)], [(1, 3)], [(3, 1)], [(1, 4)]]):
+        table.write(spark.createDataFrame(rows, table.schema), epoch)
+        table.write(spark.createDataFrame(rows, table.schema), epoch)  # repeated after a failure
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 4), (2, 1), (3, 1)]
+    assert spark.read.parquet(f"{work}/t/changed-{4:012d}").count() == 1
+    assert sorted(os.listdir(f"{work}/t")) == [f"changed-{2:012d}", f"changed-{3:012d}", f"changed-{4:012d}", f"merged-{1:012d}", f"merged-{3:012d}"]
+
+
+def test_device_snapshot_stream_equals_the_batch_form(spark, work):
+    devices = spark.createDataFrame([("EL1", "p", 1), ("EL2", "p", 2)], "electrolyser_id string, plant_id string, irradiance_channel int")
+    sun = [(T0 + dt.timedelta(seconds=s), "electrolyser/p/irradiance/1", _payload("PLANT", "irradiance_1", s, 500.0 + s, s)) for s in range(20)]
+    batches = [_rows(range(0, 12)) + sun[:12], _rows(range(5, 9), "EL2") + sun[12:]]
+    for rows in batches:
+        _drop_file(spark, f"{work}/log", rows)
+        jobs.device_snapshot(jobs.read_broker_stream(spark, f"{work}/log"), f"{work}/state", f"{work}/c", NOW).awaitTermination()
+    log = spark.createDataFrame(batches[0] + batches[1], "received_at timestamp, topic string, payload string")
+    want = sorted(map(str, live.device_snapshot(mo.readings(log), devices).collect()))
+    assert sorted(map(str, jobs.read_device_snapshot(spark, f"{work}/state", devices).collect())) == want
+    # the second micro-batch wrote the sensors that it changed, not the first device's
+    changed = [n for n in sorted(os.listdir(f"{work}/state")) if spark.read.parquet(f"{work}/state/{n}").count()]
+    assert {r["el"] for r in spark.read.parquet(f"{work}/state/{changed[-1]}").collect()} == {"EL2", "PLANT"}
 
 
 def test_latest_and_trip_state_tables_merge_across_batches(spark, work):
