@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackwise.functions.physics import H2_DENSITY, H2_KWH_PER_KG
 from stackwise.operators import messages as mo
 from stackwise.schemas import CELLS, PLANT_DEVICE, TRIP_CELL_VOLTAGE, TRIP_MIN_WATER_FLOW, TRIP_TANK_PRESSURE
 
@@ -26,9 +27,16 @@ def _epoch(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def arrival_watermark(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS, bucket_seconds: int = 1) -> DataFrame:
-    """Drop rows whose event time ``ts`` is more than ``delay_seconds`` behind the
-    greatest event time of the rows that arrived strictly before them.
+def arrival_watermark(rows: DataFrame, **settings) -> DataFrame:
+    """Rows that are not late (see :func:`with_lateness`)."""
+    return with_lateness(rows, **settings).filter("NOT late").drop("late")
+
+
+def with_lateness(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS, bucket_seconds: int = 1, clock: str = "true") -> DataFrame:
+    """Add ``late``: the event time ``ts`` is more than ``delay_seconds`` behind the
+    greatest event time of the rows that arrived strictly before.
+
+    Only rows that meet the condition ``clock`` move the greatest event time on.
 
     This is the per-row statement of a streaming watermark over rows read in
     ``received_at`` order. The running maximum is computed per arrival-time
@@ -40,7 +48,7 @@ def arrival_watermark(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECOND
     # One exchange by arrival bucket feeds the bucket maxima, the join back and
     # the in-bucket scan, so the rows (and their parsed payloads) move once.
     staged = rows.withColumns(
-        {"_arr": arrival, "_bucket": F.floor(arrival / (bucket_seconds * 1_000_000)), "_evt": _epoch(F.col("ts"))}
+        {"_arr": arrival, "_bucket": F.floor(arrival / (bucket_seconds * 1_000_000)), "_evt": F.when(F.expr(clock), _epoch(F.col("ts")))}
     ).repartition("_bucket")
     per_bucket = staged.groupBy("_bucket").agg(F.max("_evt").alias("_bmax"))
     per_bucket = per_bucket.withColumn("_day", F.floor(F.col("_bucket") * bucket_seconds / 86_400))
@@ -54,10 +62,8 @@ def arrival_watermark(rows: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECOND
     inside = Window.partitionBy("_bucket").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
     joined = staged.join(carried, on="_bucket", how="inner")
     seen = F.greatest(F.col("_carry"), F.max("_evt").over(inside))
-    kept = joined.withColumn("_seen", seen).filter(
-        F.col("_seen").isNull() | (F.col("_evt") >= F.col("_seen") - delay_seconds * 1_000_000)
-    )
-    return kept.drop("_arr", "_bucket", "_evt", "_carry", "_seen")
+    late = F.coalesce(_epoch(F.col("ts")) < seen - delay_seconds * 1_000_000, F.lit(False))
+    return joined.withColumn("late", late).drop("_arr", "_bucket", "_evt", "_carry")
 
 
 def latest_struct(*fields: str | Column) -> Column:
@@ -196,15 +202,23 @@ def consecutive_gaps(events: DataFrame, key: str, time_col: str, min_gap_seconds
     )
 
 
-def ticks(rows: DataFrame) -> DataFrame:
+def stack_voltage() -> Column:
+    """Sum of the present cells of a tick, NULL without any."""
+    present = F.greatest(*[F.col(c).isNotNull().cast("int") for c in CELLS]) == 1
+    return F.when(present, sum((F.coalesce(F.col(c), F.lit(0.0)) for c in CELLS), F.lit(0.0)))
+
+
+def ticks(rows: DataFrame, **others: Column) -> DataFrame:
     """Device ticks (el, sequence_id) with tick time and the pivoted latest value per sensor.
 
     A tick's value for a sensor is the greatest of its copies (NaN read as NULL).
+    ``others`` are further aggregates of a tick's readings.
     """
     sensors = [*CELLS, *SNAPSHOT_SENSORS]
     return rows.filter(F.col("el") != PLANT_DEVICE).groupBy("el", "sequence_id").agg(
         F.min("timestamp").alias("timestamp"),
         *[F.max(F.when(F.col("sensor") == s, F.col("value"))).alias(s) for s in sensors],
+        *[value.alias(name) for name, value in others.items()],
     )
 
 
@@ -270,6 +284,19 @@ def asof_latest(
     return scanned.filter(F.col("_side") == 1).drop("_t", "_side", "_v", "_bucket", "_carry")
 
 
+def with_irradiance(tick_rows: DataFrame, sun: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add ``plant_id`` and ``_irr``, the latest irradiance (ts, sequence_id, value) of the
+    device's plant sensor at or before ``tick_time``."""
+    registry = devices.select(
+        F.col("electrolyser_id").alias("el"), F.col("plant_id"), F.col("irradiance_channel").alias("channel")
+    )
+    left = tick_rows.join(registry, on="el", how="left").withColumn("plant", F.col("plant_id"))
+    return asof_latest(
+        left, sun, by=["plant", "channel"], time_col="tick_time",
+        value=F.struct("ts", "sequence_id", "value"), name="_irr", right_time="ts",
+    )
+
+
 def fault_intervals(commands: DataFrame, devices: DataFrame, fault_types: DataFrame, inactive_first: bool = True) -> DataFrame:
     """On/off commands to intervals per (device, fault).
 
@@ -297,20 +324,34 @@ def fault_intervals(commands: DataFrame, devices: DataFrame, fault_types: DataFr
     )
 
 
-def label_active_faults(tick_rows: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Sorted distinct faults active on the tick's device at its time (empty when none)."""
-    iv = intervals.select("el", "fault", "start_time", "end_time")
+def label_active_faults(tick_rows: DataFrame, intervals: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Sorted distinct faults active on the tick's device at its time (empty when none).
+
+    Intervals are laid out in time buckets from the first to the last tick, so
+    that a tick meets only those of its device and bucket.
+    """
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / (bucket_seconds * 1_000_000))
+
+    # bounds for intervals that began long before the ticks or never end
+    first, last = (F.lit(t).cast("timestamp") for t in tick_rows.agg(F.min("tick_time"), F.max("tick_time")).first())
+    within = intervals.withColumns({"_from": F.greatest("start_time", first), "_to": F.least("end_time", last)}).filter("_from <= _to")
+    iv = within.withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_from")), bucket(F.col("_to"))))).drop("_from", "_to")
+    ticks_at = tick_rows.withColumn("_bucket", bucket(F.col("tick_time")))
     cond = (
-        (tick_rows["el"] == iv["el"])
-        & (iv["start_time"] <= tick_rows["tick_time"])
-        & (iv["end_time"].isNull() | (tick_rows["tick_time"] < iv["end_time"]))
+        (ticks_at["el"] == iv["el"]) & (ticks_at["_bucket"] == iv["_bucket"])
+        & (iv["start_time"] <= ticks_at["tick_time"])
+        & (iv["end_time"].isNull() | (ticks_at["tick_time"] < iv["end_time"]))
     )
-    joined = tick_rows.join(iv, cond, how="left").select(tick_rows["el"], "sequence_id", "tick_time", "fault")
+    joined = ticks_at.join(iv, cond, how="left").select(ticks_at["el"], "sequence_id", "tick_time", "fault")
     return joined.groupBy("el", "sequence_id", "tick_time").agg(
         F.array_sort(F.array_distinct(F.collect_list("fault"))).alias("active_faults")
     )
 
 
+POINT_SCHEMA = "el string, plant string, sensor string, cell int, unit string, ts timestamp, value double, sequence_id bigint, date date"
+
+
 def ingest_rows(readings_df: DataFrame, sensor_types: DataFrame) -> DataFrame:
     """Tag readings for the series store: plant, catalog cell and unit, 'LPM' as 'L/min', UTC date.
 
@@ -331,3 +372,61 @@ def ingest_rows(readings_df: DataFrame, sensor_types: DataFrame) -> DataFrame:
         "sequence_id",
         F.to_date("ts").alias("date"),
     )
+
+
+def production(tick_rows: DataFrame, max_hold: float = GAP_SECONDS) -> DataFrame:
+    """Hydrogen, energy and efficiency per plant and UTC hour, from ticks with ``plant`` and ``stack_voltage``.
+
+    A tick's values hold until the device's next tick, or not at all when that is
+    more than ``max_hold`` seconds away. Timelines are cut into minutes; only the
+    next minute's first tick can follow a minute's last one closely enough.
+    """
+    minute = F.floor(F.col("timestamp") / BUCKET_SECONDS)
+    staged = tick_rows.withColumn("_minute", minute)
+    firsts = staged.groupBy("el", (F.col("_minute") - 1).alias("_minute")).agg(F.min("timestamp").alias("_first"))
+    following = F.lead("timestamp").over(Window.partitionBy("el", "_minute").orderBy("timestamp", "sequence_id"))
+    held = F.coalesce(following, F.col("_first")) - F.col("timestamp")
+    rows = staged.join(firsts, ["el", "_minute"], "left").withColumn("_d", F.when(held <= max_hold, held).otherwise(0.0))
+    totals = rows.groupBy("plant", F.date_trunc("hour", mo.epoch_to_timestamp(F.col("timestamp"))).alias("hour")).agg(
+        F.count_distinct("el").alias("devices"),
+        F.coalesce(F.sum(F.col("h2_flow_rate") / 60 * 0.001 * H2_DENSITY * F.col("_d")), F.lit(0.0)).alias("h2_kg"),
+        F.coalesce(F.sum(F.col("stack_voltage") * F.col("stack_current") * F.col("_d") / 3_600_000), F.lit(0.0)).alias("energy_kwh"),
+    )
+    efficiency = F.when(F.col("energy_kwh") > 0, H2_KWH_PER_KG * F.col("h2_kg") / F.when(F.col("energy_kwh") > 0, F.col("energy_kwh")))
+    return totals.withColumn("efficiency", efficiency)
+
+
+def availability(statuses: DataFrame) -> DataFrame:
+    """Time up and down, trips and their reasons per device, from its status messages.
+
+    A status holds until the device's next message; only 'TRIPPED' is down. Copies
+    of a message count once, and are down if one of them is. Timelines are cut
+    into minutes, which a small table of each minute's first and last message connects.
+    """
+    down = F.col("status") == "TRIPPED"
+    time = F.round(F.col("timestamp") * 1_000_000).cast("long")
+    rows = statuses.groupBy("el", "timestamp", "sequence_id").agg(
+        F.max(down).alias("down"), F.collect_set(F.when(down, F.col("reason"))).alias("reasons")
+    ).withColumns({"_t": time, "_minute": F.floor(time / (BUCKET_SECONDS * 1_000_000))})
+    minutes = rows.groupBy("el", "_minute").agg(F.min("_t").alias("_first"), F.max_by("down", F.struct("_t", "sequence_id")).alias("_last"))
+    by_minute = Window.partitionBy("el").orderBy("_minute")
+    edges = minutes.select("el", "_minute", F.lead("_first").over(by_minute).alias("_then"), F.lag("_last").over(by_minute).alias("_before"))
+    inside = Window.partitionBy("el", "_minute").orderBy("_t", "sequence_id")
+    held = rows.join(edges, ["el", "_minute"]).withColumns(
+        {
+            "_held": F.coalesce(F.lead("_t").over(inside), F.col("_then"), F.col("_t")) - F.col("_t"),
+            "_was_down": F.coalesce(F.lag("down").over(inside), F.col("_before"), F.lit(False)),
+        }
+    )
+    totals = held.groupBy("el").agg(
+        F.timestamp_micros(F.min("_t")).alias("first_seen"), F.timestamp_micros(F.max("_t")).alias("last_seen"),
+        F.count_if(F.col("down") & ~F.col("_was_down")).alias("trips"),
+        (F.sum(F.when(F.col("down"), 0).otherwise(F.col("_held"))) / 1_000_000).alias("up_seconds"),
+        (F.sum(F.when(F.col("down"), F.col("_held")).otherwise(0)) / 1_000_000).alias("down_seconds"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons")))).alias("reasons"),
+    )
+    total = F.col("up_seconds") + F.col("down_seconds")
+    return totals.select(
+        "el", "first_seen", "last_seen", "trips", "up_seconds", "down_seconds",
+        F.when(total > 0, F.col("up_seconds") / F.when(total > 0, total)).alias("availability"), "reasons",
+    )

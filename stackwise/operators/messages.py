@@ -151,18 +151,13 @@ def status_events(broker_log: DataFrame) -> DataFrame:
 READING_KEY = ["el", "sensor", "timestamp", "sequence_id"]
 
 
+#: The least of these structs is the copy that arrived first.
+FIRST_COPY = ["received_at", "topic", "value", "cell", "unit", "ts"]
+
+
 def dedupe_readings(rows: DataFrame) -> DataFrame:
     """One row per (el, sensor, timestamp, sequence_id): the copy that arrived first."""
-    first = F.min(F.struct("received_at", "topic", "value", "cell", "unit", "ts")).alias("_first")
-    return rows.groupBy(*READING_KEY).agg(first).select(
-        *READING_KEY,
-        F.col("_first.received_at").alias("received_at"),
-        F.col("_first.topic").alias("topic"),
-        F.col("_first.value").alias("value"),
-        F.col("_first.cell").alias("cell"),
-        F.col("_first.unit").alias("unit"),
-        F.col("_first.ts").alias("ts"),
-    )
+    return rows.groupBy(*READING_KEY).agg(F.min(F.struct(*FIRST_COPY)).alias("_first")).select(*READING_KEY, "_first.*")
 
 
 def topic_segments(topic: Column) -> Column:

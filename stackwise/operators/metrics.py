@@ -196,3 +196,38 @@ def roc_curve(scored: DataFrame, by: list[str], label: str = "y", score: str = "
         F.try_divide((F.col("_n") - F.col("_neg_below")).cast("double"), F.when(F.col("_n") > 0, F.col("_n"))).alias("fpr"),
         F.try_divide((F.col("_p") - F.col("_pos_below")).cast("double"), F.when(F.col("_p") > 0, F.col("_p"))).alias("tpr"),
     )
+
+
+def kth_value(values: DataFrame, column: str, k: int, few: int = 100_000) -> float:
+    """The k-th smallest value, from 0, of a column without NULLs.
+
+    A sketch proposes a narrow range around the rank, and exact counts tell on
+    which side of its ends the rank lies. Only that part goes on, until few
+    enough rows are left to sort.
+    """
+    values = values.select(F.col(column).cast("double").alias("v"))
+    while (n := values.count()) > few:
+        share = k / n
+        low, high = values.agg(F.percentile_approx("v", [max(0.0, share - 0.001), min(1.0, share + 0.001)], 10_000)).first()[0]
+        v = F.col("v")
+        parts = [v < low, v == low, (v > low) & (v < high), (v == high) & (v != low), v > high]
+        for part, size in zip(parts, values.agg(*[F.count_if(p) for p in parts]).first()):
+            if k < size:
+                break
+            k -= size
+        if part is parts[1] or part is parts[3]:
+            return low if part is parts[1] else high
+        values = values.filter(part)
+    return values.orderBy("v").offset(k).limit(1).first()[0]
+
+
+def exact_quantile(df: DataFrame, column: str, q: float, few: int = 100_000) -> float | None:
+    """The q-quantile of a column, interpolated between neighbouring values; None without values."""
+    values = df.select(column).dropna()
+    place = (values.count() - 1) * q
+    if place < 0:
+        return None
+    low = kth_value(values, column, int(place), few)
+    up_to, above = values.agg(F.count_if(F.col(column) <= low), F.min(F.when(F.col(column) > low, F.col(column)))).first()
+    share = place - int(place)
+    return low if not share or up_to > int(place) + 1 else (1 - share) * low + share * above

@@ -187,13 +187,10 @@ def label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_threshold(df: DataFrame, col: str, q: float, exact: bool = True, accuracy: int = 10000) -> float | None:
-    """The global q-quantile of a column (exact with linear interpolation, or from a sketch).
-
-    One number comes back to the driver; exact quantiles keep the column's
-    distinct values per task, so very large inputs should use the sketch.
-    """
-    agg = F.percentile(col, q) if exact else F.percentile_approx(col, q, accuracy)
-    return df.agg(agg.alias("q")).first()["q"]
+    """The global q-quantile of a column (exact with linear interpolation, or from a sketch)."""
+    if exact:
+        return mo.exact_quantile(df, col, q)
+    return df.agg(F.percentile_approx(col, q, accuracy).alias("q")).first()["q"]
 
 
 def quantile_alarm_rows(df: DataFrame, col: str = "tank_pressure", q: float = 0.75, exact: bool = True) -> DataFrame:
@@ -217,3 +214,8 @@ def frames_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     target = out_dir or work_path(spark, "frames_csv")
     files.write_frames(labelled_frames(spark, data_dir), target, "csv")
     return files.read_frames_csv(spark, target, LABELLED_SCHEMA)
+
+
+def order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All frames by run and time, repeats included; a long run is sorted by many tasks."""
+    return fo.order_frames(read_table(spark, data_dir, "stack_frames"))

@@ -16,7 +16,7 @@ from stackwise.operators import labels as lo
 from stackwise.operators import live
 from stackwise.operators import messages as mo
 from stackwise.operators import signatures as sig
-from stackwise.schemas import PLANT_DEVICE
+from stackwise.schemas import CELLS, PLANT_DEVICE
 from stackwise.session import work_path
 from stackwise.sources import files
 from stackwise.sources.tables import broker_log, frames, read_table
@@ -82,13 +82,8 @@ def validate_envelopes(spark: SparkSession, data_dir: str, quarantine_dir: str |
 
 def readings_to_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide frame per device tick, stack voltage = sum of the present cells."""
-    t = live.ticks(all_readings(spark, data_dir))
-    cells = [f"cell_{i}_voltage" for i in range(1, 6)]
-    present = F.greatest(*[F.col(c).isNotNull().cast("int") for c in cells]) == 1
-    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in cells), F.lit(0.0))
-    return t.select(
-        "el", "sequence_id", "timestamp", *cells, "stack_current",
-        F.when(present, total).alias("stack_voltage"),
+    return live.ticks(all_readings(spark, data_dir)).select(
+        "el", "sequence_id", "timestamp", *CELLS, "stack_current", live.stack_voltage().alias("stack_voltage"),
         "stack_pressure", "h2_flow_rate", "o2_flow_rate", "water_flow", "tank_pressure",
     )
 
@@ -115,15 +110,8 @@ def attach_irradiance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest irradiance of each tick's plant sensor at or before the tick (as-of join)."""
     rows = mo.dedupe_readings(all_readings(spark, data_dir))
     tick_rows = rows.filter(F.col("el") != PLANT_DEVICE).groupBy("el", "sequence_id").agg(F.min("ts").alias("tick_time"))
-    registry = read_table(spark, data_dir, "electrolysers").select(
-        F.col("electrolyser_id").alias("el"), F.col("plant_id"), F.col("irradiance_channel").alias("channel")
-    )
-    left = tick_rows.join(registry, on="el", how="left").withColumn("plant", F.col("plant_id"))
     irr = live.plant_irradiance(rows).filter(F.col("value").isNotNull())
-    joined = live.asof_latest(
-        left, irr, by=["plant", "channel"], time_col="tick_time",
-        value=F.struct("ts", "sequence_id", "value"), name="_irr", right_time="ts",
-    )
+    joined = live.with_irradiance(tick_rows, irr, read_table(spark, data_dir, "electrolysers"))
     return joined.select("el", "sequence_id", "tick_time", "plant_id", F.col("_irr.value").alias("irradiance"))
 
 
@@ -239,3 +227,42 @@ def sensor_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+
+
+def backfill_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of catalog readings of which every copy came too late for :func:`ingest_telemetry`.
+
+    :func:`stackwise.streaming.jobs.backfill_late_readings` adds them to a series store.
+    """
+    rows = live.with_lateness(all_readings(spark, data_dir))
+    in_time = rows.groupBy(*mo.READING_KEY).agg(F.min("late").alias("late"), F.min(F.struct(*mo.FIRST_COPY)).alias("_first"))
+    late = in_time.filter("late").select(*mo.READING_KEY, "_first.*")
+    return live.ingest_rows(late, read_table(spark, data_dir, "sensor_types"))
+
+
+def production_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hydrogen made, energy used and efficiency per plant and hour."""
+    ticks = live.ticks(all_readings(spark, data_dir), plant=F.max(mo.topic_plant(F.col("topic"))))
+    return live.production(ticks.withColumn("stack_voltage", live.stack_voltage()))
+
+
+def availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time up and down of each device, with its trips and their reasons."""
+    return live.availability(mo.status_events(telemetry(spark, data_dir)).filter("sequence_id IS NOT NULL"))
+
+
+UNION_MEASURES = [*CELLS, "stack_current", "stack_voltage", "stack_temperature", "stack_pressure", "h2_flow_rate", "o2_flow_rate", "water_flow", "tank_pressure"]
+
+
+def union_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded frames and live ticks in one table; a device's live ticks are a run named after it."""
+    recorded = read_table(spark, data_dir, "stack_frames").select(
+        F.lit("recorded").alias("source"), F.col("run_id").cast("string").alias("run"), F.col("timestamp").cast("double").alias("timestamp"),
+        *[mo.nan_to_null(F.col(c)).alias(c) for c in UNION_MEASURES],
+    )
+    ticks = live.ticks(all_readings(spark, data_dir)).withColumn("stack_voltage", live.stack_voltage())
+    starts = ticks.groupBy("el").agg(F.min("timestamp").alias("_start"))
+    lived = ticks.join(starts, "el").select(
+        F.lit("live").alias("source"), F.col("el").alias("run"), (F.col("timestamp") - F.col("_start")).alias("timestamp"), *UNION_MEASURES
+    )
+    return fo.union_runs(recorded, lived)

@@ -22,7 +22,11 @@ from pyspark.sql import types as T
 
 from stackwise.functions.hashing import hash_normal, hash_uniform
 from stackwise.models import training as tr
+from stackwise.operators import forecast as fc
 from stackwise.operators import frames as fo
+from stackwise.operators import live
+from stackwise.operators import messages as msg
+from stackwise.operators import metrics as met
 from stackwise.operators import splits as so
 from stackwise.operators import windows as wo
 from stackwise.plans import frames as fp
@@ -30,7 +34,7 @@ from stackwise.plans import scores as sp
 from stackwise.schemas import HORIZONS, MEASURES
 from stackwise.session import work_path
 from stackwise.sources import files
-from stackwise.sources.tables import frames
+from stackwise.sources.tables import broker_log, frames, read_table
 
 KEY = ["run_id", "timestamp"]
 NOISE_LEVELS = (0.05, 0.10, 0.20)
@@ -293,6 +297,46 @@ def multi_horizon(spark: SparkSession, data_dir: str, horizons=HORIZONS) -> Data
     return out
 
 
+FAULT_METRICS_DDL = "fault_type string, n_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, precision double, recall double, f1 double"
+
+
+def model_metrics_by_fault(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
+    """Held-out metrics per fault type of one boosted model on the full feature table.
+
+    Each class of the 60-second label is split 80/20 by a seeded hash draw.
+    Fault types with fewer than ``min_rows`` test rows are left out.
+    """
+    rows = feature_rows(spark, data_dir).withColumn("y", F.col("will_fail_60s"))
+    split = so.stratified_split(rows, "y", (0.8, 0.2), ("train", "test"), seed=SEED)
+    try:
+        model = tr.fit_trip_model(split.filter("split = 'train'"), model_inputs(rows), "boosted")
+    except tr.NoTrainingData:
+        return _empty(spark, FAULT_METRICS_DDL)
+    scored = model.score(split.filter("split = 'test' AND fault_type != 'none'"))
+    counts = scored.groupBy("fault_type").agg(
+        F.count("*").alias("n_rows"), *[
+            F.count_if((F.col("y") == y) & (F.col("predicted") == p)).alias(name)
+            for name, y, p in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))
+        ]
+    )
+    return met.with_prf(counts.filter(F.col("n_rows") >= min_rows)).select("fault_type", "n_rows", "tn", "fp", "fn", "tp", "precision", "recall", "f1")
+
+
+def forecast_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First warning, trip and lead time of each live device by the trained boosted model.
+
+    The batch form of :func:`stackwise.streaming.jobs.forecast_live_trips`. Without
+    a model, since no recorded run trips or all do, warnings are NULL.
+    """
+    try:
+        model, _ = trained_models(spark, data_dir)["boosted"]
+    except (tr.NoTrainingData, tr.SingleClassError):
+        model = None
+    messages = live.arrival_watermark(msg.device_messages(broker_log(spark, data_dir, "telemetry")), clock="is_reading")
+    outlooks = fc.device_outlooks(messages, read_table(spark, data_dir, "electrolysers"), model, fc.irradiance(messages))
+    return fc.forecast(outlooks, model is not None)
+
+
 def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model against rule, quantile and moving-average alarms on the same test rows."""
     try:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stackwise.models.training import load_model
+from stackwise.operators import forecast as fc
 from stackwise.operators import live
 from stackwise.operators import messages as mo
 from stackwise.operators import signatures as sig
@@ -263,3 +265,61 @@ def active_faults(commands_log: DataFrame, devices: DataFrame, fault_types: Data
 
 def read_active_faults(spark: SparkSession, table: str) -> DataFrame:
     return fault_table(table).read(spark).filter("active").select("el", "fault", F.timestamp_micros("since").alias("since"))
+
+
+def _outlook_tables(path: str) -> tuple[KeyedTable, KeyedTable]:
+    """Outlooks of devices, and the latest irradiance of each plant sensor."""
+    path = path.rstrip("/")
+    sun = KeyedTable(f"{path}/irradiance", fc.SUN_SCHEMA, _greatest(["plant", "channel"], ["ts", "sequence_id", "value"], []))
+    return KeyedTable(f"{path}/devices", fc.OUTLOOK_SCHEMA, fc.merge_outlooks), sun
+
+
+def forecast_live_trips(log: DataFrame, devices: DataFrame, model_path: str, table: str, checkpoint: str, trigger=None, delay: str = WATERMARK) -> StreamingQuery:
+    """Score live ticks with a saved trip model and keep each device's first warning and trip.
+
+    Messages are held in state, copies as one, until the watermark has passed
+    them. So a micro-batch gets whole ticks in time order, and the
+    irradiance before its first tick is what earlier ones left behind.
+    """
+    model = load_model(log.sparkSession, model_path)
+    outlooks, latest_sun = _outlook_tables(table)
+    settled = mo.device_messages(log).withWatermark("ts", delay).groupBy(
+        "el", "sensor", "topic", "timestamp", "ts", "sequence_id", "status", "is_reading"
+    ).agg(F.max("value").alias("value"))
+
+    def score(batch: DataFrame, epoch: int) -> None:
+        sun = fc.irradiance(batch)
+        before = latest_sun.read(batch.sparkSession)
+        outlooks.write(fc.device_outlooks(batch, devices, model, sun.unionByName(before)), epoch)
+        # last, so that a repeated micro-batch still finds the irradiance before it
+        latest_sun.write(latest_sun.merge(sun), epoch)
+
+    return _start(settled, "forecast_live_trips", checkpoint, "append", None, None, trigger, score)
+
+
+def read_forecast(spark: SparkSession, table: str) -> DataFrame:
+    return fc.forecast(_outlook_tables(table)[0].read(spark))
+
+
+# ---------------------------------------------------------------- series store
+
+
+def read_series(spark: SparkSession, store: str, late_store: str) -> DataFrame:
+    """All stored points: those that :func:`ingest_telemetry` appended and those that were added later."""
+    stored = spark.read.schema(live.POINT_SCHEMA).parquet(store)
+    fs, path = KeyedTable._fs(spark, late_store)
+    return stored.unionByName(spark.read.schema(live.POINT_SCHEMA).parquet(late_store)) if fs.exists(path) else stored
+
+
+def backfill_late_readings(log: DataFrame, sensor_types: DataFrame, store: str, late_store: str) -> None:
+    """Add the catalog readings of a recorded log that a series store lacks, under their dates.
+
+    ``late_store`` lies beside the stream's own folder, so the stream may go on
+    meanwhile. Only the dates of the log are compared, and running again adds nothing.
+    """
+    points = live.ingest_rows(mo.dedupe_readings(mo.readings(log)), sensor_types)
+    key = ["date", "el", "sensor", "ts", "sequence_id"]
+    dates = [row["date"] for row in points.select("date").distinct().collect()]
+    stored = read_series(log.sparkSession, store, late_store).filter(F.col("date").isin(dates)).select(*key)
+    missing = points.join(stored, key, "left_anti").repartition("date", F.pmod(F.hash("el", "sensor"), F.lit(16)))
+    missing.write.mode("append").partitionBy("date").parquet(late_store)
