@@ -4,14 +4,16 @@ from the checkpoint neither loses nor repeats rows."""
 import datetime as dt
 import json
 import os
-import uuid
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stackwise.operators import live
+from stackwise.models.training import BoostedParams, fit_trip_model, save_model
+from stackwise.operators import forecast, live
 from stackwise.operators import messages as mo
 from stackwise.operators import signatures as sig
+from stackwise.schemas import MEASURES
 from stackwise.streaming import jobs
 
 T0 = dt.datetime(2026, 6, 1, 8, 0, 0)
@@ -186,3 +188,48 @@ def test_ingest_partitions_by_date_and_quarantines_with_reason(spark, work):
     assert any(os.path.basename(p).startswith("date=") for p in os.listdir(f"{work}/points"))
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{work}/quarantine").collect())
     assert reasons == ["not a JSON object", "unknown sensor"]
+
+
+def test_late_readings_are_added_to_the_store_once(spark, work):
+    catalog = spark.createDataFrame(
+        [("stack_current", None, "A"), ("tank_pressure", None, "bar"), ("water_flow", None, "L/min")], "sensor string, cell int, unit string"
+    )
+    late = _rows([86_400 - 28_800], offset=5000)  # of the next day
+    early = _rows(range(0, 5))
+    _drop_file(spark, f"{work}/log", early)
+    for query in jobs.ingest_telemetry(jobs.read_broker_stream(spark, f"{work}/log"), catalog, f"{work}/points", f"{work}/bad", f"{work}/ckpt", NOW):
+        query.awaitTermination()
+    log = spark.createDataFrame(early + late + late, "received_at timestamp, topic string, payload string")
+    for _ in range(2):
+        jobs.backfill_late_readings(log, catalog, f"{work}/points", f"{work}/late")
+        series = jobs.read_series(spark, f"{work}/points", f"{work}/late")
+        assert series.count() == 18
+    assert spark.read.parquet(f"{work}/late").filter("date = '2026-06-02'").count() == 3
+
+
+def test_forecast_keeps_first_warnings_across_a_restart(spark, work):
+    rng = random.Random(8)
+    frames = [(*[rng.random() for _ in MEASURES[:-1]], float(light), int(light > 500)) for light in range(0, 1000, 10)]
+    train = spark.createDataFrame(frames, ", ".join(f"{m} double" for m in MEASURES) + ", y int")
+    assert MEASURES[-1] == "irradiance"
+    model = fit_trip_model(train, MEASURES, params=BoostedParams(trees=1, depth=1))
+    save_model(model, f"{work}/model")
+
+    devices = spark.createDataFrame([("EL1", "p", 1), ("EL2", "p", 2)], "electrolyser_id string, plant_id string, irradiance_channel int")
+    light = lambda s: (T0 + dt.timedelta(seconds=s), "electrolyser/p/irradiance/1", _payload("PLANT", "irradiance_1", s, 900.0 if s >= 8 else 100.0, s))
+    status = lambda s, el, text: (T0 + dt.timedelta(seconds=s), f"electrolyser/p/{el}/status", json.dumps({"el": el, "timestamp": EPOCH0 + s, "status": text, "sequence_id": s}))
+    batches = [
+        _rows(range(0, 12)) + [light(s) for s in (0, 4, 8)] + [status(5, "EL2", "TRIPPED")],
+        _rows(range(12, 30)) + _rows(range(14, 20), "EL2") + [status(20, "EL1", "OPERATIONAL"), status(25, "EL1", "TRIPPED"), status(26, "EL1", "TRIPPED")],
+        _rows([2000]),  # moves the watermark past all others
+    ]
+    for rows in batches:
+        _drop_file(spark, f"{work}/log", rows)
+        jobs.forecast_live_trips(jobs.read_broker_stream(spark, f"{work}/log"), devices, f"{work}/model", f"{work}/table", f"{work}/ckpt", NOW).awaitTermination()
+    got = {r["el"]: r for r in jobs.read_forecast(spark, f"{work}/table").collect()}
+    log = spark.createDataFrame(batches[0] + batches[1], "received_at timestamp, topic string, payload string")
+    messages = mo.device_messages(log)
+    want = forecast.forecast(forecast.device_outlooks(messages, devices, model, forecast.irradiance(messages)))
+    assert got == {r["el"]: r for r in want.collect()}
+    assert tuple(got["EL1"])[1:] == (30, 22, T0 + dt.timedelta(seconds=8), T0 + dt.timedelta(seconds=25), 17.0)
+    assert got["EL2"]["n_ticks"] == 6 and got["EL2"]["tripped_at"] == T0 + dt.timedelta(seconds=5)
