@@ -44,9 +44,9 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 class Ftrl:
     """Follow-the-regularised-leader with per-coordinate rates and elastic-net penalties."""
 
-    def __init__(self, alpha: float = 0.5, beta: float = 1.0, l1: float = 3.0, l2: float = 0.1):
+    def __init__(self, n_features: int, alpha: float = 0.5, beta: float = 1.0, l1: float = 3.0, l2: float = 0.1):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
-        self.z = np.zeros((1 << FEATURE_BITS) + 1)  # the last coordinate is the constant term
+        self.z = np.zeros(n_features + 1)  # the last coordinate is the constant term
         self.n = np.zeros_like(self.z)
 
     def weights(self, at: np.ndarray) -> np.ndarray:
@@ -68,39 +68,53 @@ class Ftrl:
         return float(self.weights(np.array([len(self.z) - 1]))[0]), at, self.weights(at).astype(np.float32)
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 12_000, passes: int = 5, min_texts: int = 3) -> tuple[float, np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 12_000, max_bytes: int = 64 << 20, passes: int = 5, min_texts: int = 3) -> tuple[float, np.ndarray, np.ndarray]:
     """Fit the classifier on at most ``max_rows`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` holds the ids and 0/1 labels to learn from; rows with a null id or
-    label are left out. The bound keeps the one learning task small whatever
-    the number of labels. Features of fewer than ``min_texts`` texts are ignored.
+    label are left out. The one learning task stops reading once it has
+    ``max_bytes`` of text, so it stays small whatever the number and length of the
+    texts. Features of fewer than ``min_texts`` texts are ignored. Without
+    labelled documents no text counts as toxic. Other columns play no part.
     """
-    chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).dropna().dropDuplicates(["_id"])
+    chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).dropna().dropDuplicates(["_id"])
     chosen = chosen.orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "label", F.xxhash64("_id").alias("turn"))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("text", F.col("_label").alias("label"), F.xxhash64("_id").alias("turn"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: list[tuple[np.ndarray, int]] = []
-        ftrl = Ftrl()
-        constant = np.array([len(ftrl.z) - 1])
+        seen: list[np.ndarray] = []
+        labels_seen: list[int] = []
+        texts_with = np.zeros(1 << FEATURE_BITS, np.uint16)  # counts up to max_rows
+        n_bytes = 0
         for batch, texts in blocks(batches, "text"):
             numbers, of_text = features(texts)
-            order = np.argsort(of_text, kind="stable")
-            parts = np.split(numbers[order], np.cumsum(np.bincount(of_text, minlength=len(texts)))[:-1])
-            for part, label in zip(parts, batch.column("label").to_pylist()):
-                seen.append((np.concatenate((np.unique(part), constant)).astype(np.int32), label))
-        texts_with = np.zeros(len(ftrl.z), np.int64)
-        for at, _ in seen:
-            texts_with[at] += 1
-        texts_with[constant] = min_texts
-        seen = [(at[texts_with[at] >= min_texts], label) for at, label in seen]
+            distinct = np.unique((of_text << FEATURE_BITS) | numbers)
+            ends = np.searchsorted(distinct >> FEATURE_BITS, np.arange(1, len(texts)))
+            for part in np.split((distinct & ((1 << FEATURE_BITS) - 1)).astype(np.int32), ends):
+                texts_with[part] += 1
+                seen.append(part.copy())
+            labels_seen += batch.column("label").to_pylist()
+            n_bytes += len(texts.data)
+            if n_bytes >= max_bytes:
+                break
+        # only features of enough texts get a coordinate
+        known = np.flatnonzero(texts_with >= min_texts)
+        place = np.full(1 << FEATURE_BITS, -1, np.int32)
+        place[known] = np.arange(len(known))
+        for i, part in enumerate(seen):
+            at = place[part]
+            seen[i] = np.append(at[at >= 0], np.int32(len(known)))
+        del texts_with, place
+        ftrl = Ftrl(len(known))
         for _ in range(passes):
-            for at, label in seen:
+            for at, label in zip(seen, labels_seen):
                 ftrl.learn(at, label)
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ftrl.model())], pa.binary())], ["model"])
+        constant, at, weights = ftrl.model()
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((constant, known[at], weights))], pa.binary())], ["model"])
 
-    row = rows.repartition(1).sortWithinPartitions("turn", "text").mapInArrow(learn, "model binary").first()
-    return pickle.loads(row[0])
+    row = rows.repartition(1).sortWithinPartitions("turn", "text").mapInArrow(learn, "model binary").first() if not chosen.isEmpty() else None
+    return pickle.loads(row[0]) if row else (-np.inf, np.zeros(0, np.int64), np.zeros(0, np.float32))
 
 
 def score(docs: DataFrame, model: tuple[float, np.ndarray, np.ndarray], text_col: str = "text") -> DataFrame:
