@@ -102,6 +102,11 @@ def mix_sources(
     of the mix and of the result.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
+    # columns go by their place meanwhile, so that theirs and this function's never clash
+    names = docs.columns
+    docs = docs.toDF(*(f"_in{i}" for i in range(len(names))))
+    weights = weights.select(F.col(source_col).alias("source"), "weight")
+    id_col, text_col, source_col = (f"_in{names.index(name)}" for name in (id_col, text_col, source_col))
     by_source = F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("none"))
     size = n_words(F.col(text_col))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / F.lit(2.0**53)
@@ -110,11 +115,12 @@ def mix_sources(
     sized = docs.withColumn("source_key", by_source).withColumn("size", size).withColumn("key", key)
     keyed = saved(sized.select("source_key", "size", "key"), "mix-keys")
     totals = keyed.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    weighted = weights.select(by_source.alias("source_key"), F.col("weight").cast("double").alias("weight"))
+    weighted = weights.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("none")).alias("source_key"), F.col("weight").cast("double").alias("weight"))
     targets = source_targets(totals.join(weighted, "source_key"), total_ratio, max_repeats)
     epochs = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
     budgets = saved(targets.withColumn("epochs", epochs).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "mix-budgets")
     plan = saved(budgets.join(_cuts(keyed, budgets, few), "source_key").select("source_key", "n_docs", "source_size", "target", "epochs", "rest", "cut"), "mix-plan")
     copies = F.col("epochs") + F.when((F.col("rest") > 0) & (F.col("key") < F.col("cut")), 1).otherwise(0)
     mixed = join_facts(sized, plan, "source_key", "n_docs").withColumn("taken", F.col("size") * copies)
-    return mixed.select(*docs.columns, "size", "source_size", "target", "taken")
+    columns = [F.col(c).alias(name) for c, name in zip(docs.columns, names)]
+    return mixed.select(*columns, "size", "source_size", "target", "taken")

@@ -198,3 +198,23 @@ def test_copies_that_are_only_like_their_original_join_it(spark, monkeypatch, bl
     assert all(len(s & sets[0]) >= 0.8 * len(s | sets[0]) for s in sets)
     got = {r["doc_id"]: r["class_id"] for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == dict.fromkeys(range(1001), 0)
+
+
+def test_toxicity_without_labels_and_with_clashing_columns(spark):
+    rows = [(i, "plain words here" if i % 2 else "grobian words here", 9, "x") for i in range(40)] + [(40, None, 9, "x"), (41, "long " * 200_000, 9, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int, turn string")
+    labels = table.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic"))
+    for none in (labels.filter("false"), labels.withColumn("toxic", F.lit(None).cast("int"))):
+        assert {r["score"] >= 0.3 for r in tox.score(table, tox.train(table, none)).collect()} == {False}
+    scored = tox.score(table, tox.train(table, labels.filter("doc_id < 30")))
+    assert scored.columns == [*table.columns, "score"]
+    assert all((r["score"] >= 0.3) == (r["doc_id"] % 2 == 0) for r in scored.filter("doc_id < 40").collect())
+    assert tox.score(table.filter("false"), tox.train(table.filter("false"), labels)).collect() == []
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["key", "source_key", "cut", "rest", "n_docs", "epochs"]
+    docs = spark.range(50).selectExpr("id AS doc_id", "'a b c' AS text", "'s' AS source", *(f"id + {i} AS {n}" for i, n in enumerate(names)))
+    got = mix_sources(docs, spark.createDataFrame([("s", 1.0)], "source string, weight double"))
+    assert got.columns == [*docs.columns, "size", "source_size", "target", "taken"]
+    assert all([r[n] - r["doc_id"] for n in names] == list(range(6)) for r in got.collect())
