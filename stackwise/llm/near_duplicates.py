@@ -33,6 +33,8 @@ FEW = 8
 #: Texts and bytes of text of a block, about.
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 8 << 20
 BANDS, DRAWS = 16, 4
+#: Large buckets of so many bands are compared whole; in the others only texts meet that these left apart.
+FIRST_BANDS = 3
 #: A shingle is known by this many bits; its place in the table of frequencies by the upper ones.
 ID_BITS, CLASS_BITS = 44, 18
 _ID_MASK = np.uint64((1 << ID_BITS) - 1)
@@ -272,11 +274,12 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
     large = members.filter(F.col("n") > FEW).withColumn("n_blocks", _n_blocks(F.col("n"), F.col("all_bytes")))
     # dealt anew in each bucket, so that a text meets others each time
     large = saved(large.withColumn("block", F.pmod(F.xxhash64("bucket", "id"), "n_blocks")), "large-buckets")
+    first = large.filter(F.col("band") < FIRST_BANDS)
+    if not first.isEmpty():
+        links = links.unionByName(saved(_connecting(first.select("bucket", "block", "id"), texts, rarity, similarity), "block-links"))
+    # most members of the other buckets are connected by now, and those need not meet again
     if not large.isEmpty():
-        links = links.unionByName(saved(_connecting(large.select("bucket", "block", "id"), texts, rarity, similarity), "block-links"))
-    cut = large.filter("n_blocks > 1")
-    if not cut.isEmpty():
-        links = links.unionByName(saved(_connecting(_across(cut, links), texts, rarity, similarity), "links-across"))
+        links = links.unionByName(saved(_connecting(_across(large, links), texts, rarity, similarity), "links-across"))
     return links
 
 
@@ -314,7 +317,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signatures = saved(_signatures(texts, rarity), "signatures")
     bands = [F.max(f"band{i}").alias(f"band{i}") for i in range(BANDS)]
     distinct = saved(signatures.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n_equal"), F.max("n_bytes").alias("n_bytes"), *bands), "distinct-texts")
-    buckets = distinct.select(F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("bucket"), F.col("first").alias("id"), "n_bytes")
+    buckets = distinct.select(F.posexplode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("band", "bucket"), F.col("first").alias("id"), "n_bytes")
     classes = connected(_links(buckets, texts, rarity, similarity)).withColumnRenamed("id", "first")
     facts = distinct.select("digest", "first", "n_equal").join(classes, "first", "left").filter("n_equal > 1 OR class_id IS NOT NULL")
     facts = facts.withColumn("class_id", F.coalesce("class_id", "first"))
