@@ -225,7 +225,7 @@ def _connecting(blocks_of: DataFrame, texts: DataFrame, rarity: Broadcast, simil
 
     kind = texts.schema["id"].dataType
     schema = T.StructType([T.StructField("id", kind), T.StructField("leader", kind)])
-    return blocks_of.join(texts, "id").groupBy("bucket", "block").applyInArrow(compare, schema)
+    return blocks_of.join(texts.hint("merge"), "id").groupBy("bucket", "block").applyInArrow(compare, schema)
 
 
 def _n_blocks(n: Column, n_bytes: Column) -> Column:
@@ -262,13 +262,14 @@ def _links(buckets: DataFrame, docs: DataFrame, rarity: Broadcast, similarity: f
     """Pairs (id, leader) that connect all similar texts of every bucket."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("all_bytes")).filter("n > 1")
     members = saved(join_facts(buckets, saved(sizes, "bucket-sizes"), "bucket", "n"), "bucket-members")
-    texts = saved(docs.select("id", "text").join(members.select("id").distinct(), "id", "left_semi"), "bucket-texts")
+    # The members grow with the corpus, so they are never broadcast, and neither are their texts below.
+    texts = saved(docs.select("id", "text").join(members.select("id").distinct().hint("merge"), "id", "left_semi"), "bucket-texts")
 
     together = members.filter(F.col("n") <= FEW).groupBy("bucket").agg(F.collect_set("id").alias("ids"))
     pairs = together.select("ids", F.explode("ids").alias("leader"))
     pairs = pairs.select(F.explode(F.filter("ids", lambda other: other > F.col("leader"))).alias("id"), "leader").distinct()
     leading = texts.select(F.col("id").alias("leader"), F.col("text").alias("leader_text"))
-    compared = pairs.join(texts, "id").join(leading, "leader").select("id", "leader", "text", "leader_text")
+    compared = pairs.join(texts.hint("merge"), "id").join(leading.hint("merge"), "leader").select("id", "leader", "text", "leader_text")
     links = saved(_alike(compared, rarity, similarity), "similar-pairs")
 
     large = members.filter(F.col("n") > FEW).withColumn("n_blocks", _n_blocks(F.col("n"), F.col("all_bytes")))
