@@ -63,7 +63,7 @@ def edt_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Write per-run EDT rows and their summary as JSON, and return the per-run rows."""
     target = out_dir or work_path(spark, "edt_report")
     per_run = edt_per_run(spark, data_dir)
-    files.write_report(per_run, f"{target}/per_run")
+    files.write_report(per_run, f"{target}/per_run", grows=True)
     stored = files.read_report(spark, f"{target}/per_run", PER_RUN_SCHEMA)
     files.write_report(lt.edt_summary(stored, ["model", "anchor"]), f"{target}/summary")
     return stored

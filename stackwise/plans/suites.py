@@ -16,6 +16,9 @@ from stackwise.plans import scores as sp
 from stackwise.session import work_path
 from stackwise.sources import files
 
+#: Tables with rows for every run.
+PER_RUN = {"edt_per_run"}
+
 INDEX_DDL = "table string, n_rows bigint, path string"
 
 
@@ -24,7 +27,7 @@ def _run_all(spark: SparkSession, data_dir: str, jobs: dict[str, Callable], out_
     for name, job in jobs.items():
         path = f"{out_dir}/{name}"
         table = job(spark, data_dir)
-        files.write_report(table, path)
+        files.write_report(table, path, grows=name in PER_RUN)
         index.append((name, spark.read.json(path).count(), path))
     return spark.createDataFrame(index, INDEX_DDL)
 

@@ -45,9 +45,9 @@ def read_frames_csv(spark: SparkSession, path: str, schema: T.StructType, multil
     return reader.csv(path)
 
 
-def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Save a metric table as JSON lines (one small file: reports are a few rows)."""
-    df.coalesce(1).write.mode(mode).json(path)
+def write_report(df: DataFrame, path: str, mode: str = "errorifexists", grows: bool = False) -> None:
+    """Save a metric table as JSON lines: one small file, or as many as there are tasks for a report that ``grows`` with the data."""
+    (df if grows else df.coalesce(1)).write.mode(mode).json(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
