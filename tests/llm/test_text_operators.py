@@ -131,7 +131,7 @@ def test_search_equals_all_products(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(0, 0.3, (300, 8)).round(1)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1050, [float("nan")] * 8)]
-    got = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, block_rows=16, range_blocks=2)
+    got = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, block_rows=16, range_rows=32)
     whole = np.floor(256 * vectors)
     want = set()
     for i in range(0, 300, 50):
