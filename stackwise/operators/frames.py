@@ -165,3 +165,24 @@ def union_runs(*dfs: DataFrame) -> DataFrame:
 def threshold_scores(df: DataFrame, threshold: float = 0.5, score: str = "score") -> DataFrame:
     """``predicted`` = 1 when the score is strictly above the threshold (NULL gives 0)."""
     return df.withColumn("predicted", F.when(F.col(score) > threshold, 1).otherwise(0))
+
+
+def calibrate_devices(df: DataFrame) -> DataFrame:
+    """Cell voltage, resistance and Faraday efficiency of each device, fitted to its healthy frames.
+
+    The line of cell voltage on current is NULL with fewer than two currents.
+    """
+    healthy = (F.col("fault_active") == 0) & (F.col("is_tripped") == 0)
+    current = F.when(healthy, F.col("stack_current"))
+    x = F.when(F.col("stack_voltage").isNotNull(), current)
+    y = F.when(x.isNotNull(), F.col("stack_voltage") / phys.N_CELLS)
+    flows = current.isNotNull() & F.col("h2_flow_rate").isNotNull()
+    expected = F.sum(F.when(flows, phys.expected_h2_flow(current) / phys.ETA_FARADAY))
+    fits = F.min(x) < F.max(x)
+    fitted = df.groupBy("electrolyser_id").agg(
+        F.count(x).alias("n_rows"), F.when(fits, F.regr_intercept(y, x)).alias("reversible_voltage"), F.when(fits, F.regr_slope(y, x)).alias("ohmic_resistance"),
+        F.when(fits, F.sqrt(F.greatest(F.lit(0.0), F.regr_syy(y, x) - F.regr_slope(y, x) * F.regr_sxy(y, x)) / F.count(x))).alias("rmse"),
+        F.when(expected > 0, F.try_divide(F.sum(F.when(flows, F.col("h2_flow_rate"))), expected)).alias("faraday_efficiency"),
+    )
+    near = lambda name, nominal, share: F.abs(F.col(name) - nominal) <= share * nominal
+    return fitted.withColumn("in_range", near("reversible_voltage", phys.U_REV, 0.02) & near("ohmic_resistance", phys.R_CELL, 0.05))

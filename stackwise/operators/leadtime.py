@@ -9,13 +9,17 @@ alarm). Everything is one ``groupBy`` per run, then small aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackwise.operators.metrics import with_prf
+
 # Lead-time gates: mean EDT above zero, early share above 70 %, no negative EDT, mean above 10 s.
 GATE_MIN_EARLY_RATE = 0.70
 GATE_MIN_MEAN_EDT = 10.0
 HISTOGRAM_BINS = 20
+# A threshold may be chosen above these shares of true alarms and of trips found.
+CHOICE_MIN_PRECISION, CHOICE_MIN_RECALL = 0.85, 0.90
 
 
 def edt_status(edt: str = "edt", first_alarm: str = "first_alarm"):
@@ -147,3 +151,27 @@ def edt_timeline(per_run: DataFrame, n: int = 10, key: str = "run_id") -> DataFr
     """The first ``n`` runs by id with alarm time, anchor, midpoint and status (a top-n report)."""
     mid = F.when(F.col("status") != "missed", (F.col("first_alarm") + F.col("anchor_time")) / 2)
     return per_run.orderBy(key).limit(n).select(key, "first_alarm", "anchor_time", mid.alias("midpoint"), "status")
+
+
+def threshold_outcomes(scored: DataFrame, thresholds: list[float]) -> DataFrame:
+    """What each alarm threshold would have caught, per model, over runs that trip and runs that don't.
+
+    ``scored`` holds run_id, model, timestamp, score and trip_time (NULL if the run
+    never trips). ``chosen`` marks the threshold that warns earliest among the
+    precise ones that miss few trips. One pass finds the first alarms of all thresholds.
+    """
+    alarms = [
+        F.struct(F.lit(t).alias("threshold"), F.min(F.when(F.col("score") > t, F.col("timestamp"))).alias("first_alarm")) for t in thresholds
+    ]
+    runs = scored.groupBy("run_id", "model").agg(F.min("trip_time").alias("trip_time"), F.array(*alarms).alias("_alarms"))
+    per_run = runs.select("model", "trip_time", F.inline("_alarms"))
+    trips, alarmed = F.col("trip_time").isNotNull(), F.col("first_alarm").isNotNull()
+    counts = per_run.groupBy("model", "threshold").agg(
+        F.count_if(trips & alarmed).alias("tp"), F.count_if(~trips & alarmed).alias("fp"),
+        F.count_if(trips & ~alarmed).alias("fn"), F.count_if(~trips & ~alarmed).alias("tn"),
+        F.avg(F.col("trip_time") - F.col("first_alarm")).alias("mean_lead"),
+    )
+    rated = with_prf(counts).drop("f1")
+    good = F.when((F.col("precision") > CHOICE_MIN_PRECISION) & (F.col("recall") > CHOICE_MIN_RECALL), F.struct("mean_lead", "threshold"))
+    best = F.max(good).over(Window.partitionBy("model"))
+    return rated.withColumn("chosen", F.coalesce(good == best, F.lit(False)))

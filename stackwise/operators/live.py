@@ -324,8 +324,8 @@ def fault_intervals(commands: DataFrame, devices: DataFrame, fault_types: DataFr
     )
 
 
-def label_active_faults(tick_rows: DataFrame, intervals: DataFrame, bucket_seconds: int = 600) -> DataFrame:
-    """Sorted distinct faults active on the tick's device at its time (empty when none).
+def faults_at(tick_rows: DataFrame, intervals: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Each tick with each fault interval that holds its time (one row without a fault when none does).
 
     Intervals are laid out in time buckets from the first to the last tick, so
     that a tick meets only those of its device and bucket.
@@ -343,8 +343,12 @@ def label_active_faults(tick_rows: DataFrame, intervals: DataFrame, bucket_secon
         & (iv["start_time"] <= ticks_at["tick_time"])
         & (iv["end_time"].isNull() | (ticks_at["tick_time"] < iv["end_time"]))
     )
-    joined = ticks_at.join(iv, cond, how="left").select(ticks_at["el"], "sequence_id", "tick_time", "fault")
-    return joined.groupBy("el", "sequence_id", "tick_time").agg(
+    return ticks_at.join(iv, cond, how="left").select(ticks_at["el"], "sequence_id", "tick_time", "fault", "start_time")
+
+
+def label_active_faults(tick_rows: DataFrame, intervals: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Sorted distinct faults active on the tick's device at its time (empty when none)."""
+    return faults_at(tick_rows, intervals, bucket_seconds).groupBy("el", "sequence_id", "tick_time").agg(
         F.array_sort(F.array_distinct(F.collect_list("fault"))).alias("active_faults")
     )
 
@@ -374,6 +378,23 @@ def ingest_rows(readings_df: DataFrame, sensor_types: DataFrame) -> DataFrame:
     )
 
 
+def envelope_points(checked: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    """Points for the series store from the valid rows of checked envelopes that still have their ``payload``.
+
+    Sensors missing from the catalog are kept, without a cell. Of envelopes with one
+    device, sensor, time and number, the first to arrive counts.
+    """
+    sensor = F.lower(F.regexp_replace("sensor_id", r"(?U)^\s+|\s+$", ""))
+    key = ["el", "sensor", "ts", "sequence_id"]
+    named = checked.filter("valid").select(
+        F.col("stack_id").alias("el"), F.col("site_id").alias("plant"), sensor.alias("sensor"), "ts", F.col("seq").alias("sequence_id"),
+        F.when(F.col("unit") == "LPM", "L/min").otherwise(F.col("unit")).alias("unit"), "value", "received_at", "payload",
+    )
+    first = named.groupBy(*key).agg(F.min(F.struct("received_at", "payload", "plant", "unit", "value")).alias("_first")).select(*key, "_first.*")
+    cells = F.broadcast(sensor_types.select("sensor", "cell"))
+    return first.join(cells, "sensor", "left").select("el", "plant", "sensor", "cell", "unit", "ts", "value", "sequence_id", F.to_date("ts").alias("date"))
+
+
 def production(tick_rows: DataFrame, max_hold: float = GAP_SECONDS) -> DataFrame:
     """Hydrogen, energy and efficiency per plant and UTC hour, from ticks with ``plant`` and ``stack_voltage``.
 
@@ -396,8 +417,8 @@ def production(tick_rows: DataFrame, max_hold: float = GAP_SECONDS) -> DataFrame
     return totals.withColumn("efficiency", efficiency)
 
 
-def availability(statuses: DataFrame) -> DataFrame:
-    """Time up and down, trips and their reasons per device, from its status messages.
+def status_timeline(statuses: DataFrame) -> DataFrame:
+    """Each device's status messages with how long they held and whether it was down before.
 
     A status holds until the device's next message; only 'TRIPPED' is down. Copies
     of a message count once, and are down if one of them is. Timelines are cut
@@ -412,13 +433,59 @@ def availability(statuses: DataFrame) -> DataFrame:
     by_minute = Window.partitionBy("el").orderBy("_minute")
     edges = minutes.select("el", "_minute", F.lead("_first").over(by_minute).alias("_then"), F.lag("_last").over(by_minute).alias("_before"))
     inside = Window.partitionBy("el", "_minute").orderBy("_t", "sequence_id")
-    held = rows.join(edges, ["el", "_minute"]).withColumns(
+    return rows.join(edges, ["el", "_minute"]).withColumns(
         {
             "_held": F.coalesce(F.lead("_t").over(inside), F.col("_then"), F.col("_t")) - F.col("_t"),
             "_was_down": F.coalesce(F.lag("down").over(inside), F.col("_before"), F.lit(False)),
         }
     )
-    totals = held.groupBy("el").agg(
+
+
+def status_changes(statuses: DataFrame) -> DataFrame:
+    """Where devices go down or come up again: ``ts``, and the time of the next change (NULL when none).
+
+    A device counts as up before its first message, so its first change is a trip.
+    """
+    changes = status_timeline(statuses).filter("down != _was_down")
+    following = F.lead("timestamp").over(Window.partitionBy("el").orderBy("_t", "sequence_id"))
+    return changes.select("el", "sequence_id", "timestamp", F.timestamp_micros("_t").alias("ts"), "down", "reasons", following.alias("next_change"))
+
+
+def time_to_trip(tick_rows: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Ticks of devices that are up and will trip, with ``trip_time`` and ``time_to_failure`` in seconds.
+
+    ``tick_rows`` needs ``el``, ``timestamp`` and ``tick_time``.
+    """
+    changes = status_changes(statuses)
+    state = changes.select("el", "ts", "sequence_id", "down", F.col("next_change").alias("trip_time"))
+    # up from the beginning of time until the first trip
+    start = changes.groupBy("el").agg(F.min("timestamp").alias("trip_time")).select(
+        "el", F.timestamp_micros(F.lit(0)).alias("ts"), F.lit(None).cast("long").alias("sequence_id"), F.lit(False).alias("down"), "trip_time"
+    )
+    value = F.struct("ts", "sequence_id", "down", "trip_time")
+    known = asof_latest(tick_rows, state.unionByName(start), by=["el"], time_col="tick_time", value=value, name="_state", right_time="ts")
+    ahead = known.filter("NOT _state.down AND _state.trip_time IS NOT NULL").withColumn("trip_time", F.col("_state.trip_time")).drop("_state")
+    return ahead.withColumn("time_to_failure", F.round(F.col("trip_time") - F.col("timestamp"), 6))
+
+
+def firings_before(trips: DataFrame, firings: DataFrame, within_seconds: int = 300) -> DataFrame:
+    """Sorted distinct faults whose rules fired on a device in the time before its trips.
+
+    Both sides are laid out in time buckets, so that a trip meets only the windows around it.
+    """
+    def bucket(time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / (within_seconds * 1_000_000))
+
+    since = F.col("tick_time") - F.make_interval(secs=F.lit(within_seconds))
+    around = trips.select("el", "sequence_id", "tick_time", F.explode(F.sequence(bucket(since), bucket(F.col("tick_time")) + 1)).alias("_bucket"))
+    windows = firings.select("el", "fault", "window_start", "window_end", bucket(F.col("window_end")).alias("_bucket"))
+    met = around.join(windows, ["el", "_bucket"]).filter((F.col("window_end") > since) & (F.col("window_start") <= F.col("tick_time")))
+    return met.groupBy("el", "sequence_id", "tick_time").agg(F.array_sort(F.collect_set("fault")).alias("signatures"))
+
+
+def availability(statuses: DataFrame) -> DataFrame:
+    """Time up and down, trips and their reasons per device, from its status messages."""
+    totals = status_timeline(statuses).groupBy("el").agg(
         F.timestamp_micros(F.min("_t")).alias("first_seen"), F.timestamp_micros(F.max("_t")).alias("last_seen"),
         F.count_if(F.col("down") & ~F.col("_was_down")).alias("trips"),
         (F.sum(F.when(F.col("down"), 0).otherwise(F.col("_held"))) / 1_000_000).alias("up_seconds"),

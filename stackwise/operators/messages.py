@@ -357,9 +357,10 @@ def _of_kind(path: str, text: bool) -> Column:
     return F.when(F.coalesce(is_text if text else ~is_text, F.lit(True)), F.col(f"_msg.{path}"))
 
 
-def validate_envelopes(envelopes: DataFrame) -> DataFrame:
+def validate_envelopes(envelopes: DataFrame, *others: str) -> DataFrame:
     """Flatten nested envelopes and list each required field that is missing,
-    NULL or of the wrong JSON type; a non-object payload gives ['payload']."""
+    NULL or of the wrong JSON type; a non-object payload gives ['payload'].
+    ``others`` are columns of the envelopes to keep."""
     parsed = with_parsed(envelopes, schema=ENVELOPE_PAYLOAD_SCHEMA)
     m = F.col("_msg")
     is_obj = F.col("_obj").isNotNull()
@@ -395,6 +396,7 @@ def validate_envelopes(envelopes: DataFrame) -> DataFrame:
         keep(fields["quality.status"]).alias("quality_status"),
         keep(fields["quality.seq"]).alias("seq"),
         errors.alias("errors"),
+        *others,
     ).withColumn("valid", F.size("errors") == 0)
 
 

@@ -219,3 +219,8 @@ def frames_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
 def order_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """All frames by run and time, repeats included; a long run is sorted by many tasks."""
     return fo.order_frames(read_table(spark, data_dir, "stack_frames"))
+
+
+def calibrate_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's own electrical constants, to replace the assumed ones."""
+    return fo.calibrate_devices(frames(spark, data_dir, by_run=False))

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackwise.operators import drift
 from stackwise.operators import frames as fo
 from stackwise.operators import labels as lo
 from stackwise.operators import live
 from stackwise.operators import messages as mo
 from stackwise.operators import signatures as sig
-from stackwise.schemas import CELLS, PLANT_DEVICE
+from stackwise.schemas import CELLS, HORIZONS, PLANT_DEVICE
 from stackwise.session import work_path
 from stackwise.sources import files
 from stackwise.sources.tables import broker_log, frames, read_table
+from stackwise.streaming import jobs
 
 CELL_SUBSCRIPTION = "electrolyser/+/+/cell/#"
 
@@ -248,7 +250,7 @@ def production_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time up and down of each device, with its trips and their reasons."""
-    return live.availability(mo.status_events(telemetry(spark, data_dir)).filter("sequence_id IS NOT NULL"))
+    return live.availability(_statuses(spark, data_dir))
 
 
 UNION_MEASURES = [*CELLS, "stack_current", "stack_voltage", "stack_temperature", "stack_pressure", "h2_flow_rate", "o2_flow_rate", "water_flow", "tank_pressure"]
@@ -266,3 +268,69 @@ def union_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("live").alias("source"), F.col("el").alias("run"), (F.col("timestamp") - F.col("_start")).alias("timestamp"), *UNION_MEASURES
     )
     return fo.union_runs(recorded, lived)
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """A table computed once, for jobs that read it several times."""
+    path = work_path(spark, name)
+    files.write_frames(df, path, "parquet")
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def ingest_envelopes(spark: SparkSession, data_dir: str, store: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Add the second gateway's telemetry to a folder of the series store (a new one by default)."""
+    checked = _stored(spark, mo.validate_envelopes(broker_log(spark, data_dir, "envelopes"), "payload"), "checked_envelopes")
+    return jobs.ingest_envelopes(
+        checked, read_table(spark, data_dir, "sensor_types"), store or work_path(spark, "envelope_points"), quarantine or work_path(spark, "envelope_quarantine")
+    )
+
+
+def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mo.status_events(telemetry(spark, data_dir)).filter("sequence_id IS NOT NULL")
+
+
+def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live trip with its reason and length, the faults active then, and the rules that fired in the five minutes before."""
+    found = live.status_changes(_statuses(spark, data_dir)).filter("down").select(
+        "el", "sequence_id", F.col("ts").alias("tick_time"), F.array_max("reasons").alias("reason"), mo.epoch_to_timestamp(F.col("next_change")).alias("restored_at")
+    )
+    trips = _stored(spark, found, "trips")
+    key = ["el", "sequence_id", "tick_time"]
+    faults = live.faults_at(trips.select(*key), _intervals(spark, data_dir)).groupBy(*key).agg(
+        F.array_sort(F.collect_set("fault")).alias("active_faults"), F.min("start_time").alias("_since")
+    )
+    signatures = live.firings_before(trips, live_fault_detection(spark, data_dir))
+    return trips.join(faults, key, "left").join(signatures, key, "left").select(
+        "el", F.col("tick_time").alias("tripped_at"), "sequence_id", "reason", "restored_at", "active_faults",
+        ((F.unix_micros("tick_time") - F.unix_micros("_since")) / 1_000_000).alias("fault_seconds"),
+        F.coalesce("signatures", F.array().cast("array<string>")).alias("signatures"),
+    )
+
+
+def live_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ticks before real trips as labelled frames, written as Parquet to ``out_dir`` (a new folder by default)."""
+    readings = all_readings(spark, data_dir)
+    ticks = live.ticks(readings).withColumns({"stack_voltage": live.stack_voltage(), "tick_time": mo.epoch_to_timestamp(F.col("timestamp"))})
+    sun = live.plant_irradiance(mo.dedupe_readings(readings)).filter("value IS NOT NULL")
+    labelled = live.time_to_trip(ticks, _statuses(spark, data_dir))
+    measured = fo.process_metrics(live.with_irradiance(labelled, sun, read_table(spark, data_dir, "electrolysers")).withColumn("irradiance", F.col("_irr.value")))
+    flags = [(F.col("time_to_failure") <= h).cast("int").alias(f"will_fail_{h}s") for h in HORIZONS]
+    rows = _stored(spark, measured.select("el", "sequence_id", "timestamp", "tick_time", *UNION_MEASURES, "h2_o2_ratio", "efficiency", "power", "irradiance", "trip_time", "time_to_failure", *flags), "live_frames")
+    if rows.filter("time_to_failure <= 0").count():
+        raise ValueError("some live frames have a time to failure that is not positive")
+    faults = live.label_active_faults(rows.select("el", "sequence_id", "tick_time"), _intervals(spark, data_dir)).drop("tick_time")
+    first = [c for c in rows.columns[: rows.columns.index("trip_time")] if c != "tick_time"]
+    target = out_dir or work_path(spark, "live_training_set")
+    files.write_frames(rows.join(faults, ["el", "sequence_id"]).select(*first, "active_faults", *rows.columns[rows.columns.index("trip_time"):]), target, "parquet")
+    return spark.read.parquet(target)
+
+
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the live values of each measure lie from the recorded ones."""
+    recorded = frames(spark, data_dir, by_run=False).select(F.lit(False).alias("is_new"), *UNION_MEASURES)
+    ticks = live.ticks(all_readings(spark, data_dir)).withColumn("stack_voltage", live.stack_voltage())
+    counts = _stored(spark, drift.value_counts(recorded.unionByName(ticks.select(F.lit(True).alias("is_new"), *UNION_MEASURES)), UNION_MEASURES), "value_counts")
+    measures = spark.createDataFrame([(m,) for m in UNION_MEASURES], "measure string")
+    return measures.join(drift.compared(counts), "measure", "left").select(
+        "measure", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_recorded", "n_live")], "mean_recorded", "mean_live", "shift", "ks"
+    )

@@ -183,3 +183,12 @@ def credibility_report(spark: SparkSession, data_dir: str, model: str = "boosted
         F.col("auc").alias("detail"),
     )
     return leakage.unionByName(balance).unionByName(features).unionByName(auc)
+
+
+def choose_alarm_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning time and false alarms of nineteen thresholds per external model, and the one to use."""
+    usable = lo.with_trip_time(frames(spark, data_dir)).filter("trip_time IS NULL OR timestamp < trip_time").select(*KEY, "trip_time")
+    scored = usable.join(frame_scores(spark, data_dir), on=KEY, how="inner")
+    return lt.threshold_outcomes(scored, [k / 20 for k in range(1, 20)]).select(
+        "model", "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "mean_lead", "chosen"
+    )

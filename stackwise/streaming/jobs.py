@@ -311,6 +311,39 @@ def read_series(spark: SparkSession, store: str, late_store: str) -> DataFrame:
     return stored.unionByName(spark.read.schema(live.POINT_SCHEMA).parquet(late_store)) if fs.exists(path) else stored
 
 
+def add_points(points: DataFrame, stored: DataFrame | None, target: str) -> None:
+    """Append the points that ``stored`` lacks to a folder, under their dates."""
+    key = ["date", "el", "sensor", "ts", "sequence_id"]
+    if stored is not None:
+        dates = [row["date"] for row in points.select("date").distinct().collect()]
+        points = points.join(stored.filter(F.col("date").isin(dates)).select(*key), key, "left_anti")
+    spread = points.repartition("date", F.pmod(F.hash("el", "sensor"), F.lit(16)))
+    spread.write.mode("append").partitionBy("date").parquet(target)
+
+
+def ingest_envelopes(checked: DataFrame, sensor_types: DataFrame, store: str, quarantine: str) -> DataFrame:
+    """Add the points of checked envelopes to a folder of the series store, and the invalid ones to a quarantine table.
+
+    ``checked`` comes from a saved table, since it is read several times. Running again
+    adds no point and no invalid envelope. Returns the points of these envelopes.
+    """
+    spark = checked.sparkSession
+    points = live.envelope_points(checked, sensor_types)
+
+    def known(path: str, schema: str | T.StructType) -> DataFrame | None:
+        fs, folder = KeyedTable._fs(spark, path)
+        return spark.read.schema(schema).parquet(path) if fs.exists(folder) else None
+
+    add_points(points, known(store, live.POINT_SCHEMA), store)
+    invalid = checked.filter("NOT valid")
+    before = known(quarantine, invalid.schema)
+    if before is not None:
+        same = F.col("new.received_at").eqNullSafe(F.col("old.received_at")) & F.col("new.payload").eqNullSafe(F.col("old.payload"))
+        invalid = invalid.alias("new").join(before.alias("old"), same, "left_anti")
+    invalid.write.mode("append").parquet(quarantine)
+    return points
+
+
 def backfill_late_readings(log: DataFrame, sensor_types: DataFrame, store: str, late_store: str) -> None:
     """Add the catalog readings of a recorded log that a series store lacks, under their dates.
 
@@ -318,8 +351,4 @@ def backfill_late_readings(log: DataFrame, sensor_types: DataFrame, store: str,
     meanwhile. Only the dates of the log are compared, and running again adds nothing.
     """
     points = live.ingest_rows(mo.dedupe_readings(mo.readings(log)), sensor_types)
-    key = ["date", "el", "sensor", "ts", "sequence_id"]
-    dates = [row["date"] for row in points.select("date").distinct().collect()]
-    stored = read_series(log.sparkSession, store, late_store).filter(F.col("date").isin(dates)).select(*key)
-    missing = points.join(stored, key, "left_anti").repartition("date", F.pmod(F.hash("el", "sensor"), F.lit(16)))
-    missing.write.mode("append").partitionBy("date").parquet(late_store)
+    add_points(points, read_series(log.sparkSession, store, late_store), late_store)
