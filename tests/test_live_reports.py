@@ -49,22 +49,22 @@ def test_firings_before_a_trip(spark):
     assert {r["sequence_id"]: r["signatures"] for r in got.collect()} == {i: found for i, found in want.items() if found}
 
 
-def test_incidents_are_the_trips_that_availability_counts(spark, small_dir):
-    incidents = lp.incident_report(spark, small_dir).collect()
-    trips = {r["el"]: r["trips"] for r in lp.availability_report(spark, small_dir).filter("trips > 0").collect()}
+def test_incidents_are_the_trips_that_availability_counts(spark, trip_dir):
+    incidents = lp.incident_report(spark, trip_dir).collect()
+    trips = {r["el"]: r["trips"] for r in lp.availability_report(spark, trip_dir).filter("trips > 0").collect()}
     found = {}
     for r in incidents:
         found[r["el"]] = found.get(r["el"], 0) + 1
         assert r["restored_at"] is None or r["restored_at"] > r["tripped_at"]
         assert bool(r["active_faults"]) == (r["fault_seconds"] is not None)
-    assert found == trips
+    assert found == trips and trips
 
 
-def test_live_training_frames_precede_a_trip(spark, small_dir):
-    got = lp.live_training_set(spark, small_dir)
+def test_live_training_frames_precede_a_trip(spark, trip_dir):
+    got = lp.live_training_set(spark, trip_dir)
     assert got.filter("time_to_failure <= 0 OR will_fail_30s > will_fail_60s OR active_faults IS NULL").count() == 0
-    assert got.count() == got.select("el", "sequence_id").distinct().count()
-    frames = lp.readings_to_frames(spark, small_dir)
+    assert got.count() == got.select("el", "sequence_id").distinct().count() > 0
+    frames = lp.readings_to_frames(spark, trip_dir)
     assert got.select(*frames.columns).exceptAll(frames).count() == 0
 
 
