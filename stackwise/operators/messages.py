@@ -131,12 +131,17 @@ def device_messages(broker_log: DataFrame) -> DataFrame:
 
 
 def readings(broker_log: DataFrame) -> DataFrame:
-    """Sensor readings of :func:`device_messages`.
+    """Sensor readings of a broker log (see :func:`only_readings`)."""
+    return only_readings(device_messages(broker_log))
+
+
+def only_readings(messages: DataFrame) -> DataFrame:
+    """The sensor readings among parsed :func:`device_messages`.
 
     Columns: received_at, topic, el, sensor, cell, unit, timestamp (epoch
     seconds), ts (event time), value, sequence_id.
     """
-    return device_messages(broker_log).filter("is_reading").select(
+    return messages.filter("is_reading").select(
         "received_at", "topic", "el", "sensor", "cell", "unit", "timestamp", "ts", "value", "sequence_id"
     )
 
@@ -270,23 +275,23 @@ def audit_topics(broker_log: DataFrame, sensor_types: DataFrame) -> DataFrame:
 def frames_to_messages(frames_df: DataFrame, sensor_types: DataFrame, devices: DataFrame) -> DataFrame:
     """Each frame as the per-sensor reading messages its device publishes.
 
-    The frame is unpivoted over the device sensors of the catalog, joined to the
-    catalog (unit, suffix, rounding) and to the registry (plant); the value is
-    rounded half-up, and a NULL value leaves the key out of the payload.
+    The frame is joined to the registry (plant), unpivoted over the device sensors
+    of the catalog and joined to it (unit, suffix, rounding); the value is rounded
+    half-up, and a NULL value leaves the key out of the payload.
     """
     device_sensors = [
         "cell_1_voltage", "cell_2_voltage", "cell_3_voltage", "cell_4_voltage", "cell_5_voltage",
         "stack_current", "stack_temperature", "stack_pressure", "h2_flow_rate", "o2_flow_rate",
         "tank_pressure", "water_flow",
     ]
-    long = frames_df.unpivot(
-        ["run_id", "timestamp", "electrolyser_id"], device_sensors, "sensor", "raw_value"
+    registered = frames_df.join(devices.select("electrolyser_id", "plant_id"), on="electrolyser_id", how="inner")
+    long = registered.unpivot(
+        ["run_id", "timestamp", "electrolyser_id", "plant_id"], device_sensors, "sensor", "raw_value"
     )
     catalog = F.broadcast(
         sensor_types.filter(~F.col("plant_level")).select("sensor", "cell", "unit", "topic_suffix", "decimals")
     )
-    registry = devices.select("electrolyser_id", "plant_id")
-    joined = long.join(catalog, on="sensor", how="inner").join(registry, on="electrolyser_id", how="inner")
+    joined = long.join(catalog, on="sensor", how="inner")
     value = round_half_up(F.col("raw_value"), F.col("decimals"))
     staged = joined.withColumns(
         {"value": value, "sequence_id": F.floor("timestamp").cast("long")}

@@ -69,8 +69,17 @@ def rolling_slope_exprs(cols, windows, key=RUN_KEY, time=TIME) -> dict[str, Colu
     }
 
 
-def lag_exprs(cols, lags, key=RUN_KEY, time=TIME) -> dict[str, Column]:
-    return {f"{c}_lag_{k}": F.lag(c, k).over(run_window(key, time)) for c in cols for k in lags}
+def lag_exprs(cols, lags, key=RUN_KEY, time=TIME, window=None) -> dict[str, Column]:
+    w = window or run_window(key, time)
+    return {f"{c}_lag_{k}": F.lag(c, k).over(w) for c in cols for k in lags}
+
+
+def in_chunks(df, exprs: dict[str, Column], lookback: int, keep: list[str], chunk_rows=rolling.CHUNK_ROWS, key=RUN_KEY, time=TIME):
+    """Columns over :func:`runs.in_chunk` windows that look back at most ``lookback`` frames.
+
+    Each chunk of a run borrows that many frames before it, so a long run spreads over tasks.
+    """
+    return runs.own_rows(runs.chunked(df, lookback, chunk_rows, key=key, time=time).withColumns(exprs)).select(*keep, *exprs)
 
 
 def _apply(df: DataFrame, exprs: dict[str, Column], keep: list[str] | None) -> DataFrame:
@@ -100,9 +109,9 @@ def lag_features(df, cols=SENSORS, lags=DEFAULT_LAGS, key=RUN_KEY, time=TIME, ke
     return _apply(df, lag_exprs(cols, lags, key, time), keep)
 
 
-def gradient_exprs(key=RUN_KEY, time=TIME) -> dict[str, Column]:
+def gradient_exprs(key=RUN_KEY, time=TIME, window=None) -> dict[str, Column]:
     """First differences (not divided by time) of stack temperature and tank pressure."""
-    w = run_window(key, time)
+    w = window or run_window(key, time)
     return {
         "temp_gradient": F.col("stack_temperature") - F.lag("stack_temperature", 1).over(w),
         "pressure_gradient": F.col("tank_pressure") - F.lag("tank_pressure", 1).over(w),
@@ -123,8 +132,8 @@ def time_since_start(df, key=RUN_KEY, time=TIME, keep=None):
     return _apply(staged, {"time_since_start": F.col(time) - F.col("_run_start")}, keep).drop("_run_start")
 
 
-def efficiency_deviation_expr(n: int = 30, key=RUN_KEY, time=TIME) -> Column:
-    return F.col("efficiency") - F.avg("efficiency").over(trailing(n, key, time))
+def efficiency_deviation_expr(n: int = 30, key=RUN_KEY, time=TIME, window=None) -> Column:
+    return F.col("efficiency") - F.avg("efficiency").over(window or trailing(n, key, time))
 
 
 def efficiency_deviation(df, n=30, key=RUN_KEY, time=TIME, keep=None):

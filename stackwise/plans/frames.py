@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stackwise.operators import frames as fo
 from stackwise.operators import labels as lo
 from stackwise.operators import metrics as mo
-from stackwise.operators import rolling
+from stackwise.operators import rolling, runs
 from stackwise.operators import windows as wo
 from stackwise.schemas import FRAME_COLUMNS, LABELLED_SCHEMA, MEASURES, SENSORS
 from stackwise.sources import files
@@ -119,14 +119,13 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's value 1, 5 and 10 rows earlier in its run."""
-    out = rolling.run_window_features(frames(spark, data_dir), SENSORS, (), (), wo.DEFAULT_LAGS)
-    return out.drop("_pos")
+    lags = wo.lag_exprs(SENSORS, wo.DEFAULT_LAGS, window=runs.in_chunk())
+    return wo.in_chunks(frames(spark, data_dir), lags, max(wo.DEFAULT_LAGS), KEY)
 
 
 def gradients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First differences of stack temperature and tank pressure (run-chunk kernel)."""
-    out = rolling.run_window_features(frames(spark, data_dir), (), (), (), (), ("gradients",))
-    return out.drop("_pos")
+    """First differences of stack temperature and tank pressure."""
+    return wo.in_chunks(frames(spark, data_dir), wo.gradient_exprs(window=runs.in_chunk()), 1, KEY)
 
 
 def time_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +133,9 @@ def time_since_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def efficiency_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Efficiency minus its trailing 30-row mean (run-chunk kernel)."""
-    out = rolling.run_window_features(frames(spark, data_dir), (), (), (), (), ("efficiency_deviation",))
-    return out.drop("_pos")
+    """Efficiency minus its trailing 30-row mean."""
+    deviation = wo.efficiency_deviation_expr(window=runs.in_chunk().rowsBetween(-29, 0))
+    return wo.in_chunks(frames(spark, data_dir), {"efficiency_deviation": deviation}, 29, KEY)
 
 
 def drop_warmup(spark: SparkSession, data_dir: str) -> DataFrame:

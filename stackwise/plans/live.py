@@ -171,14 +171,15 @@ def window_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.window_history(kept_readings(spark, data_dir))
 
 
-def device_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and status messages of devices (not the plant), with plant and event time."""
-    events = mo.device_messages(telemetry(spark, data_dir)).filter(F.col("el") != PLANT_DEVICE)
-    return events.select("el", "ts", "topic", mo.topic_plant(F.col("topic")).alias("plant"))
+def device_events(messages: DataFrame) -> DataFrame:
+    """Device, plant and event time of the messages that devices (not the plant) sent, each once."""
+    return messages.filter(F.col("el") != PLANT_DEVICE).select("el", "ts", mo.topic_plant(F.col("topic")).alias("plant")).distinct()
 
 
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.consecutive_gaps(device_events(spark, data_dir), "el", "ts")
+    """Silences of each device. The log is parsed once; its event times are saved for the passes over them."""
+    events = _stored(spark, device_events(mo.device_messages(telemetry(spark, data_dir))), "event_times")
+    return live.consecutive_gaps(events, "el", "ts")
 
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,16 +187,16 @@ def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = mo.dedupe_readings(all_readings(spark, data_dir))
-    fired = sig.fire_rules(sig.window_inputs(rows))
-    dropout = sig.dropout_firings(device_events(spark, data_dir))
-    return fired.unionByName(dropout)
+    """Signature rules that fire per device and 4-second window. The log is parsed once and saved for both kinds of rule."""
+    messages = _stored(spark, mo.device_messages(telemetry(spark, data_dir)).drop("status", "reason"), "device_messages")
+    fired = sig.fire_rules(sig.window_inputs(mo.dedupe_readings(mo.only_readings(messages))))
+    return fired.unionByName(sig.dropout_firings(device_events(messages)))
 
 
 def signature_scorecard(spark: SparkSession, data_dir: str, within_seconds: int = 4) -> DataFrame:
     """Per fault episode: did its own rule fire on its device within the first seconds?"""
     episodes = _intervals(spark, data_dir).select("el", "fault", "start_time")
-    firings = live_fault_detection(spark, data_dir)
+    firings = _stored(spark, live_fault_detection(spark, data_dir), "firings")
     registry = read_table(spark, data_dir, "electrolysers").select(F.col("electrolyser_id").alias("device"), F.col("plant_id").alias("plant"))
     device_firings = firings.filter(F.col("el") != PLANT_DEVICE).select("el", "fault", "window_start", "window_end")
     plant_firings = firings.filter(F.col("el") == PLANT_DEVICE).join(registry, on="plant", how="inner").select(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -297,29 +298,70 @@ def multi_horizon(spark: SparkSession, data_dir: str, horizons=HORIZONS) -> Data
     return out
 
 
-FAULT_METRICS_DDL = "fault_type string, n_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, precision double, recall double, f1 double"
+OUTCOMES_DDL = "tn bigint, fp bigint, fn bigint, tp bigint, precision double, recall double, f1 double"
+FAULT_METRICS_DDL = f"fault_type string, n_rows bigint, {OUTCOMES_DDL}"
+CROSS_FAULT_DDL = f"train_fault string, test_fault string, n_test bigint, {OUTCOMES_DDL}"
+
+
+def feature_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full feature table with ``y`` (trip within 60 seconds), each class split 80/20 by a seeded hash draw; stored once."""
+
+    def build() -> str:
+        rows = feature_rows(spark, data_dir).withColumn("y", F.col("will_fail_60s"))
+        path = work_path(spark, "feature_split")
+        so.stratified_split(rows, "y", (0.8, 0.2), ("train", "test"), seed=SEED).write.parquet(path)
+        return path
+
+    return spark.read.parquet(_memo(spark, data_dir, "feature_split", build))
+
+
+def _outcomes(scored: DataFrame, by: list[str], min_rows: int, total: str = "n_rows") -> DataFrame:
+    """Confusion counts and metrics of ``predicted`` per group of at least ``min_rows`` rows."""
+    names = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+    cells = [F.count_if((F.col("y") == y) & (F.col("predicted") == p)).alias(name) for name, (y, p) in names.items()]
+    counts = scored.groupBy(*by).agg(F.count("*").alias(total), *cells)
+    return met.with_prf(counts.filter(F.col(total) >= min_rows)).select(*by, total, *names, "precision", "recall", "f1")
 
 
 def model_metrics_by_fault(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
     """Held-out metrics per fault type of one boosted model on the full feature table.
 
-    Each class of the 60-second label is split 80/20 by a seeded hash draw.
     Fault types with fewer than ``min_rows`` test rows are left out.
     """
-    rows = feature_rows(spark, data_dir).withColumn("y", F.col("will_fail_60s"))
-    split = so.stratified_split(rows, "y", (0.8, 0.2), ("train", "test"), seed=SEED)
+    split = feature_split(spark, data_dir)
     try:
-        model = tr.fit_trip_model(split.filter("split = 'train'"), model_inputs(rows), "boosted")
+        model = tr.fit_trip_model(split.filter("split = 'train'"), model_inputs(split), "boosted")
     except tr.NoTrainingData:
         return _empty(spark, FAULT_METRICS_DDL)
-    scored = model.score(split.filter("split = 'test' AND fault_type != 'none'"))
-    counts = scored.groupBy("fault_type").agg(
-        F.count("*").alias("n_rows"), *[
-            F.count_if((F.col("y") == y) & (F.col("predicted") == p)).alias(name)
-            for name, y, p in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))
-        ]
-    )
-    return met.with_prf(counts.filter(F.col("n_rows") >= min_rows)).select("fault_type", "n_rows", "tn", "fp", "fn", "tp", "precision", "recall", "f1")
+    return _outcomes(model.score(split.filter("split = 'test' AND fault_type != 'none'")), ["fault_type"], min_rows)
+
+
+def cross_fault_matrix(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
+    """How well a model that knows one fault type foresees the trips of each other type.
+
+    One boosted model learns from each fault type's training rows, and one named
+    'all' from every training row. All are scored on the same test rows, by fault
+    type; types with fewer than ``min_rows`` of them are left out. Where training
+    rows hold one class, the model predicts that class for every row.
+    """
+    split = feature_split(spark, data_dir)
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test' AND fault_type != 'none'")
+    # one row per fault type of the catalog
+    found = train.groupBy("fault_type").agg(F.count_if("y = 0").alias("neg"), F.count_if("y = 1").alias("pos")).collect()
+    if not found:
+        return _empty(spark, CROSS_FAULT_DDL)
+    groups = {r["fault_type"]: (train.filter(F.col("fault_type") == r["fault_type"]), r["neg"], r["pos"]) for r in found if r["fault_type"] not in (None, "none")}
+    groups["all"] = (train, sum(r["neg"] for r in found), sum(r["pos"] for r in found))
+    inputs = model_inputs(split)
+    fittable = [name for name, (_, neg, pos) in groups.items() if neg and pos]
+    fitted = dict(zip(fittable, _fit_many([((groups[name][0], inputs, "boosted"), {}) for name in fittable])))
+    scored = [
+        (fitted[name].score(test) if name in fitted else test.withColumn("predicted", F.lit(int(pos > 0)))).select(
+            F.lit(name).alias("train_fault"), F.col("fault_type").alias("test_fault"), "y", "predicted"
+        )
+        for name, (_, _, pos) in groups.items()
+    ]
+    return _outcomes(reduce(DataFrame.unionByName, scored), ["train_fault", "test_fault"], min_rows, "n_test")
 
 
 def forecast_live_trips(spark: SparkSession, data_dir: str) -> DataFrame:
