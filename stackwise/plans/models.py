@@ -347,7 +347,7 @@ def cross_fault_matrix(spark: SparkSession, data_dir: str, min_rows: int = 10) -
     split = feature_split(spark, data_dir)
     train, test = split.filter("split = 'train'"), split.filter("split = 'test' AND fault_type != 'none'")
     # one row per fault type of the catalog
-    found = train.groupBy("fault_type").agg(F.count_if("y = 0").alias("neg"), F.count_if("y = 1").alias("pos")).collect()
+    found = train.groupBy("fault_type").agg(F.count_if(F.col("y") == 0).alias("neg"), F.count_if(F.col("y") == 1).alias("pos")).collect()
     if not found:
         return _empty(spark, CROSS_FAULT_DDL)
     groups = {r["fault_type"]: (train.filter(F.col("fault_type") == r["fault_type"]), r["neg"], r["pos"]) for r in found if r["fault_type"] not in (None, "none")}
