@@ -83,7 +83,7 @@ class Texts:
         return mix(values)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def blocks(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into slices of about ``size`` bytes of text; one longer text is a slice of its own."""
     for batch in batches:
         texts = batch.column(column)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from stackwise.llm.texts import IS_WORD, Texts, blocks, mix
 
 FEATURE_BITS = 22
+CONSTANT = 1 << FEATURE_BITS  # stands for the constant term, after all features
 BEGINNINGS = (4, 5)
 
 
@@ -83,33 +84,38 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("text", F.col("_label").alias("label"), F.xxhash64("_id").alias("turn"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per block, the features of its texts one after another. Each text ends with the
+        # constant term, so a few large arrays hold everything and go back to the system at the end.
         seen: list[np.ndarray] = []
-        labels_seen: list[int] = []
-        texts_with = np.zeros(1 << FEATURE_BITS, np.uint16)  # counts up to max_rows
+        labels_seen: list[list[int]] = []
+        texts_with = np.zeros(CONSTANT + 1, np.uint16)  # counts up to max_rows
         n_bytes = 0
         for batch, texts in blocks(batches, "text"):
             numbers, of_text = features(texts)
-            distinct = np.unique((of_text << FEATURE_BITS) | numbers)
-            ends = np.searchsorted(distinct >> FEATURE_BITS, np.arange(1, len(texts)))
-            for part in np.split((distinct & ((1 << FEATURE_BITS) - 1)).astype(np.int32), ends):
-                texts_with[part] += 1
-                seen.append(part.copy())
-            labels_seen += batch.column("label").to_pylist()
+            constants = (np.arange(len(texts)) << FEATURE_BITS + 1) | CONSTANT
+            distinct = np.unique(np.append((of_text << FEATURE_BITS + 1) | numbers, constants))
+            seen.append((distinct & (2 * CONSTANT - 1)).astype(np.int32))
+            np.add.at(texts_with, seen[-1], 1)
+            labels_seen.append(batch.column("label").to_pylist())
             n_bytes += len(texts.data)
             if n_bytes >= max_bytes:
                 break
         # only features of enough texts get a coordinate
+        texts_with[CONSTANT] = min_texts
         known = np.flatnonzero(texts_with >= min_texts)
-        place = np.full(1 << FEATURE_BITS, -1, np.int32)
+        place = np.full(CONSTANT + 1, -1, np.int32)
         place[known] = np.arange(len(known))
-        for i, part in enumerate(seen):
-            at = place[part]
-            seen[i] = np.append(at[at >= 0], np.int32(len(known)))
+        for i, numbers in enumerate(seen):
+            at = place[numbers]
+            seen[i] = at[at >= 0]
         del texts_with, place
-        ftrl = Ftrl(len(known))
+        ftrl = Ftrl(len(known) - 1)
         for _ in range(passes):
-            for at, label in zip(seen, labels_seen):
-                ftrl.learn(at, label)
+            for places, block_labels in zip(seen, labels_seen):
+                start = 0
+                for end, label in zip(np.flatnonzero(places == len(known) - 1) + 1, block_labels):
+                    ftrl.learn(places[start:end], label)
+                    start = end
         constant, at, weights = ftrl.model()
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((constant, known[at], weights))], pa.binary())], ["model"])
 
