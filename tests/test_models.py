@@ -61,3 +61,11 @@ def test_auc_matches_pairwise_count(spark):
     curve = mo.roc_curve(df, ["g"]).orderBy("threshold").collect()
     assert curve[0]["tpr"] == 1.0 and curve[0]["fpr"] == 1.0
     assert all(a["tpr"] >= b["tpr"] and a["fpr"] >= b["fpr"] for a, b in zip(curve, curve[1:]))
+
+
+def test_trees_are_grown_by_at_most_one_task_per_core(spark, monkeypatch):
+    rows = spark.range(400).selectExpr("id % 7 AS x", "int(id % 2) AS y").repartition(40)
+    tasks = []
+    monkeypatch.setattr(tr.Pipeline, "fit", lambda self, df: tasks.append(df.rdd.getNumPartitions()))
+    tr.fit_trip_model(rows, ["x"])
+    assert tasks[0] <= spark.sparkContext.defaultParallelism
