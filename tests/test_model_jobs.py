@@ -133,6 +133,18 @@ def test_one_model_per_horizon(spark, tables):
     assert (got.groupby("horizon")["n_rows"].sum() == labelled).all() and (got["f1"] > 0.8).all()
 
 
+def test_feature_rows_hold_the_splits_of_each_horizon(spark, tables):
+    rows = mp.feature_rows(spark, tables)
+    all_frames = mp.frames(spark, tables)
+    labels = mp.fp.labelled_frames(spark, tables).select(*mp.KEY, "will_fail_30s", "will_fail_300s")
+    plain = mp.wo.engineer_features(all_frames).join(labels, mp.KEY)
+    for h in (30, 300):
+        want = mp.so.stratified_split(plain, f"will_fail_{h}s").select(*mp.KEY, "split", "tank_pressure_slope_60s", "time_since_start")
+        got = rows.select(*mp.KEY, f"split_{h}s", "tank_pressure_slope_60s", "time_since_start")
+        got, want = (df.toPandas().sort_values(mp.KEY, ignore_index=True) for df in (got.withColumnRenamed(f"split_{h}s", "split"), want))
+        pd.testing.assert_frame_equal(got, want)
+
+
 def test_models_of_one_fault_type_meet_the_others(spark, tables):
     got = mp.cross_fault_matrix(spark, tables).toPandas()
     assert set(zip(got["train_fault"], got["test_fault"])) == {(a, b) for a in (*FAULTS, "all") for b in FAULTS}
