@@ -145,6 +145,10 @@ def test_feature_rows_hold_the_splits_of_each_horizon(spark, tables):
         pd.testing.assert_frame_equal(got, want)
 
 
+def test_splits_by_fault_type_read_the_stored_features(spark, tables):
+    assert sorted(mp.feature_split(spark, tables).inputFiles()) == sorted(mp.feature_rows(spark, tables).inputFiles())
+
+
 def test_models_of_one_fault_type_meet_the_others(spark, tables):
     got = mp.cross_fault_matrix(spark, tables).toPandas()
     assert set(zip(got["train_fault"], got["test_fault"])) == {(a, b) for a in (*FAULTS, "all") for b in FAULTS}
