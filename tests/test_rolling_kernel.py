@@ -57,3 +57,9 @@ def test_trailing_stats_hand_values():
     assert np.allclose(st["mean"], [1, 1.5, 7 / 3, 14 / 3, 20 / 3])
     assert math.isnan(st["std"][0]) and st["std"][1] == pytest.approx(0.7071, abs=1e-4)
     assert math.isnan(st["slope"][0]) and list(st["slope"][1:]) == pytest.approx([1.0, 1.5, 3.0, 2.0])
+
+
+def test_rows_with_all_features_are_not_shuffled(spark, data_root, capsys):
+    wo.engineer_features(frames(spark, f"{data_root}/sf0.001")).explain()
+    after_kernel, _, before = capsys.readouterr().out.partition("FlatMapGroupsInPandas")
+    assert "Exchange" in before and "Exchange" not in after_kernel and "Join" not in after_kernel
