@@ -7,7 +7,7 @@ distance without a task that orders a whole measure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackwise.operators.prefix import running_sums
@@ -24,6 +24,13 @@ def value_counts(rows: DataFrame, measures: list[str], flag: str = "is_new") ->
     return long.groupBy("measure", (F.col("value") + 0.0).alias("value")).agg(F.count_if(~F.col(flag)).alias("recorded"), F.count_if(flag).alias("live"))
 
 
+def edges_below(edges: Column, value: Column) -> Column:
+    """Number of ``edges`` (ascending, at most ``VALUE_RANGES``) up to ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(VALUE_RANGES.bit_length()))])
+    # past the last edge there is NULL, which is not below the value
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(F.get(edges, found + step - 1) <= value, found + step).otherwise(found))
+
+
 def compared(counts: DataFrame) -> DataFrame:
     """Numbers and means of both sides, ``shift`` in recorded standard deviations, and ``ks``, per measure.
 
@@ -39,7 +46,7 @@ def compared(counts: DataFrame) -> DataFrame:
             (F.min(held) == F.max(held)).alias("_constant"), F.percentile_approx("value", quantiles).alias("_edges"),
         )
     )
-    known = counts.join(facts, "measure").withColumn("_range", F.size(F.filter("_edges", lambda edge: edge <= F.col("value")))).drop("_edges")
+    known = counts.join(facts, "measure").withColumn("_range", edges_below(F.col("_edges"), F.col("value"))).drop("_edges")
     sums = running_sums(known, {"_r": F.col("recorded"), "_l": F.col("live")}, ["value"], "_range", ["measure"])
     apart = F.abs(F.try_divide("_r", "n_recorded") - F.try_divide("_l", "n_live"))
     group = ["measure", "n_recorded", "n_live", "mean_recorded", "mean_live", "_constant"]

@@ -109,3 +109,11 @@ def test_envelopes_are_added_to_the_series_once(spark, tmp_path):
         rows = sorted((r["sensor"], r["cell"], r["unit"], r["value"], r["date"].day) for r in stored.collect())
         assert rows == [("cell_2_voltage", 2, "V", 2.0, 1), ("unknown", None, "V", 1.0, 1), ("water_flow", None, "L/min", 4.0, 1)]
         assert points.count() == 3 and spark.read.parquet(quarantine).select(F.explode("errors")).count() == 2
+
+
+def test_edges_below_a_value_are_counted_by_binary_search(spark):
+    edges = sorted([float(i // 3) for i in range(drift.VALUE_RANGES - 4)] + [0.5, 7.25, 1e9])
+    values = [-1.0, 0.0, 0.5, 0.75, 7.0, 7.25, 30.0, 64.0, 65.0, 1e8, 1e9, 2e9]
+    rows = spark.createDataFrame([(v, edges[:n]) for v in values for n in (1, 2, 128, len(edges))], "value double, edges array<double>")
+    for row in rows.withColumn("n", drift.edges_below(F.col("edges"), F.col("value"))).collect():
+        assert row["n"] == sum(e <= row["value"] for e in row["edges"])
