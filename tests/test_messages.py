@@ -116,6 +116,15 @@ def test_arrival_watermark_equals_a_plain_running_maximum(spark):
     assert {r["id"] for r in kept.collect()} == want and len(want) < len(rows)
 
 
+def test_payloads_are_parsed_once_and_rows_move_once_for_the_watermark(spark, capsys):
+    log = spark.createDataFrame([(T0, "t", "{}")], "received_at timestamp, topic string, payload string")
+    mo.readings(log).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+    live.arrival_watermark(log.withColumn("ts", F.col("received_at"))).explain()
+    # only the scan within a bucket needs the rows, so no shuffle is asked for besides
+    assert "REPARTITION" not in capsys.readouterr().out
+
+
 def test_gaps_match_a_plain_lead(spark):
     times = [0, 1, 2, 9, 10, 59, 61, 70, 125, 126, 300]
     df = spark.createDataFrame([("EL1", T0 + dt.timedelta(seconds=s)) for s in times], "el string, ts timestamp")
